@@ -32,8 +32,7 @@ def graded(value: Column | str, floors: Mapping[object, float], default: object)
 
 def measured(value: Column | str) -> Column:
     """The value as a double with NaN turned into null, since Spark would rank NaN above every number."""
-    number = as_column(value).cast("double")
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(as_column(value).cast("double"), F.lit(None))
 
 
 def each_of(values: Iterable[object]) -> Column:
@@ -41,11 +40,13 @@ def each_of(values: Iterable[object]) -> Column:
     return F.explode(F.lit(list(values)))
 
 
-def bin_number(value: Column, low: Column, width: Column, bins: Column, lower_edge: Callable[[Column], Column]) -> Column:
+def bin_number(
+    value: Column, low: Column, width: Column, bins: Column, lower_edge: Callable[[Column], Column]
+) -> Column:
     """The last of the equal-width bins, counted from 1, whose `lower_edge(bin)` the value reaches.
 
     Division alone can land one bin off for a value that sits on an edge, so the guess is checked against the edges.
     """
-    guess = F.least(F.floor((value - low) / width) + 1, bins)
+    guess = F.least(F.floor(F.try_divide(value - low, width)) + 1, bins)
     shift = F.when(value < lower_edge(guess), -1).when((guess < bins) & (value >= lower_edge(guess + 1)), 1)
     return (guess + shift.otherwise(0)).cast("int")

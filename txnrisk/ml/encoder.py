@@ -2,15 +2,7 @@
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import (
-    DefaultParamsReadable,
-    DefaultParamsWritable,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +11,12 @@ from txnrisk.operators.model_features import (
     INPUT_COLUMNS,
     account_baselines,
     category_codes,
-    with_feature_values,
+    with_features,
 )
 from txnrisk.operators.skew import broadcast_if_small
 from txnrisk.session import run_together
 from txnrisk.sources.schemas import require_columns
-from txnrisk.sources.sinks import write_tables
+from txnrisk.sources.sinks import write_json, write_tables
 from txnrisk.sources.storage import checkpoint
 
 FEATURES = "features"
@@ -53,11 +45,12 @@ class FeatureModel(Model, MLReadable, MLWritable):
     def matrix(self, frame: DataFrame, own_baselines: bool = False) -> DataFrame:
         """Id, label and a column per feature. `own_baselines` judges amounts by this frame, not the fitted one."""
         baselines = account_baselines(frame) if own_baselines else self.baselines
-        return with_feature_values(frame, self.codes, baselines).select("transaction_id", "is_fraud", "feature_values.*")
+        encoded = with_features(frame, self.codes, baselines)
+        return encoded.select("source.transaction_id", "source.is_fraud", *FEATURE_NAMES)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = with_feature_values(dataset, self.codes, self.baselines)
-        return encoded.select(*dataset.columns, array_to_vector(F.array("feature_values.*")).alias(FEATURES))
+        encoded = with_features(dataset, self.codes, self.baselines)
+        return encoded.select("source.*", array_to_vector(F.array(*FEATURE_NAMES)).alias(FEATURES))
 
     def write(self) -> MLWriter:
         return _FeatureModelWriter(self)
@@ -67,10 +60,14 @@ class FeatureModel(Model, MLReadable, MLWritable):
         return _FeatureModelReader()
 
 
-class _FeatureModelWriter(DefaultParamsWriter):
+class _FeatureModelWriter(MLWriter):
+    def __init__(self, model: FeatureModel):
+        super().__init__()
+        self.model = model
+
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        write_tables(self.sparkSession, dict(zip(_TABLES, (self.instance.codes, self.instance.baselines))), path)
+        write_json(self.sparkSession, {"class": f"{__name__}.{FeatureModel.__name__}"}, f"{path}/metadata")
+        write_tables(self.sparkSession, dict(zip(_TABLES, (self.model.codes, self.model.baselines))), path)
 
 
 class _FeatureModelReader(MLReader):

@@ -22,7 +22,8 @@ _CLASSIFIERS = {LOGISTIC: LogisticRegressionModel, BOOSTED_TREES: GBTClassificat
 
 def with_probability(classifier: Classifier, encoded: DataFrame) -> DataFrame:
     """Add the chance of fraud to rows that have their `features`."""
-    return classifier.transform(encoded).select(*encoded.columns, vector_to_array("probability")[1].alias("probability"))
+    of_fraud = vector_to_array("probability")[1]
+    return classifier.transform(encoded).select(*encoded.columns, of_fraud.alias("probability"))
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,10 @@ class FraudModel:
     encoder: FeatureModel
     classifier: Classifier
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.encoder.baselines.sparkSession
+
     def score(self, frame: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add `probability`, a 0/1 `prediction` and the 0-1000 `model_score`. Nothing is learned from the frame."""
         probability = F.col("probability")
@@ -43,13 +48,12 @@ class FraudModel:
         )
 
     def save(self, path: str) -> None:
-        spark = self.encoder.baselines.sparkSession
         parts = [
             lambda: self.encoder.write().overwrite().save(f"{path}/encoder"),
             lambda: self.classifier.write().overwrite().save(f"{path}/classifier"),
         ]
-        run_together(spark, parts)
-        write_json(spark, {"kind": self.kind, **self.settings}, f"{path}/settings")
+        run_together(self.spark, parts)
+        write_json(self.spark, {"kind": self.kind, **self.settings}, f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.ml.encoder import FEATURES, FeatureEncoder, FeatureModel
 from txnrisk.ml.model import BOOSTED_TREES, LOGISTIC, FraudModel
 from txnrisk.operators.splitting import SEED, class_balance
+from txnrisk.session import small_table
 from txnrisk.sources.storage import checkpoint
 
 LABEL = "is_fraud"
@@ -117,8 +118,10 @@ def logistic_coefficients(model: FraudModel, top: int = 15) -> DataFrame:
     """The baseline's coefficients by magnitude, with the largest marked, and then its intercept."""
     weights = zip(model.encoder.feature_names, model.classifier.coefficients.toArray().tolist())
     ranked = sorted(weights, key=lambda weight: (-abs(weight[1]), weight[0]))
-    rows = [(name, value, rank, int(rank <= top)) for rank, (name, value) in enumerate(ranked, start=1)]
-    return model.encoder.baselines.sparkSession.createDataFrame(
-        [*rows, ("intercept", model.classifier.intercept, None, 0)],
-        f"feature string, coefficient double, magnitude_rank int, in_top_{top} int",
-    )
+    in_top = f"in_top_{top}"
+    records = [
+        {"feature": name, "coefficient": value, "magnitude_rank": rank, in_top: int(rank <= top)}
+        for rank, (name, value) in enumerate(ranked, start=1)
+    ]
+    records.append({"feature": "intercept", "coefficient": model.classifier.intercept, in_top: 0})
+    return small_table(model.spark, records, f"feature string, coefficient double, magnitude_rank int, {in_top} int")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.skew import HotKeys, find_hot_keys, salted_join
-from txnrisk.sources.storage import checkpoint
+from txnrisk.sources.storage import checkpoint, checkpoint_as_table
 
 _MAX_BROADCAST_FRONTIER = 200_000
 _LEVELS_PER_UNION = 32
@@ -23,15 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours hashes lowest. A pass removes a constant share of the nodes, so even a long chain needs only
     logarithmically many, each on a smaller graph.
     """
-    links = checkpoint(_both_ways(edges))
+    # Each pass joins the links with themselves. Under plain checkpoints their size estimate would be cubed every
+    # time, until merely multiplying it stalls the planner.
+    links = checkpoint_as_table(_both_ways(edges))
     passes: list[tuple[DataFrame, HotKeys]] = []
     while not links.isEmpty():
         hot = find_hot_keys(links, "node")
         lowest = F.min(F.least(_priority("node", len(passes)), _priority("neighbour", len(passes))))
-        leaders = checkpoint(links.groupBy("node").agg(lowest["id"].alias("leader")))
+        leaders = checkpoint_as_table(links.groupBy("node").agg(lowest["id"].alias("leader")))
         passes.append((leaders, hot))
         merged = _merge_and_turn(_merge_and_turn(links, leaders, hot), leaders, hot)
-        links = checkpoint(merged.where(F.col("node") != F.col("neighbour")))
+        links = checkpoint_as_table(merged.where(F.col("node") != F.col("neighbour")))
 
     components = links.select("node", F.col("node").alias("component"))
     for leaders, hot in reversed(passes):

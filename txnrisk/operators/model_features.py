@@ -9,11 +9,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import flag, measured
-from txnrisk.functions.ratios import at_least_one, feature_ratio
+from txnrisk.functions.columns import as_column, flag, measured
+from txnrisk.functions.ratios import feature_ratio
 from txnrisk.functions.signals import bot_signal, is_night, new_device_high_ip_risk
 from txnrisk.operators.ordering import with_position
-from txnrisk.operators.skew import HotKeys, find_hot_keys, salted_join
+from txnrisk.operators.skew import find_hot_keys, salted_join
 from txnrisk.operators.velocity import OUTLIER_DEVIATIONS
 from txnrisk.sources.schemas import MODELLING_FRAME, require_columns
 
@@ -87,12 +87,11 @@ def account_baselines(frame: DataFrame) -> DataFrame:
     )
 
 
-def with_amount_zscore(frame: DataFrame, baselines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def with_amount_zscore(frame: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add the account's baseline, the amount's z-score against it, and a flag for outliers on either side."""
-    hot = find_hot_keys(frame, "account_id") if hot is None else hot
     zscore = feature_ratio(measured("amount") - F.col("baseline_mean"), F.coalesce("baseline_stddev", F.lit(0.0)), 4)
     return (
-        salted_join(frame, baselines, hot, "left")
+        salted_join(frame, baselines, find_hot_keys(frame, "account_id"), "left")
         .withColumn("amount_zscore", zscore)
         .withColumn("amount_outlier_flag", flag(F.abs("amount_zscore") > OUTLIER_DEVIATIONS))
     )
@@ -124,7 +123,7 @@ def session_signals() -> dict[str, Column]:
     seconds = F.col("session_duration_sec")
     return {
         "typing_speed_anomaly": flag(~measured("typing_speed_wpm").between(*HUMAN_TYPING_WPM)),
-        "login_stress_score": F.when(seconds.isNotNull(), feature_ratio("login_attempt_count", at_least_one(seconds), 6)),
+        "login_stress_score": feature_ratio("login_attempt_count", F.when(seconds < 1, 1).otherwise(seconds), 6),
     }
 
 
@@ -145,20 +144,18 @@ def normalised_scores() -> dict[str, Column]:
     }
 
 
-def with_feature_values(
-    frame: DataFrame, codes: DataFrame, baselines: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
-    """Add `feature_values`, a struct of the 40 features. The frame's own columns stay as they are.
+def with_features(frame: DataFrame, codes: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The 40 features as columns, after the frame's own row as the struct `source`.
 
     Gaps become 0 only at the very end, so that a missing value never raises a flag or enters a ratio.
     """
     require_columns(frame.schema, INPUT_COLUMNS, "The modelling frame")
-    rows = with_amount_zscore(frame, baselines, hot)
+    rows = with_amount_zscore(frame, baselines)
     derived = time_features() | velocity_ratios() | session_signals() | risk_flags() | normalised_scores()
     for name in CATEGORIES:
         known, code = f"_known_{name}", f"_code_{name}"
-        own_codes = codes.where(F.col("column") == name).select(F.col("category").alias(known), F.col("code").alias(code))
+        own_codes = codes.where(F.col("column") == name).select("category", "code").toDF(known, code)
         rows = rows.join(own_codes, F.coalesce(name, F.lit(MISSING_CATEGORY)) == F.col(known), "left")
         derived[name] = F.coalesce(code, F.lit(UNSEEN_CODE))
-    values = [F.coalesce(measured(derived.get(name, name)), F.lit(0.0)).alias(name) for name in FEATURE_NAMES]
-    return rows.select(*frame.columns, F.struct(values).alias("feature_values"))
+    features = [as_column(derived.get(name, name)).cast("double").alias(name) for name in FEATURE_NAMES]
+    return rows.select(F.struct(frame.columns).alias("source"), *features).fillna(0.0)

@@ -80,13 +80,22 @@ def live_purchases(transactions: DataFrame, *details: str) -> DataFrame:
 
 
 def bursts(purchases: DataFrame, per: Sequence[str] = (), settings: RuleSettings = STANDARD) -> DataFrame:
-    """Accounts with too many purchases, in all or within each `per` group."""
-    counted = purchases.groupBy("account_id", *per).agg(
-        F.count("*").alias("txn_count_1h"),
-        F.sum("amount").cast("double").alias("total_amount_1h"),
-        F.min("amount").cast("double").alias("min_txn_amount"),
-        F.max("amount").cast("double").alias("max_txn_amount"),
-        F.count_distinct("merchant_id").alias("distinct_merchants_1h"),
+    """Accounts with too many purchases, in all or within each `per` group.
+
+    Summing per merchant first counts them exactly, without a set per account, and works on a stream too.
+    """
+    per_merchant = purchases.groupBy("account_id", *per, "merchant_id").agg(
+        F.count("*").alias("count"),
+        F.sum(to_cents("amount")).alias("cents"),
+        F.min("amount").alias("min"),
+        F.max("amount").alias("max"),
+    )
+    counted = per_merchant.groupBy("account_id", *per).agg(
+        F.sum("count").alias("txn_count_1h"),
+        to_dollars(F.sum("cents")).alias("total_amount_1h"),
+        F.min("min").cast("double").alias("min_txn_amount"),
+        F.max("max").cast("double").alias("max_txn_amount"),
+        F.count("merchant_id").alias("distinct_merchants_1h"),
     )
     return counted.where(F.col("txn_count_1h") > settings.max_transactions).select("*", *high_risk("V-01"))
 
@@ -97,31 +106,44 @@ def probe_pairs(transactions: DataFrame, settings: RuleSettings = STANDARD) -> D
     Time is cut into slots as long as the allowed gap and a probe is offered to its own slot and the next, so the
     join compares only charges that lie close together.
     """
-    charges = transactions.select("transaction_id", "account_id", TIME, "amount", "channel")
-    slot = clock_ticks(TIME, settings.probe_span)
-    large = charges.where(F.col("amount") > settings.large_above).distinct().withColumn("slot", slot)
-    probes = (
-        charges.where(F.col("amount") < settings.probe_below)
-        .distinct()
-        .select(
-            "account_id",
-            F.col("transaction_id").alias("probe_transaction_id"),
-            F.col("amount").cast("double").alias("probe_amount"),
-            F.col(TIME).alias("probe_time"),
-            F.explode(F.array(slot, slot + 1)).alias("slot"),
-        )
+    probes, large = (side.distinct() for side in probes_and_large_charges(transactions, settings))
+    nearby = salted_join(large, probes, find_hot_keys(transactions, "account_id"), also_on=["slot"])
+    return escalations(nearby, settings)
+
+
+def probes_and_large_charges(transactions: DataFrame, settings: RuleSettings) -> tuple[DataFrame, DataFrame]:
+    """The two sides of `probe_pairs`, to be joined on `account_id` and `slot`."""
+    slot, amount = clock_ticks(TIME, settings.probe_span), F.col("amount")
+    probes = transactions.where(amount < settings.probe_below).select(
+        "account_id",
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.col("transaction_id").alias("probe_transaction_id"),
+        amount.cast("double").alias("probe_amount"),
+        F.col(TIME).alias("probe_time"),
     )
-    nearby = salted_join(large, probes, find_hot_keys(charges, "account_id"), also_on=["slot"])
+    large = transactions.where(amount > settings.large_above).select(
+        "account_id",
+        slot.alias("slot"),
+        "transaction_id",
+        amount.cast("double").alias("large_amount"),
+        F.col(TIME).alias("large_time"),
+        "channel",
+    )
+    return probes, large
+
+
+def escalations(nearby: DataFrame, settings: RuleSettings) -> DataFrame:
+    """Alerts from the joined `probes_and_large_charges`."""
     probe_time = F.col("probe_time")
-    return nearby.where(F.col(TIME).between(probe_time, probe_time + F.lit(settings.probe_span))).select(
+    return nearby.where(F.col("large_time").between(probe_time, probe_time + F.lit(settings.probe_span))).select(
         "transaction_id",
         "probe_transaction_id",
         "account_id",
         "probe_amount",
         "probe_time",
-        F.col("amount").cast("double").alias("large_amount"),
-        F.col(TIME).alias("large_time"),
-        boundaries_between("probe_time", TIME, MINUTE).alias("minutes_between"),
+        "large_amount",
+        "large_time",
+        boundaries_between("probe_time", "large_time", MINUTE).alias("minutes_between"),
         "channel",
         *high_risk("V-02"),
     )

@@ -35,10 +35,10 @@ def train_and_test(frame: DataFrame, test_share: float = TEST_SHARE) -> tuple[Da
 
     # The cut falls among the copies of one row, so each side gets its share of them.
     after = frame.where((time > at) | ((time == at) & (id_ > cut.transaction_id)))
-    original = frame.where((time == at) & (id_ == cut.transaction_id)).limit(1)
+    original = frame.where((time == at) & (id_ == cut.transaction_id)).select(F.struct("*")).limit(1)
 
     def copies(count: int) -> DataFrame:
-        return original.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(count)))).drop("_copy")
+        return frame.sparkSession.range(count).select(original.scalar().alias("copy")).select("copy.*")
 
     return before.union(copies(cut.training_copies)), after.union(copies(cut.rows - cut.training_copies))
 
@@ -52,7 +52,9 @@ def time_split(frame: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
 def class_balance(frame: DataFrame, *by: str) -> DataFrame:
     """How rare fraud is, the weight that lifts it to parity, and the weights that give each class half the total."""
     rows, frauds = F.col("row_count"), F.col("fraud_count")
-    counts = frame.groupBy(*by).agg(F.count("*").alias("row_count"), F.count_if(F.col("is_fraud") == 1).alias("fraud_count"))
+    counts = frame.groupBy(*by).agg(
+        F.count("*").alias("row_count"), F.count_if(F.col("is_fraud") == 1).alias("fraud_count")
+    )
     return counts.select(
         "*",
         ratio(frauds, rows).alias("fraud_rate"),
@@ -72,7 +74,9 @@ def stratified_folds(frame: DataFrame, folds: int = FOLDS, seed: int = SEED) ->
 def _row_at_cut(frame: DataFrame, train_share: Fraction) -> Row | None:
     """The time and id of the first test row, its number of `rows`, and how many of those are `training_copies`."""
     time = F.col(TIME)
-    per_day = frame.groupBy(time.cast("date")).agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
+    per_day = frame.groupBy(time.cast("date")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows")
+    )
     days = sorted(per_day.collect())  # One row per calendar day.
     position = math.floor(sum(day.rows for day in days) * train_share)
     for day in days:

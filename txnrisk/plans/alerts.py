@@ -1,10 +1,11 @@
-"""The job that runs all six velocity rules."""
+"""Jobs that raise alerts and leads."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from txnrisk.operators import rules
+from txnrisk.operators import device_links, rules
 from txnrisk.operators.patterns import STANDARD, RuleSettings
 from txnrisk.sources.sinks import write_tables
 from txnrisk.sources.warehouse import Warehouse
@@ -19,3 +20,14 @@ def run_velocity_rules(
     """
     alerts = rules.all_rules(warehouse.transactions, warehouse.devices, as_of, settings)
     return rules.alert_subjects(write_tables(warehouse.spark, alerts, output, as_of=as_of))
+
+
+def trace_devices(warehouse: Warehouse, output: str) -> DataFrame:
+    """Write the leads that shared devices give investigators, and return the mule rings."""
+    leads = {
+        "mule_rings": device_links.mule_rings,
+        "blacklist_link_distance": device_links.blacklist_link_distance,
+        "device_reach": device_links.approx_device_reach,
+    }
+    tables = {name: partial(find, warehouse.transactions, warehouse.devices) for name, find in leads.items()}
+    return write_tables(warehouse.spark, tables, output)["mule_rings"]

@@ -20,10 +20,13 @@ from txnrisk.streaming.incremental import MaintainedView, View
 
 
 def extract_features(warehouse: Warehouse, output: str, start: date, end: date, score_date: date) -> DataFrame:
-    """Build the feature table for a range of booking dates and put it in the store, replacing only those dates."""
+    """Build the feature table for a range of booking dates and put it in the store, replacing only those dates.
+
+    A date becomes one file, or several of a sensible size, each in time order.
+    """
     order = ["transaction_date", TIME, "transaction_id"]
     features = warehouse_features.feature_table(warehouse, start, end, score_date)
-    in_time_order = features.repartitionByRange(*order).sortWithinPartitions(order)
+    in_time_order = features.hint("rebalance", "transaction_date").sortWithinPartitions(order)
     return replace_dates(in_time_order, f"{output}/features", "transaction_date", start, end).drop("transaction_date")
 
 
@@ -63,7 +66,9 @@ def merge_velocity(spark: SparkSession, output: str, batches: Iterable[DataFrame
     return store.read()
 
 
-def merge_risk_scores(spark: SparkSession, output: str, batches: Iterable[DataFrame], first_batch: int = 0) -> DataFrame:
+def merge_risk_scores(
+    spark: SparkSession, output: str, batches: Iterable[DataFrame], first_batch: int = 0
+) -> DataFrame:
     """Apply numbered bureau batches to the table of current scores, where the latest score date always wins."""
     table = MergeTable(spark, f"{output}/current_risk_scores", ["transaction_id"], newest_by="score_date")
     for batch_id, batch in enumerate(batches, first_batch):

@@ -44,12 +44,15 @@ def tune_and_save(training: TrainingSet, output: str, search: Search = Search())
     return saved(model, output), write_table(trials.coalesce(1), f"{output}/trials")
 
 
-def train_and_compare(frame: DataFrame, output: str, search: Search = Search(), threshold: float = THRESHOLD) -> DataFrame:
+def train_and_compare(
+    frame: DataFrame, output: str, search: Search = Search(), threshold: float = THRESHOLD
+) -> DataFrame:
     """Fit the baseline and tuned trees on the earlier rows, save both, and compare them on the later rows."""
     train, test = train_and_test(frame)
     training = TrainingSet.of(train)
     fits = [lambda: saved(train_logistic(training), output), lambda: tune_and_save(training, output, search)[0]]
-    metrics = evaluation.model_metrics(evaluation.rank(predictions_of(run_together(frame.sparkSession, fits), test)), threshold)
+    predictions = predictions_of(run_together(frame.sparkSession, fits), test)
+    metrics = evaluation.model_metrics(evaluation.rank(predictions), threshold)
 
     frauds = F.col("true_positives") + F.col("false_negatives")
     comparison = metrics.select(
@@ -100,7 +103,8 @@ def score_warehouse(
 ) -> DataFrame:
     """Score the settled transactions of a date range with a saved model, and add them to the score log.
 
-    The log has the shape that monitoring reads, and keeps one score per transaction and version however often this runs.
+    The log has the shape that monitoring reads. However often this runs, it keeps one score per transaction and
+    version, so a retrained model needs a new version name.
     """
     model = FraudModel.load(warehouse.spark, model_folder)
     frame = checkpoint(warehouse_features.scoring_frame(warehouse, start, end, score_date))

@@ -1,9 +1,10 @@
 """Jobs that get data ready for training."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.ml.encoder import FeatureEncoder, FeatureModel
+from txnrisk.operators.ordering import with_position
 from txnrisk.sources import csv
 from txnrisk.sources.schemas import MODELLING_FRAME
 from txnrisk.sources.sinks import append_new
@@ -12,6 +13,18 @@ from txnrisk.sources.storage import checkpoint
 _LINE = ("file_name", "line_id")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as `line_id`, `file_name` and `line_text`. The id is the line number, however a file is split."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("in_block"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_position(lines, ["file_name"], ["block", "in_block"])
+    return numbered.select((F.col("position") + 1).alias("line_id"), "file_name", "line_text")
+
+
 def load_csv_lines(lines: DataFrame, output: str) -> DataFrame:
     """Add the good lines to the typed table and the bad ones to the quarantine, and return the typed table.
 

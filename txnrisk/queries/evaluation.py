@@ -47,7 +47,8 @@ KPI_DASHBOARD_SQL = f"""
 WITH {_COUNTS}
 SELECT model_name, 0.5::DOUBLE AS threshold, {_AREAS},
     {_rate("100 * tp", "tp + fn", 2)} AS detection_rate_pct, {_rate("100 * tp", "tp + fp", 2)} AS precision_pct,
-    {_rate("100 * fp", "fp + tn", 4)} AS fpr_pct, {_rate("fp", "tp", 1)} AS fp_per_tp, tp, fp, tn, fn, tp + fp AS alerts,
+    {_rate("100 * fp", "fp + tn", 4)} AS fpr_pct, {_rate("fp", "tp", 1)} AS fp_per_tp,
+    tp, fp, tn, fn, tp + fp AS alerts,
     caught + escaped AS fraud_exposure_usd, caught AS fraud_caught_usd, escaped AS fraud_escaped_usd,
     0.85 * caught AS loss_prevented_usd, {_rate("100 * caught", "caught + escaped", 2)} AS dollar_detection_pct
 FROM {_WITH_AREAS}"""

@@ -127,7 +127,8 @@ def out_of_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUT_OF_TIME_METRICS_SQL = f"""
-WITH {OUTCOMES}, later AS (SELECT * FROM outcomes WHERE date_diff('month', DATE '{TRAINING_CUTOFF}', month) BETWEEN 1 AND 6)
+WITH {OUTCOMES}, later AS (
+    SELECT * FROM outcomes WHERE date_diff('month', DATE '{TRAINING_CUTOFF}', month) BETWEEN 1 AND 6)
 SELECT model_version, n AS txn_count, frauds AS fraud_count,
     round_even(pr_auc, 4) AS pr_auc, round_even(roc_auc, 4) AS roc_auc
 FROM ({areas("later", "model_version", "model_score")})"""

@@ -36,7 +36,9 @@ def _feature_matrix(rows: str, coded_by: str) -> str:
         "merchant_diversity_ratio": per("distinct_merchants_24h", "txn_count_24h"),
         "typing_speed_anomaly": flag("typing_speed_wpm NOT BETWEEN 15 AND 100"),
         "bot_signal": flag("session_duration_sec < 30 AND copy_paste_detected = 1"),
-        "login_stress_score": half_even("login_attempt_count", "if(session_duration_sec < 1, 1, session_duration_sec)", 6),
+        "login_stress_score": half_even(
+            "login_attempt_count", "if(session_duration_sec < 1, 1, session_duration_sec)", 6
+        ),
         "ip_risk_score_norm": per("ip_risk_score", "100"),
         "new_device_high_ip_risk": flag("device_age_days < 7 AND ip_risk_score > 60"),
         "cnp_with_anonymizer": flag("vpn_proxy_detected = 1 AND is_card_not_present = 1"),

@@ -16,7 +16,8 @@ _DESCRIPTION = f"""count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x)
 
 
 def _stacked(columns: Iterable[str]) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS column_name, is_fraud, {name}::DOUBLE AS x FROM frame" for name in columns)
+    parts = [f"SELECT '{name}' AS column_name, is_fraud, {name}::DOUBLE AS x FROM frame" for name in columns]
+    return " UNION ALL ".join(parts)
 
 
 def amount_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def amount_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.stats_by_label(Warehouse(spark, data_dir).modelling_frame)
 
 
-AMOUNT_STATS_BY_LABEL_SQL = f"WITH {FRAME} SELECT is_fraud, {_DESCRIPTION} FROM ({_stacked(['amount'])}) GROUP BY is_fraud"
+AMOUNT_STATS_BY_LABEL_SQL = f"""
+WITH {FRAME} SELECT is_fraud, {_DESCRIPTION} FROM ({_stacked(["amount"])}) GROUP BY is_fraud"""
 
 
 def box_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ _NOW = f"TIMESTAMP '{AS_OF}'"
 
 BURST_COLUMNS = """count(*) AS txn_count_1h, sum(amount)::DOUBLE AS total_amount_1h,
     min(amount)::DOUBLE AS min_txn_amount, max(amount)::DOUBLE AS max_txn_amount,
-    count(DISTINCT merchant_id) AS distinct_merchants_1h, 'V-01: High Frequency - 1H' AS rule_code, 'HIGH' AS risk_level"""
+    count(DISTINCT merchant_id) AS distinct_merchants_1h,
+    'V-01: High Frequency - 1H' AS rule_code, 'HIGH' AS risk_level"""
 SPIKE_COLUMNS = f"""spend::DOUBLE AS spend_24h, txn_count_24h,
     avg(daily) AS avg_daily_spend_30d, stddev_samp(daily) AS stddev_daily_spend_30d,
     {half_up("spend * count(*)", "sum(daily)", 2)} AS spend_ratio_vs_baseline,
@@ -65,6 +66,17 @@ FROM stops a JOIN stops b ON b.account_id = a.account_id AND b.stop = a.stop + 1
 WHERE first_country <> second_country AND date_diff('hour', first_txn_time, second_txn_time) <= 4"""
 
 
+def _spikes_over_baseline_among(condition: str) -> str:
+    return f"""
+WITH {LIVE}, spending AS (
+    SELECT account_id, sum(amount) AS spend, count(*) AS txn_count_24h FROM live WHERE {_made_within(24)} GROUP BY ALL)
+SELECT account_id, {SPIKE_COLUMNS}
+FROM spending JOIN (
+    SELECT account_id, transaction_timestamp::DATE, sum(amount) AS daily FROM settled
+    WHERE {_NOW}::DATE - transaction_date BETWEEN 1 AND 31 AND {condition} GROUP BY ALL) USING (account_id)
+GROUP BY account_id, spend, txn_count_24h HAVING {IS_SPIKE}"""
+
+
 def new_device_purchases_among(condition: str) -> str:
     return f"""
 WITH {LIVE}, {DEVICES}
@@ -107,14 +119,7 @@ def rule_spend_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.spend_spike(Warehouse(spark, data_dir).transactions, AS_OF)
 
 
-SPEND_SPIKE_SQL = f"""
-WITH {LIVE}
-SELECT account_id, {SPIKE_COLUMNS}
-FROM (SELECT account_id, sum(amount) AS spend, count(*) AS txn_count_24h FROM live WHERE {_made_within(24)} GROUP BY ALL)
-JOIN (
-    SELECT account_id, transaction_timestamp::DATE, sum(amount) AS daily FROM settled
-    WHERE {_NOW}::DATE - transaction_date BETWEEN 1 AND 31 GROUP BY ALL) USING (account_id)
-GROUP BY account_id, spend, txn_count_24h HAVING {IS_SPIKE}"""
+SPEND_SPIKE_SQL = _spikes_over_baseline_among("true")
 
 
 def rule_new_device_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ ALERT_SUBJECTS_SQL = f"""
 SELECT 'V-01' AS rule_id, account_id AS subject_id FROM ({HIGH_FREQUENCY_SQL})
 UNION SELECT 'V-02', transaction_id FROM ({PROBE_THEN_LARGE_SQL})
 UNION SELECT 'V-03', transaction_id FROM ({IMPOSSIBLE_TRAVEL_SQL})
-UNION SELECT 'V-04', account_id FROM ({SPEND_SPIKE_SQL})
+UNION SELECT 'V-04', account_id FROM ({_spikes_over_baseline_among(f"transaction_timestamp <= {_NOW}")})
 UNION SELECT 'V-05', transaction_id FROM ({NEW_DEVICE_HIGH_VALUE_SQL})
 UNION SELECT 'V-06', device_fingerprint_id FROM ({SHARED_DEVICE_SQL})"""
 

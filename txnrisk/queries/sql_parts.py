@@ -12,15 +12,16 @@ OUTCOMES = f"""{TXNS}, outcomes AS (
     FROM txns
     JOIN (SELECT DISTINCT * FROM model_scores) USING (transaction_id)
     LEFT JOIN (SELECT DISTINCT * FROM confirmed_fraud_labels) USING (transaction_id))"""
+# NaN counts as missing. DuckDB can optimise a direct test for it away, as Parquet's statistics leave NaN out.
 FRAME = """frame AS (
     SELECT * REPLACE (
-        if(isnan(amount), NULL, amount) AS amount,
-        if(isnan(amount_to_limit_ratio), NULL, amount_to_limit_ratio) AS amount_to_limit_ratio,
-        if(isnan(typing_speed_wpm), NULL, typing_speed_wpm) AS typing_speed_wpm,
-        if(isnan(mouse_linearity_score), NULL, mouse_linearity_score) AS mouse_linearity_score,
-        if(isnan(ip_risk_score), NULL, ip_risk_score) AS ip_risk_score,
-        if(isnan(amount_sum_24h), NULL, amount_sum_24h) AS amount_sum_24h,
-        if(isnan(amount_sum_1h), NULL, amount_sum_1h) AS amount_sum_1h)
+        if(isfinite(amount), amount, NULL) AS amount,
+        if(isfinite(amount_to_limit_ratio), amount_to_limit_ratio, NULL) AS amount_to_limit_ratio,
+        if(isfinite(typing_speed_wpm), typing_speed_wpm, NULL) AS typing_speed_wpm,
+        if(isfinite(mouse_linearity_score), mouse_linearity_score, NULL) AS mouse_linearity_score,
+        if(isfinite(ip_risk_score), ip_risk_score, NULL) AS ip_risk_score,
+        if(isfinite(amount_sum_24h), amount_sum_24h, NULL) AS amount_sum_24h,
+        if(isfinite(amount_sum_1h), amount_sum_1h, NULL) AS amount_sum_1h)
     FROM training_frame)"""
 
 

@@ -1,11 +1,14 @@
-"""Session defaults, and running independent Spark actions side by side."""
+"""Session defaults, and two helpers that work on a session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -26,6 +29,12 @@ def build_session(name: str = "txnrisk", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def small_table(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
+    """A few records, such as a model's coefficients, as a DataFrame. Going through Arrow starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent actions from several threads, so that one's short stages fill the gaps of another's."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:

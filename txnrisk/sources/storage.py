@@ -32,6 +32,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that the planner knows their real size instead of an inherited estimate."""
+    path = new_shared_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

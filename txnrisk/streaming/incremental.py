@@ -98,6 +98,7 @@ class MaintainedView:
 def _differences(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
     """The fresh rows that are new or changed, and the stored ones that no longer hold, marked as removed."""
     old, new = F.col("_old"), F.col("_new")
-    sides = [rows.select(*key, F.struct(fresh.columns).alias(name)) for rows, name in ((stored, "_old"), (fresh, "_new"))]
-    changed = sides[0].join(sides[1], key, "full").where(~old.eqNullSafe(new))
+    before = stored.select(*key, F.struct(fresh.columns).alias("_old"))
+    after = fresh.select(*key, F.struct(fresh.columns).alias("_new"))
+    changed = before.join(after, key, "full").where(~old.eqNullSafe(new))
     return changed.select(F.coalesce(new, old).alias("_row"), new.isNull().alias(REMOVED)).select("_row.*", REMOVED)

@@ -102,7 +102,8 @@ def shared_device(
     """Devices that several accounts use within a sliding 30 days."""
 
     def shared(uses: DataFrame) -> DataFrame:
-        return patterns.shared_devices(_in_windows(uses, settings.sharing_span, SHARING_SLIDE), WINDOW, settings)
+        windowed = _in_windows(uses.distinct(), settings.sharing_span, SHARING_SLIDE)
+        return patterns.shared_devices(windowed, WINDOW, settings)
 
     alerts = MaintainedView(warehouse.spark, output, View(shared, DEVICE, "window_end", settings.sharing_span))
 
