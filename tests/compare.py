@@ -1,9 +1,11 @@
 """Comparing a Spark result with what DuckDB makes of the same tables."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,10 +24,17 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert _shape(found) == _shape(expected)
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        different = {name: (value, expected_row[name]) for name, value in found_row.items() if not _same(value, expected_row[name])}
+        pairs = {name: (found_row[name], expected_row[name]) for name in found_row}
+        different = {name: pair for name, pair in pairs.items() if not _same(*pair)}
         assert not different, f"{different} in {found_row}"
 
 
+def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of fraud-legitimate pairs that are ranked rightly, by trying them all."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0])) + 1) / 2
+
+
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
