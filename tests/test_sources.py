@@ -37,17 +37,17 @@ def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
         storage.shared_folder(session("yarn", {}))
 
 
-def test_replacing_dates_keeps_the_others_and_empties_those_left_without_rows(spark, tmp_path):
-    def write(run: str, days: list[int], first: int, last: int):
-        rows = spark.range(1).select(F.lit(run).alias("run"), F.explode(F.lit([date(2024, 1, n) for n in days])))
-        period = (date(2024, 1, first), date(2024, 1, last))
-        return sinks.replace_dates(rows.toDF("run", "day"), str(tmp_path), "day", *period)
+def test_replacing_dates_keeps_the_others_and_withdraws_those_left_without_rows(spark, tmp_path):
+    def write(run: str, days: list[int], first: int, last: int) -> list[tuple[int, str]]:
+        rows = spark.range(1).select(F.lit(run), F.explode(F.lit([date(2024, 1, day) for day in days])))
+        sinks.replace_dates(rows.toDF("run", "day"), str(tmp_path), "day", date(2024, 1, first), date(2024, 1, last))
+        january = sinks.read_dates(spark, str(tmp_path), "day", date(2024, 1, 1), date(2024, 1, 31))
+        return sorted(values(january, F.day("day"), "run"))
 
     write("old", [1, 2, 3, 4], 1, 4)
 
-    assert values(write("new", [2], 2, 3)) == [("new", date(2024, 1, 2))]
-    whole_table = spark.read.parquet(str(tmp_path))
-    assert sorted(values(whole_table, F.day("day"), "run")) == [(1, "old"), (2, "new"), (4, "old")]
+    assert write("new", [2], 2, 3) == [(1, "old"), (2, "new"), (4, "old")]
+    assert write("newer", [3], 3, 3) == [(1, "old"), (2, "new"), (3, "newer"), (4, "old")]
 
 
 def test_a_partition_value_cannot_leave_its_table():
@@ -58,17 +58,19 @@ def changes(spark, rows: str):
     return spark.sql(f"VALUES {rows} AS changes(id, value, {REMOVED})")
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 50])
-def test_merges_insert_update_and_remove(spark, tmp_path, compact_every):
-    table = MergeTable(spark, str(tmp_path), ["id"], compact_every=compact_every)
+@pytest.mark.parametrize(("fold_every", "folders_read"), [(2, 1), (3, 2), (20, 4)])
+def test_merges_insert_update_and_remove(spark, tmp_path, fold_every, folders_read):
+    table = MergeTable(spark, str(tmp_path), ["id"], fold_every=fold_every)
 
-    table.merge(changes(spark, "(1, 'a', false), (2, 'a', false), (3, 'a', false)"), 0)
+    table.merge(changes(spark, "(1, 'a', false), (2, 'a', false), (3, 'a', false), (5, 'a', false)"), 0)
     table.merge(changes(spark, "(1, 'b', false), (2, 'a', true), (3, 'a', true)"), 1)
     table.merge(changes(spark, "(3, 'c', false), (4, 'c', false)"), 2)
+    table.merge(changes(spark, "(5, 'a', true)"), 7)
     table.merge(changes(spark, "(1, 'replayed', false)"), 1)
 
     assert sorted(values(table.read())) == [(1, "b"), (3, "c"), (4, "c")]
     assert values(table.read(F.col("id") < 3)) == [(1, "b")]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == folders_read
 
 
 def test_a_batch_that_fails_half_way_is_invisible_and_can_be_merged_again(spark, tmp_path):

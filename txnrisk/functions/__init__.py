@@ -1 +1 @@
-"""Column expressions shared by the operators. None of them starts a Spark job."""
+"""Expressions and small helpers shared by the operators. None of them starts a Spark job."""

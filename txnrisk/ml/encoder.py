@@ -17,7 +17,7 @@ from txnrisk.operators.skew import broadcast_if_small
 from txnrisk.session import run_together
 from txnrisk.sources.schemas import require_columns
 from txnrisk.sources.sinks import write_json, write_tables
-from txnrisk.sources.storage import checkpoint
+from txnrisk.sources.storage import checkpoint_as_table
 
 FEATURES = "features"
 _TABLES = ("category_codes", "account_baselines")
@@ -28,7 +28,7 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
 
     def _fit(self, dataset: DataFrame) -> "FeatureModel":
         require_columns(dataset.schema, INPUT_COLUMNS, "The modelling frame")
-        learned = [lambda: category_codes(dataset), lambda: checkpoint(account_baselines(dataset))]
+        learned = [lambda: category_codes(dataset), lambda: checkpoint_as_table(account_baselines(dataset))]
         return FeatureModel(*run_together(dataset.sparkSession, learned))
 
 

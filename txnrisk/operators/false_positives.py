@@ -5,12 +5,12 @@ the share of those. In the table by score bucket it is the share of alerts.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import first_match, flag, graded
+from txnrisk.functions.frames import stacked
 from txnrisk.functions.money import to_cents
 from txnrisk.functions.ratios import percent, ratio
 from txnrisk.operators.confusion import REVIEW_COST_USD, confusion, confusion_at_thresholds
@@ -128,7 +128,7 @@ def review_cost_overview(outcomes: DataFrame, threshold: int = ALERT_SCORE) -> D
         )
         for section, (groups, label) in sections.items()
     ]
-    return reduce(DataFrame.union, parts)
+    return stacked(parts)
 
 
 def _per_category(outcomes: DataFrame, threshold: int) -> DataFrame:

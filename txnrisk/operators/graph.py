@@ -4,11 +4,10 @@ Both run until they are done, with no limit on depth. Each pass is checkpointed,
 the job survive the loss of an executor.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.frames import stacked
 from txnrisk.operators.skew import HotKeys, find_hot_keys, salted_join
 from txnrisk.sources.storage import checkpoint, checkpoint_as_table
 
@@ -29,8 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[tuple[DataFrame, HotKeys]] = []
     while not links.isEmpty():
         hot = find_hot_keys(links, "node")
-        lowest = F.min(F.least(_priority("node", len(passes)), _priority("neighbour", len(passes))))
-        leaders = checkpoint_as_table(links.groupBy("node").agg(lowest["id"].alias("leader")))
+        leaders = checkpoint_as_table(links.groupBy("node").agg(_leader(len(passes)).alias("leader")))
         passes.append((leaders, hot))
         merged = _merge_and_turn(_merge_and_turn(links, leaders, hot), leaders, hot)
         links = checkpoint_as_table(merged.where(F.col("node") != F.col("neighbour")))
@@ -67,8 +65,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         previous, frontier = frontier, checkpoint(nearest.where(F.col("distance") == distance))
         levels.append(frontier)
         if len(levels) == _LEVELS_PER_UNION:
-            levels = [checkpoint(reduce(DataFrame.union, levels).hint("rebalance"))]
-    return reduce(DataFrame.union, levels)
+            levels = [checkpoint(stacked(levels).hint("rebalance"))]
+    return stacked(levels)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -77,8 +75,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(node != neighbour).select(F.inline(directions))
 
 
-def _priority(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
+def _leader(pass_no: int) -> Column:
+    """An aggregate over a node's links: the node that it merges into.
+
+    On every other pass a node with a single link follows it whatever the hashes, which folds up a hub's spokes at
+    once. Doing so on every pass would let the two ends of a lone link trade places for ever.
+    """
+    own, other = (
+        F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "neighbour")
+    )
+    follows = (F.count("*") == 1) & F.lit(pass_no % 2 == 0)
+    return F.when(follows, F.min(other)).otherwise(F.least(own, F.min(other)))["id"]
 
 
 def _merge_and_turn(links: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:

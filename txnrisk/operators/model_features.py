@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import as_column, flag, measured
+from txnrisk.functions.columns import flag, measured
 from txnrisk.functions.ratios import feature_ratio
 from txnrisk.functions.signals import bot_signal, is_night, new_device_high_ip_risk
 from txnrisk.operators.ordering import with_position
@@ -157,5 +157,5 @@ def with_features(frame: DataFrame, codes: DataFrame, baselines: DataFrame) -> D
         own_codes = codes.where(F.col("column") == name).select("category", "code").toDF(known, code)
         rows = rows.join(own_codes, F.coalesce(name, F.lit(MISSING_CATEGORY)) == F.col(known), "left")
         derived[name] = F.coalesce(code, F.lit(UNSEEN_CODE))
-    features = [as_column(derived.get(name, name)).cast("double").alias(name) for name in FEATURE_NAMES]
-    return rows.select(F.struct(frame.columns).alias("source"), *features).fillna(0.0)
+    filled = rows.withColumns({"source": F.struct(frame.columns), **derived}).fillna(0, FEATURE_NAMES)
+    return filled.select("source", *(F.col(name).cast("double") for name in FEATURE_NAMES))

@@ -15,12 +15,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import flag
+from txnrisk.functions.frames import stacked
 from txnrisk.functions.times import HOUR, MICROSECOND, clock_ticks, moment
 from txnrisk.operators.skew import HotKeys
 from txnrisk.sources.storage import checkpoint
@@ -164,7 +164,7 @@ def _trailing_in_lanes(rows: DataFrame, key: str, measures: Sequence[Trailing],
     lane = [key, "_lane"]
     timed = _timed(rows).withColumn("_is_row", F.lit(True))
     runs = [_run_events(timed, key, column, counts, period) for column, counts in _distinct_counts(measures).items()]
-    events = _with_cells(_stacked([timed, *runs]), timed, key, period)
+    events = _with_cells(stacked([timed, *runs]), timed, key, period)
 
     summed = sorted({name for m in measures for name in (m.enters, m.leaves)})
     cells = events.groupBy(*lane, F.col("_cell").alias("_at")).agg(*(F.sum(name).alias(name) for name in summed))
@@ -180,8 +180,4 @@ def _trailing_in_lanes(rows: DataFrame, key: str, measures: Sequence[Trailing],
         m.name: _in_window(m, lane, closed) + F.last(f"_other_{m.name}", ignorenulls=True).over(so_far)
         for m in measures
     }
-    return _stacked([events, from_other_lanes]).withColumns(totals).where("_is_row").select(*rows.columns, *totals)
-
-
-def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    return stacked([events, from_other_lanes]).withColumns(totals).where("_is_row").select(*rows.columns, *totals)

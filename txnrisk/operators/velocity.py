@@ -52,21 +52,21 @@ def with_velocity(
     return trailing.select(*IDENTITY, *keep, *(value.alias(name) for name, (_, value) in recipes.items()))
 
 
-def settled_velocity(
-    transactions: DataFrame, first: date, last: date, features: Sequence[str], hot: HotKeys, keep: Sequence[str] = ()
-) -> DataFrame:
-    """`with_velocity` for the settled transactions booked in a date range, reading only the history that they need."""
+def settled_history(transactions: DataFrame, first: date, last: date, features: Sequence[str]) -> DataFrame:
+    """The settled transactions booked in a date range, and those earlier ones that their features can reach.
+
+    Booking dates say nothing certain about times, so the range of times is measured rather than assumed.
+    """
     settled = transactions.where(is_settled())
     reach = max(WINDOWS[name.rpartition("_")[2]] for name in features)
-    history = settled.where(around(time_range(settled.where(booked_between(first, last))), reach, timedelta(0)))
-    return with_velocity(history, features, hot, ["transaction_date", *keep]).where(booked_between(first, last))
+    return settled.where(around(time_range(settled.where(booked_between(first, last))), reach, timedelta(0)))
 
 
 def velocity_features(transactions: DataFrame, first: date, last: date) -> DataFrame:
     """The account's settled activity in the hour, six hours, day and week before each settled transaction."""
-    hot = find_hot_keys(transactions.where(booked_between(first, last)), "account_id")
-    velocity = settled_velocity(transactions, first, last, VELOCITY_FEATURES, hot)
-    return velocity.select("transaction_id", *VELOCITY_FEATURES)
+    history = settled_history(transactions, first, last, VELOCITY_FEATURES)
+    velocity = with_velocity(history, VELOCITY_FEATURES, find_hot_keys(history, "account_id"), ["transaction_date"])
+    return velocity.where(booked_between(first, last)).select("transaction_id", *VELOCITY_FEATURES)
 
 
 def amount_baselines(transactions: DataFrame, first: date) -> DataFrame:

@@ -6,14 +6,14 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.signals import booked_between, is_settled
+from txnrisk.functions.signals import is_settled
 from txnrisk.functions.times import DAY, moment
 from txnrisk.operators import feeds, rule_history, velocity, warehouse_features
 from txnrisk.operators.skew import find_hot_keys
 from txnrisk.operators.timeline import TIME
 from txnrisk.sources.csv import write_frame_csv
 from txnrisk.sources.merge_table import MergeTable
-from txnrisk.sources.sinks import replace_dates, write_table
+from txnrisk.sources.sinks import read_dates, replace_dates, write_table
 from txnrisk.sources.storage import checkpoint
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming.incremental import MaintainedView, View
@@ -32,7 +32,7 @@ def extract_features(warehouse: Warehouse, output: str, start: date, end: date,
 
 def read_features(spark: SparkSession, output: str, start: date, end: date) -> DataFrame:
     """The stored features of a range of booking dates, in time order."""
-    return spark.read.parquet(f"{output}/features").where(booked_between(start, end)).orderBy(TIME, "transaction_id")
+    return read_dates(spark, f"{output}/features", "transaction_date", start, end).orderBy(TIME, "transaction_id")
 
 
 def backfill_rule_flags(warehouse: Warehouse, output: str) -> DataFrame:

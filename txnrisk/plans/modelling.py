@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.frames import stacked
 from txnrisk.functions.times import DAY, month_of
 from txnrisk.ml.model import FraudModel
 from txnrisk.ml.training import TrainingSet, TreeSettings, train_boosted_trees, train_logistic
@@ -34,7 +34,7 @@ def saved(model: FraudModel, output: str) -> FraudModel:
 def predictions_of(models: Sequence[FraudModel], test: DataFrame) -> DataFrame:
     """Every model's predictions on the same rows, as the evaluation operators take them."""
     columns = ["transaction_id", "probability", "is_fraud", "amount"]
-    return reduce(DataFrame.union, (m.score(test).select(F.lit(m.kind).alias(MODEL), *columns) for m in models))
+    return stacked(model.score(test).select(F.lit(model.kind).alias(MODEL), *columns) for model in models)
 
 
 def tune_and_save(training: TrainingSet, output: str, search: Search = Search()) -> tuple[FraudModel, DataFrame]:

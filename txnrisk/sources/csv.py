@@ -82,14 +82,14 @@ def vet_lines(lines: DataFrame) -> DataFrame:
         {schema[i].name: F.get(f"{kind}_values", n) for kind in positions for n, i in enumerate(positions[kind])}
     )
 
-    unreadable = F.coalesce(
-        *(F.when(F.get("fields", i).isNotNull() & F.col(f.name).isNull(), f.name) for i, f in enumerate(schema))
-    )
+    null_columns = F.array([F.when(F.col(name).isNull(), name) for name in schema.names])
+    failures = F.zip_with("fields", null_columns, lambda text, name: F.when(text.isNotNull(), name))
+    unreadable = F.array_join(failures, ", ")
     reason = first_match(
         [
             (F.array_join("raw_fields", ",") != record, "unclosed or stray quote"),
             (F.size("fields") != len(schema), F.format_string(f"%d fields instead of {len(schema)}", F.size("fields"))),
-            (unreadable.isNotNull(), F.concat(F.lit("unreadable "), unreadable)),
+            (unreadable != "", F.concat(F.lit("unreadable "), unreadable)),
             (F.col("transaction_id").isNull(), "no transaction_id"),
             (F.col("is_fraud").isNull() | ~F.col("is_fraud").isin(0, 1), "label is neither 0 nor 1"),
         ]

@@ -42,6 +42,10 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
+    def reopened(self) -> "Warehouse":
+        """The same folder as it stands now; an opened table keeps the files that it had then."""
+        return Warehouse(self.spark, self.folder)
+
     def read(self, table: Table) -> DataFrame:
         if table.name not in self._opened:
             self._opened[table.name] = read_parquet(self.spark, f"{self.folder}/{table.name}.parquet", table)

@@ -7,7 +7,7 @@ for only the accounts or devices that it touches, and writes only the result row
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from txnrisk.functions.times import clock_ticks, month_of
 from txnrisk.operators.skew import find_hot_keys, salted_join
 from txnrisk.operators.timeline import TIME, around, time_range
 from txnrisk.sources.merge_table import REMOVED, MergeTable
-from txnrisk.sources.storage import checkpoint
+from txnrisk.sources.storage import checkpoint, matching_paths
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,15 @@ class History:
     path: str
 
     def append(self, events: DataFrame) -> None:
-        by_month = events.withColumn("_month", month_of(TIME)).sortWithinPartitions("_month", TIME)
-        by_month.write.parquet(self.path, mode="append", partitionBy="_month")
+        by_month = events.withColumn("month", month_of(TIME)).sortWithinPartitions("month", TIME)
+        by_month.write.parquet(self.path, mode="append", partitionBy="month")
 
-    def near(self, times: tuple[datetime, datetime], before: timedelta, after: timedelta) -> DataFrame:
-        months = F.col("_month").between((times[0] - before).date().replace(day=1), (times[1] + after).date())
-        return self.spark.read.parquet(self.path).where(months & around(times, before, after)).drop("_month")
+    def near(self, times: tuple[datetime, datetime], reach: timedelta) -> DataFrame:
+        """The events within reach of a time range. Other months are not even listed."""
+        first, last = (times[0] - reach).date().replace(day=1), (times[1] + reach).date()
+        months = matching_paths(self.spark, f"{self.path}/month=*")
+        needed = [month for month in months if first <= date.fromisoformat(month.rpartition("=")[2]) <= last]
+        return self.spark.read.parquet(*needed).where(around(times, reach, reach))
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ class MaintainedView:
         # With slots as long as the reach, an event affects rows in its own slot and the next, and those in turn
         # depend on the slot before.
         slots = checkpoint(events.select(view.entity, clock_ticks(TIME, view.reach).alias("_slot")).distinct())
-        recent = self.history.near(times, view.reach, view.reach)
+        recent = self.history.near(times, view.reach)
         hot = find_hot_keys(recent, view.entity)
 
         def in_slots(rows: DataFrame, time: str, first_offset: int) -> DataFrame:

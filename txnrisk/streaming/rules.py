@@ -14,10 +14,12 @@ from txnrisk.functions.signals import booked_between, is_live
 from txnrisk.functions.times import DAY, HOUR, MINUTE, duration_text
 from txnrisk.operators import patterns
 from txnrisk.operators.patterns import DEVICE, STANDARD, RuleSettings
+from txnrisk.operators.skew import find_hot_keys, salted_join
 from txnrisk.operators.timeline import TIME, time_range
 from txnrisk.sources.schemas import TRANSACTIONS
 from txnrisk.sources.storage import checkpoint
 from txnrisk.sources.warehouse import Warehouse
+from txnrisk.streaming.feeds import in_range_of
 from txnrisk.streaming.incremental import MaintainedView, View
 from txnrisk.streaming.runner import CATCH_UP, Pace, RunningStream, append_to_table, for_each_batch, read_stream
 
@@ -102,14 +104,17 @@ def shared_device(
     """Devices that several accounts use within a sliding 30 days."""
 
     def shared(uses: DataFrame) -> DataFrame:
-        windowed = _in_windows(uses.distinct(), settings.sharing_span, SHARING_SLIDE)
-        return patterns.shared_devices(windowed, WINDOW, settings)
+        # Most devices never see enough accounts, and are set aside before each use is copied into its windows.
+        reach = uses.groupBy(DEVICE).agg(F.count_distinct("account_id").alias("accounts"))
+        candidates = reach.where(F.col("accounts") >= settings.shared_by_accounts)
+        suspect = salted_join(uses, candidates, find_hot_keys(uses, DEVICE), "left_semi").distinct()
+        return patterns.shared_devices(_in_windows(suspect, settings.sharing_span, SHARING_SLIDE), WINDOW, settings)
 
     alerts = MaintainedView(warehouse.spark, output, View(shared, DEVICE, "window_end", settings.sharing_span))
 
     def handle(transactions: DataFrame, batch_id: int) -> None:
-        stored_devices = Warehouse(warehouse.spark, warehouse.folder).devices
-        alerts.apply(checkpoint(patterns.device_uses(transactions, stored_devices)), batch_id)
+        devices = in_range_of(warehouse.reopened().devices, transactions, "transaction_id")
+        alerts.apply(checkpoint(patterns.device_uses(transactions, devices)), batch_id)
 
     return for_each_batch(_events(warehouse, pace), handle, alerts.read, output, pace)
 
