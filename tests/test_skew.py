@@ -26,6 +26,15 @@ def test_a_salted_join_equals_the_plain_one(strained, facts, how):
     assert salted.where("owner = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_copies_of_one_row_are_spread_too(strained):
+    copies = strained.range(1000, numPartitions=20).selectExpr("string(id div 1000) AS owner", "'t' AS transaction_id")
+
+    joined = salted_join(copies, strained.sql("VALUES ('0', 1) AS t(owner, detail)"), find_hot_keys(copies, "owner"))
+
+    assert joined.count() == 1000
+    assert joined.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
 def test_only_a_table_within_the_limit_is_broadcast(strained, capsys, rows, is_broadcast):
     joined = strained.range(100).join(broadcast_if_small(strained.range(rows), max_rows=10), "id")

@@ -5,12 +5,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.functions.times import DAY, HOUR
+from txnrisk.functions.times import DAY, HOUR, MICROSECOND
 from txnrisk.operators.skew import find_hot_keys
-from txnrisk.operators.timeline import TIME, Trailing, consecutive_pairs, with_trailing
+from txnrisk.operators.timeline import TIME, Trailing, _with_cells, consecutive_pairs, with_trailing
 from txnrisk.session import small_table
 
 COLUMNS = f"transaction_id string, owner string, {TIME} timestamp_ntz, cents long, shop string"
+NEW_YEAR = datetime(2024, 1, 1)
 MEASURES = [
     Trailing("cents_2h", "cents", 2 * HOUR),
     Trailing("cents_1d", "cents", DAY),
@@ -37,6 +38,7 @@ def events(start: datetime, hours: float, count: int = 600) -> list[dict]:
 SHAPES = {
     "steady": events(datetime(2024, 3, 9), hours=60),
     "one burst": events(datetime(2024, 3, 9, 9, 50), hours=0.5),
+    "on the hour": [row | {TIME: row[TIME].replace(minute=0, microsecond=0)} for row in events(NEW_YEAR, hours=40)],
     "across 1970": events(datetime(1969, 12, 31, 18), hours=14),
 }
 
@@ -77,14 +79,10 @@ def test_consecutive_pairs_follow_time_then_id(strained, shape):
 
 
 @pytest.mark.parametrize("seconds_apart", [0.01, 20])
-def test_a_single_hot_key_is_spread_over_the_tasks(strained, seconds_apart):
-    table = strained.range(20_000).select(
-        "id",
-        F.lit("hot").alias("owner"),
-        (F.lit("2024-01-01").cast("timestamp_ntz") + F.lit(timedelta(seconds=seconds_apart)) * F.col("id")).alias(TIME),
-    )
+def test_lanes_share_a_hot_key_whether_it_is_a_burst_or_a_steady_flow(spark, seconds_apart):
+    instants = spark.range(20_000).select(F.lit("hot"), F.col("id") * int(seconds_apart * 1e6)).toDF("owner", "_at")
 
-    totals = with_trailing(table, find_hot_keys(table, "owner"), [Trailing("total", "id", HOUR)])
+    in_cells = _with_cells(instants, "owner", HOUR // MICROSECOND)
 
-    per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("total")).collect()
-    assert max(task.rows for task in per_task) < 0.6 * 20_000
+    assert max(lane["count"] for lane in in_cells.groupBy("_lane").count().collect()) < 3_000
+    assert in_cells.select("_cell").distinct().count() < 3_000

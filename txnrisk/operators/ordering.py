@@ -49,8 +49,12 @@ def running_totals(
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `position` in its group, from 0, and the `group_size`."""
-    counted = running_totals(rows.withColumn("rows", F.lit(1)), by, order, ["rows"])
+    """Add each row's `position` in its group, from 0, and the `group_size`.
+
+    Ties are ordered by the partition that they come from, so that a great many of them still span several ranges.
+    """
+    single = rows.withColumns({"rows": F.lit(1), "_origin": F.spark_partition_id()})
+    counted = running_totals(single, by, [*order, "_origin"], ["rows"])
     return counted.select(
         *rows.columns, (F.col("running_rows") - 1).alias("position"), F.col("total_rows").alias("group_size")
     )

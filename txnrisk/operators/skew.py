@@ -72,7 +72,8 @@ def salted_join(
         lookup = lookup.select(keys).distinct()
     parts = F.coalesce("_salts", F.lit(1))
     facts, lookup = (side.join(F.broadcast(hot.salts), hot.column, "left") for side in (facts, lookup))
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts)).drop("_salts")
+    # The partition number spreads even the copies of one row, and unlike a random number it is the same on a retry.
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), parts)).drop("_salts")
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_salts")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

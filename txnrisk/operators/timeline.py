@@ -5,10 +5,11 @@ costs one pass over a key's sorted rows however many of them a window holds, whe
 each window anew. Distinct counts take the same form. The occurrences of a value that follow each other within the
 window's span make up a *run*; the value enters with the first row of a run and leaves with the last.
 
-Ordinary keys take one shuffle. A hot key's time is cut into *periods*, of which every span is a whole number, and each
-period into *cells*. The cells at the same place in every period form a *lane*. Both ends of a row's window then fall
-in the row's own lane, so the cells of other lanes lie wholly inside or wholly outside it, and their totals are all
-that the lane needs to know about them. Each lane is a task of its own, and no row is copied.
+Ordinary keys take one shuffle. A hot key's rows are first summed per instant, which disposes of ties. Its time is then
+cut into *periods*, of which every span is a whole number, and each period into *cells*. The cells at the same place in
+every period form a *lane*. Both ends of a window fall in the same lane, so the cells of other lanes lie wholly inside
+or wholly outside it, and their totals are all that the lane needs to know about them. Each lane is a task of its own,
+and no row is copied.
 """
 
 import math
@@ -76,8 +77,7 @@ def consecutive_pairs(rows: DataFrame, hot: HotKeys, tie_break: str = "transacti
 
     pairs = neighbours(hot.ordinary_rows(rows).repartition(key).distinct(), key)
     if hot:
-        hot_rows = _timed(checkpoint(hot.hot_rows(rows).distinct()))
-        in_cells = _with_cells(hot_rows, hot_rows, key, HOUR // MICROSECOND)
+        in_cells = _with_cells(_timed(checkpoint(hot.hot_rows(rows).distinct())), key, HOUR // MICROSECOND)
         ends = in_cells.groupBy(key, "_cell").agg(F.min(event).alias("head"), F.max(event).alias("first"))
         across_cells = ends.select(key, "first", F.lead("head").over(Window.partitionBy(key).orderBy("_cell")))
         pairs = pairs.union(neighbours(in_cells, key, "_cell")).union(across_cells)
@@ -125,15 +125,15 @@ def _in_window(measure: Trailing, partition: Sequence[str], closed: bool) -> Col
     return F.coalesce(entered, F.lit(0)) - F.coalesce(left, F.lit(0))
 
 
-def _with_cells(events: DataFrame, hot_rows: DataFrame, key: str, period: int) -> DataFrame:
+def _with_cells(events: DataFrame, key: str, period: int) -> DataFrame:
     """Add `_lane`, and the start of the event's cell as `_cell`.
 
-    More lanes make each lane shorter but the key's list of cells longer. The square root of its rows per period
+    More lanes make each lane shorter but the key's list of cells longer. The square root of its events per period
     makes the two equal. The widths have a row per hot key, and the number of those is bounded.
     """
     periods = (F.max("_at") - F.min("_at")) / period + 1
     lanes = F.floor(F.sqrt(F.count("*") / periods)) + 1
-    widths = hot_rows.groupBy(key).agg(F.ceil(period / lanes).alias("_width"))
+    widths = events.groupBy(key).agg(F.ceil(period / lanes).alias("_width"))
     phase = F.col("_at") % period
     return events.join(F.broadcast(widths), key).withColumns(
         {"_lane": F.floor(phase / F.col("_width")), "_cell": F.col("_at") - phase % F.col("_width")}
@@ -162,22 +162,24 @@ def _run_events(rows: DataFrame, key: str, column: str, counts: Sequence[Trailin
 def _trailing_in_lanes(rows: DataFrame, key: str, measures: Sequence[Trailing], closed: bool) -> DataFrame:
     period = math.gcd(*(m.micros for m in measures))
     lane = [key, "_lane"]
-    timed = _timed(rows).withColumn("_is_row", F.lit(True))
+    sums = [F.sum(name).alias(name) for name in sorted({name for m in measures for name in (m.enters, m.leaves)})]
+
+    timed = _timed(rows)
     runs = [_run_events(timed, key, column, counts, period) for column, counts in _distinct_counts(measures).items()]
-    events = _with_cells(stacked([timed, *runs]), timed, key, period)
+    instants = _with_cells(checkpoint(stacked([timed, *runs]).groupBy(key, "_at").agg(*sums)), key, period)
 
-    summed = sorted({name for m in measures for name in (m.enters, m.leaves)})
-    cells = events.groupBy(*lane, F.col("_cell").alias("_at")).agg(*(F.sum(name).alias(name) for name in summed))
+    cells = instants.groupBy(*lane, F.col("_cell").alias("_at")).agg(*sums)
     from_other_lanes = cells.select(
         *lane,
         "_at",
         *((_in_window(m, [key], closed) - _in_window(m, lane, closed)).alias(f"_other_{m.name}") for m in measures),
     )
 
-    # Each cell's share from the other lanes sits at the start of the cell, where its rows pick it up without a join.
+    # Each cell's share from the other lanes sits at the start of the cell, where its instants pick it up.
     so_far = Window.partitionBy(*lane).orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
     totals = {
         m.name: _in_window(m, lane, closed) + F.last(f"_other_{m.name}", ignorenulls=True).over(so_far)
         for m in measures
     }
-    return stacked([events, from_other_lanes]).withColumns(totals).where("_is_row").select(*rows.columns, *totals)
+    per_instant = stacked([instants, from_other_lanes]).withColumns(totals).where(F.col("_cell").isNotNull())
+    return timed.join(per_instant.select(key, "_at", *totals), [key, "_at"]).select(*rows.columns, *totals)
