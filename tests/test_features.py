@@ -76,7 +76,9 @@ def training(spark):
     return as_frame(spark, MODELLING_FRAME, [frame_row(str(name), amount=10.0, os_type=name) for name in systems])
 
 
-def test_categories_are_coded_in_order_and_unseen_ones_as_minus_one(spark, training):
+@pytest.mark.parametrize("inline_limit", [64, 0], ids=["looked up", "joined"])
+def test_categories_are_coded_in_order_and_unseen_ones_as_minus_one(spark, training, monkeypatch, inline_limit):
+    monkeypatch.setattr("txnrisk.operators.model_features._MAX_INLINE_CODES", inline_limit)
     later = training.union(as_frame(spark, MODELLING_FRAME, [frame_row("Linux", os_type="Linux")]))
 
     codes = dict(values(FeatureEncoder().fit(training).matrix(later), "transaction_id", "os_type"))

@@ -65,10 +65,11 @@ INPUT_COLUMNS = tuple(
     if name in (*FEATURE_NAMES, "transaction_id", "account_id", "transaction_hour", "ip_risk_score", "ext_risk_score")
 )
 MISSING_CATEGORY = "unknown"
-UNSEEN_CODE = -1
 BUSINESS_HOURS = (9, 17)
 HUMAN_TYPING_WPM = (15, 100)
 
+_MAX_INLINE_CODES = 64
+
 
 def category_codes(frame: DataFrame) -> DataFrame:
     """Each `column`'s distinct values as `category`, with their position in code-point order as `code`."""
@@ -150,12 +151,24 @@ def with_features(frame: DataFrame, codes: DataFrame, baselines: DataFrame) -> D
     Gaps become 0 only at the very end, so that a missing value never raises a flag or enters a ratio.
     """
     require_columns(frame.schema, INPUT_COLUMNS, "The modelling frame")
-    rows = with_amount_zscore(frame, baselines)
-    derived = time_features() | velocity_ratios() | session_signals() | risk_flags() | normalised_scores()
+    rows, derived = _encode_categories(with_amount_zscore(frame, baselines), codes)
+    derived |= time_features() | velocity_ratios() | session_signals() | risk_flags() | normalised_scores()
+    values = {name: measured(name) for name, kind in frame.dtypes if kind == "double"} | derived
+    features = [F.coalesce(values.get(name, name), F.lit(0)).cast("double").alias(name) for name in FEATURE_NAMES]
+    return rows.select(F.struct(frame.columns).alias("source"), *features)
+
+
+def _encode_categories(rows: DataFrame, codes: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Each category column's code over the returned rows, -1 if unseen. A few are looked up in place, many joined."""
+    first_codes = codes.take(_MAX_INLINE_CODES + 1)
+    encoded = {}
     for name in CATEGORIES:
-        known, code = f"_known_{name}", f"_code_{name}"
-        own_codes = codes.where(F.col("column") == name).select("category", "code").toDF(known, code)
-        rows = rows.join(own_codes, F.coalesce(name, F.lit(MISSING_CATEGORY)) == F.col(known), "left")
-        derived[name] = F.coalesce(code, F.lit(UNSEEN_CODE))
-    filled = rows.withColumns({"source": F.struct(frame.columns), **derived}).fillna(0, FEATURE_NAMES)
-    return filled.select("source", *(F.col(name).cast("double") for name in FEATURE_NAMES))
+        category = F.coalesce(name, F.lit(MISSING_CATEGORY))
+        if len(first_codes) <= _MAX_INLINE_CODES:
+            in_order = sorted((row.code, row.category) for row in first_codes if row.column == name)
+            encoded[name] = F.array_position(F.lit([text for _, text in in_order]), category) - 1
+        else:
+            own_codes = codes.where(F.col("column") == name).select(F.struct("category", "code").alias(f"_{name}"))
+            rows = rows.join(own_codes, category == F.col(f"_{name}.category"), "left")
+            encoded[name] = F.coalesce(f"_{name}.code", F.lit(-1))
+    return rows, encoded
