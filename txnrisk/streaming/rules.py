@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.signals import booked_between, is_live
-from txnrisk.functions.times import DAY, HOUR, MINUTE, duration_text
+from txnrisk.functions.times import DAY, HOUR, MINUTE, clock_ticks, duration_text
 from txnrisk.operators import patterns
 from txnrisk.operators.patterns import DEVICE, STANDARD, RuleSettings
 from txnrisk.operators.skew import find_hot_keys, salted_join
@@ -36,7 +36,7 @@ def high_frequency(
     """Accounts with a burst of purchases in a sliding hour."""
 
     def bursts(events: DataFrame) -> DataFrame:
-        purchases = patterns.live_purchases(events, "merchant_id")
+        purchases = patterns.live_purchases(_near_busy_slots(events, settings), "merchant_id")
         return patterns.bursts(_in_windows(purchases, settings.frequency_span, FREQUENCY_SLIDE), WINDOW, settings)
 
     view = View(bursts, "account_id", "window_end", settings.frequency_span)
@@ -124,6 +124,14 @@ def _events(warehouse: Warehouse, pace: Pace, *details: str) -> DataFrame:
     return stream.select("transaction_id", "account_id", TIME, "amount", "transaction_status", *details)
 
 
+def _near_busy_slots(events: DataFrame, settings: RuleSettings) -> DataFrame:
+    """The few events that could be part of a burst. A window overlaps two slots, so one of them holds half of it."""
+    slotted = events.withColumn("slot", clock_ticks(TIME, settings.frequency_span))
+    busy = slotted.groupBy("account_id", "slot").count().where(F.col("count") * 2 > settings.max_transactions)
+    near = busy.select("account_id", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+    return slotted.join(near, ["account_id", "slot"], "left_semi")
+
+
 def _in_windows(events: DataFrame, span: timedelta, slide: timedelta) -> DataFrame:
     windowed = events.withColumn("window", F.window(TIME, duration_text(span), duration_text(slide)))
     return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
