@@ -162,3 +162,13 @@ def test_the_top_fraud_is_explained_by_fourteen_features_and_the_rest(explained)
     assert {reason.transaction_id for reason in reasons} == {case.transaction_id}
     assert [reason[-3:-1] for reason in reasons] == [*(part[:2] for part in strongest), ("other", None)]
     assert case.base_value + sum(reason.attribution for reason in reasons) == pytest.approx(case.log_odds)
+
+
+def test_a_model_that_never_saw_a_fraud_attributes_nothing_and_has_no_top_fraud(spark, awkward_dir, tmp_path):
+    honest = Warehouse(spark, awkward_dir).modelling_frame.where("is_fraud = 0")
+    train_boosted_trees(TrainingSet.of(honest), TreeSettings(n_trees=1)).save(str(tmp_path))
+
+    explained = explain.explain(str(tmp_path), honest)
+
+    assert values(explain.shapley_values(explained).select("attribution").distinct()) == [(0.0,)]
+    assert explain.top_fraud_reasons(explained).isEmpty()

@@ -68,7 +68,7 @@ def test_merges_insert_update_and_remove(spark, tmp_path, fold_every, folders_re
     table.merge(changes(spark, "(5, 'a', true)"), 7)
     table.merge(changes(spark, "(1, 'replayed', false)"), 1)
 
-    assert sorted(values(table.read())) == [(1, "b"), (3, "c"), (4, "c")]
+    assert sorted(values(MergeTable.open(spark, str(tmp_path)).read())) == [(1, "b"), (3, "c"), (4, "c")]
     assert values(table.read(F.col("id") < 3)) == [(1, "b")]
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == folders_read
 
