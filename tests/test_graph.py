@@ -52,11 +52,12 @@ def test_a_graph_without_edges_has_no_components(spark):
     assert graph.connected_components(as_edges(spark, [("self", "self")])).isEmpty()
 
 
-def test_each_node_gets_its_nearest_source_and_ties_go_to_the_least(strained, monkeypatch):
+@pytest.mark.parametrize(("chain_length", "plain_passes"), [(14, 24), (600, 0)])
+def test_each_node_gets_its_nearest_source_and_ties_go_to_the_least(strained, monkeypatch, chain_length, plain_passes):
     monkeypatch.setattr(graph, "_MAX_BROADCAST_FRONTIER", 5)
-    monkeypatch.setattr(graph, "_LEVELS_PER_UNION", 3)
-    pairs = chain(14) + HUB + SCATTER
-    sources = ["c0000", "c0008", "spoke7", "spoke3", "n1", "n2", "alone"]
+    monkeypatch.setattr(graph, "_PASSES_BEFORE_SHORTCUTS", plain_passes)
+    pairs = chain(chain_length) + HUB + SCATTER
+    sources = ["c0000", "c0008", "c0400", "spoke7", "spoke3", "n1", "n2", "alone"]
 
     found = graph.nearest_sources(as_edges(strained, pairs), as_edges(strained, [(node, None) for node in sources]))
 

@@ -4,15 +4,16 @@ Both run until they are done, with no limit on depth. Each pass is checkpointed,
 the job survive the loss of an executor.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.frames import stacked
 from txnrisk.operators.skew import HotKeys, find_hot_keys, salted_join
 from txnrisk.sources.storage import checkpoint, checkpoint_as_table
 
 _MAX_BROADCAST_FRONTIER = 200_000
-_LEVELS_PER_UNION = 32
+_PASSES_BEFORE_SHORTCUTS = 24
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,34 +46,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that reaches a source, with its `distance` and the least `source` at that distance.
 
-    A breadth-first search from all sources at once. The neighbours of one level lie in that level, the one before or
-    the next, so only two levels are consulted to tell what is new.
+    Routes spread from all sources at once, a link per pass, until none improves. If that takes long there must be a
+    long chain, so from then on each pass also lays shortcuts along the chains, and the search speeds up exponentially.
     """
-    links = checkpoint(_both_ways(edges))
+    links = unshortened = checkpoint(_both_ways(edges.select("node", "neighbour", F.lit(1).alias("length"))))
+    shortcuts = links.limit(0)
     hot = find_hot_keys(links, "node")
-    frontier = checkpoint(sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source")).distinct())
-    previous = frontier.limit(0)
-    levels = [frontier]
-    distance = 0
-    while size := frontier.count():
-        distance += 1
+    offers = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
+    routes = offers.limit(0)
+    for pass_no in itertools.count():
+        candidates = routes.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
+        best = candidates.groupBy("node").agg(F.min(F.struct("distance", "source", "is_new")).alias("best"))
+        routes = checkpoint(best.select("node", "best.*"))
+        improved = routes.where("is_new")
+        size = improved.count()
+        if size == 0:
+            return routes.drop("is_new")
+
+        if pass_no >= _PASSES_BEFORE_SHORTCUTS and not unshortened.isEmpty():
+            unshortened, bypasses = _shorten_chains(unshortened, pass_no)
+            shortcuts = checkpoint_as_table(shortcuts.union(bypasses).hint("rebalance"))
         if size <= _MAX_BROADCAST_FRONTIER:
-            outward = links.join(F.broadcast(frontier), "node")
+            outward = links.union(shortcuts).join(F.broadcast(improved), "node")
         else:
-            outward = salted_join(links, frontier, hot, spread_by="neighbour")
-        reached = frontier.union(previous).union(outward.select("neighbour", F.lit(distance), "source"))
-        nearest = reached.groupBy("node").agg(F.min("distance").alias("distance"), F.min("source").alias("source"))
-        previous, frontier = frontier, checkpoint(nearest.where(F.col("distance") == distance))
-        levels.append(frontier)
-        if len(levels) == _LEVELS_PER_UNION:
-            levels = [checkpoint(stacked(levels).hint("rebalance"))]
-    return stacked(levels)
+            outward = salted_join(links.union(shortcuts), improved, hot, spread_by="neighbour")
+        offers = outward.select("neighbour", F.col("distance") + F.col("length"), "source")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     node, neighbour = F.col("node"), F.col("neighbour")
     directions = F.array(F.struct(node, neighbour), F.struct(neighbour.alias("node"), node.alias("neighbour")))
-    return edges.where(node != neighbour).select(F.inline(directions))
+    return edges.where(node != neighbour).select(F.inline(directions), *edges.drop("node", "neighbour").columns)
+
+
+def _shorten_chains(links: DataFrame, pass_no: int) -> tuple[DataFrame, DataFrame]:
+    """The graph without its dead ends and about a third of its two-link nodes, and the links that bypass the latter.
+
+    A node is bypassed only if it hashes lower than both its neighbours, so two adjacent ones never go together.
+    """
+    link = F.struct("neighbour", "length")
+    hashes_lowest = F.xxhash64(F.lit(pass_no), "node") < F.min(F.xxhash64(F.lit(pass_no), "neighbour"))
+    goes = (F.count("*") == 1) | ((F.count("*") == 2) & hashes_lowest)
+    ends = links.groupBy("node").agg(F.min(link).alias("one"), F.max(link).alias("other"), goes.alias("goes"))
+    gone = checkpoint(ends.where("goes"))
+
+    across = gone.select("one.neighbour", "other.neighbour", F.col("one.length") + F.col("other.length"))
+    bypasses = _both_ways(across.toDF("node", "neighbour", "length"))
+    cut = _both_ways(gone.select("node", F.explode(F.array("one.neighbour", "other.neighbour")).alias("neighbour")))
+    remaining = links.join(cut, ["node", "neighbour"], "left_anti").union(bypasses)
+    return checkpoint_as_table(remaining.groupBy("node", "neighbour").agg(F.min("length").alias("length"))), bypasses
 
 
 def _leader(pass_no: int) -> Column:
