@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import HotKeys, find_hot_keys, salted_join
+from txnrisk.operators.skew import Lookup, find_hot_keys, salted_join
 from txnrisk.sources.storage import checkpoint, checkpoint_as_table
 
 _MAX_BROADCAST_FRONTIER = 200_000
@@ -26,21 +26,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Each pass joins the links with themselves. Under plain checkpoints their size estimate would be cubed every
     # time, until merely multiplying it stalls the planner.
     links = checkpoint_as_table(_both_ways(edges))
-    passes: list[tuple[DataFrame, HotKeys]] = []
+    passes: list[Lookup] = []
     while not links.isEmpty():
-        hot = find_hot_keys(links, "node")
-        leaders = checkpoint_as_table(links.groupBy("node").agg(_leader(len(passes)).alias("leader")))
-        passes.append((leaders, hot))
-        merged = _merge_and_turn(_merge_and_turn(links, leaders, hot), leaders, hot)
-        links = checkpoint_as_table(merged.where(F.col("node") != F.col("neighbour")))
+        choices = links.groupBy("node").agg(_leader(len(passes)).alias("leader"), F.count("*").alias("degree"))
+        leaders = Lookup.of(choices, "node", uses="degree")
+        passes.append(leaders)
+        merged = _merge_and_turn(_merge_and_turn(links, leaders), leaders)
+        links = checkpoint_as_table(merged.where(F.col("node") != F.col("neighbour")).distinct())
 
-    components = links.select("node", F.col("node").alias("component"))
-    for leaders, hot in reversed(passes):
-        followers = leaders.select(F.col("node").alias("follower"), F.col("leader").alias("node"))
-        components = salted_join(followers, components, hot, "left", spread_by="follower").select(
-            F.col("follower").alias("node"), F.coalesce("component", "node").alias("component")
-        )
-    return checkpoint(components)
+    components, size = links.select("node", F.col("node").alias("component")), 0
+    for leaders in reversed(passes):
+        followers = leaders.rows.select(F.col("node").alias("follower"), F.col("leader").alias("node"))
+        followed = Lookup(components, size, leaders.hot).join(followers, "follower", "left")
+        components = followed.select("follower", F.coalesce("component", "node")).toDF("node", "component")
+        size = leaders.size
+    return checkpoint_as_table(components)
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -110,7 +110,6 @@ def _leader(pass_no: int) -> Column:
     return F.when(follows, F.min(other)).otherwise(F.least(own, F.min(other)))["id"]
 
 
-def _merge_and_turn(links: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
+def _merge_and_turn(links: DataFrame, leaders: Lookup) -> DataFrame:
     """Replace each link's `node` by its leader and swap the ends, so that doing it twice replaces both."""
-    merged = salted_join(links, leaders, hot, spread_by="neighbour")
-    return merged.select(F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")).distinct()
+    return leaders.join(links, "neighbour").select(F.col("neighbour").alias("node"), F.col("leader").alias("neighbour"))

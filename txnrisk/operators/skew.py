@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.sources.storage import checkpoint_as_table
+
 HOT_ROWS_SETTING = "spark.txnrisk.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 # A key outside the largest 10,000 holds at most 0.01% of the rows, and is processed whole like any ordinary key.
@@ -35,18 +37,25 @@ class HotKeys:
         return rows.join(F.broadcast(self.salts), self.column, "left_semi")
 
 
+def hot_rows_limit(spark: SparkSession) -> int:
+    """The most rows of one key, or of a broadcast lookup, that one task is given."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Count the rows of each key, in one job that reads one column. Pass rows straight from a scan where possible."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    return hot_keys_among(rows.groupBy(column).count(), column, "count")
+
+
+def hot_keys_among(counts: DataFrame, column: str, count: str) -> HotKeys:
+    """The hot keys, from a table that already holds each key's number of rows."""
+    spark = counts.sparkSession
+    limit = hot_rows_limit(spark)
     largest = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
+        counts.where(F.col(column).isNotNull() & (F.col(count) > limit))
+        .orderBy(F.desc(count))
         .limit(MAX_HOT_KEYS)
-        .select(column, F.least(F.ceil(F.col("count") / limit), F.lit(MAX_SALTS)).alias("_salts"))
+        .select(column, F.least(F.ceil(F.col(count) / limit), F.lit(MAX_SALTS)).alias("_salts"))
         .toArrow()
     )
     return HotKeys(column, spark.createDataFrame(largest) if largest.num_rows else None)
@@ -78,6 +87,29 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table of one short row per key, stored in the shared folder so that its size and its hot keys are known."""
+
+    rows: DataFrame
+    size: int
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, uses: str | None = None) -> "Lookup":
+        """`uses` names the column that says how many facts have each key; without it, no key is taken to be hot."""
+        rows = checkpoint_as_table(rows)
+        size, most_uses = rows.agg(F.count("*"), F.max(uses or F.lit(1))).first()
+        needs_salt = min(size, most_uses or 0) > hot_rows_limit(rows.sparkSession)
+        return cls(rows, size, hot_keys_among(rows, key, uses) if needs_salt else HotKeys(key, None))
+
+    def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """The facts with their key's row: by broadcast if the table is small, and otherwise by a salted shuffle."""
+        if self.size <= hot_rows_limit(facts.sparkSession):
+            return facts.join(F.broadcast(self.rows), self.hot.column, how)
+        return salted_join(facts, self.rows, self.hot, how, spread_by=spread_by)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The rows, computed once and marked for broadcast if there are few enough; otherwise left to a shuffle join."""
     head = rows.limit(max_rows + 1).toArrow()
