@@ -68,6 +68,13 @@ def test_odd_rows_and_empty_tables(spark, whole_count):
     assert apply_edits(docs.limit(0), token_trees(docs.limit(0), tokenizer), tokenizer).collect() == []
 
 
+def test_very_long_segments_are_counted_exactly(whole_count):
+    unbroken = "".join(random.Random(1).choices(PIECES[5:], k=60_000))
+
+    assert sum(Tokenizer().segments(unbroken)[1]) == whole_count(unbroken)
+    assert sum(Tokenizer().segments("x" + " " * 2_000_000 + "y")[1]) == whole_count("x y") + 1_999_999
+
+
 def test_a_tree_of_another_text_is_never_used(spark):
     docs, tokenizer = table(spark, [(1, "old text", [(0, 0, "x")])], COLUMNS), Tokenizer()
 

@@ -9,10 +9,11 @@ sums, encodes only those again, and updates the sums above them.
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _TREE = "chars array<int>, tokens array<int>"
 _SUMS = pa.list_(pa.int32())
 _ROWS_AT_ONCE = 256
+# tiktoken's own splitter runs out of stack on a million spaces, so a segment longer than this is split beforehand.
+_MAX_SPLIT_CHARS = 100_000
 
 
 class Tokenizer:
@@ -40,16 +43,25 @@ class Tokenizer:
     def __init__(self, path: str | None = None, segment_chars: int = SEGMENT_CHARS):
         self._ranks = Path(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)).read_bytes()
         self._segment = re.compile(rf".{{1,{segment_chars}}}.*?(?:(?<=\S)(?=[ \t\r\n])|\Z)", re.DOTALL)
-        self._encode: Callable[[str], list[int]] | None = None
+        self._encodings: dict[str, tiktoken.Encoding] = {}
 
     def segments(self, text: str) -> tuple[list[int], list[int]]:
         """The character counts and the token counts of the text's segments."""
-        if self._encode is None:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._ranks.splitlines())}
-            encoding = tiktoken.Encoding("vocabulary", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-            self._encode = encoding.encode_ordinary
         segments = self._segment.findall(text)
-        return [len(segment) for segment in segments], [len(self._encode(segment)) for segment in segments]
+        return [len(segment) for segment in segments], [self._count(segment) for segment in segments]
+
+    def _count(self, text: str) -> int:
+        if len(text) <= _MAX_SPLIT_CHARS:
+            return len(self._encoding(PRE_TOKEN).encode_ordinary(text))
+        unsplit = self._encoding(r"(?s).+")
+        return sum(len(unsplit.encode_ordinary(pre_token)) for pre_token in regex.findall(PRE_TOKEN, text))
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        if pattern not in self._encodings:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._ranks.splitlines())}
+            encoding = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            self._encodings[pattern] = encoding
+        return self._encodings[pattern]
 
 
 class SegmentTree:
