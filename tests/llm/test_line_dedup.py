@@ -59,5 +59,11 @@ def test_odd_rows_stay_and_a_very_long_line_loses_its_near_copy(spark):
     assert {(row.line, row.document) for row in found} == {("extra", "extra")}
 
 
+def test_long_runs_of_one_character_match_at_every_column_and_still_finish(spark):
+    found = remove_similar_lines(table(spark, [(1, "=" * 100_000), (2, "=" * 100_001), (3, "=" * 100_003)]))
+
+    assert dict(found.select("doc_id", "n_near_lines").collect()) == {1: 0, 2: 1, 3: 0}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(table(spark, [])).collect() == []

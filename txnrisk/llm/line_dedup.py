@@ -104,16 +104,24 @@ def _shared(variants: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _narrowed(variants: DataFrame, edits: int, width: Column, *carried: str) -> DataFrame:
-    """The variants whose gaps, at most `width` columns each, lie in order inside those of the given variants."""
-    parts = []
-    for index, gap in enumerate(_unpacked(edits)):
+    """The variants whose gaps, at most `width` columns each, lie in order inside those of the given variants.
+
+    What lies outside the given gaps is hashed once for all of them, so their cost does not follow the line's length.
+    """
+    gaps, parts = _unpacked(edits), []
+    first, end = gaps[0].start, gaps[-1].end
+    middle = F.substring("line", first + 1, F.col("length") - first - (_frame(gaps) - end))
+    computed_once = F.array(F.struct(_variant(gaps).alias("outside"), middle.alias("middle")))
+    variants = variants.select("*", F.inline(computed_once))
+    for index, gap in enumerate(gaps):
         starts = F.sequence(gap.start, gap.end - 1, width.cast("int"))
         variants = variants.withColumn(f"start_{index}", F.explode(starts))
         start = F.col(f"start_{index}")
         parts.append(_Gap(start, F.least(start + width.cast("int"), gap.end), gap.lacks))
     for before, after in zip(parts, parts[1:]):
         variants = variants.where((before.start < after.start) | ((before.start == after.start) & (width > 1)))
-    return variants.select("digest", *carried, _packed(parts).alias("gaps"), _variant(parts).alias("variant"))
+    variant = F.xxhash64("outside", *_around(parts, "middle", first, end))
+    return variants.select("digest", *carried, _packed(parts).alias("gaps"), variant.alias("variant"))
 
 
 def _widest_gaps(edits: int) -> list[list[_Gap]]:
@@ -128,12 +136,15 @@ def _widest_gaps(edits: int) -> list[list[_Gap]]:
 
 
 def _variant(gaps: Sequence[_Gap]) -> Column:
-    """The hash of the frame, of where its gaps are, and of the pieces of `line` around them."""
-    frame = _frame(gaps)
-    starts, ends = [F.lit(0), *(gap.end for gap in gaps)], [*(gap.start for gap in gaps), frame]
-    lacked = itertools.accumulate((gap.lacks for gap in gaps), initial=F.lit(0))
-    pieces = (F.substring("line", start - gone + 1, end - start) for start, end, gone in zip(starts, ends, lacked))
-    return F.xxhash64(*ends, *pieces)
+    return F.xxhash64(*_around(gaps, "line", F.lit(0), _frame(gaps)))
+
+
+def _around(gaps: Sequence[_Gap], text: str, first: Column, end: Column) -> list[Column]:
+    """For a text that fills columns `first:end` of its frame: where the pieces around the gaps end, and the pieces."""
+    starts, ends = [first, *(gap.end for gap in gaps)], [*(gap.start for gap in gaps), end]
+    skipped = itertools.accumulate((gap.lacks for gap in gaps), initial=first)
+    pieces = (F.substring(text, start - skip + 1, stop - start) for start, stop, skip in zip(starts, ends, skipped))
+    return [*ends, *pieces]
 
 
 def _frame(gaps: Sequence[_Gap]) -> Column:
