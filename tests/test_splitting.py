@@ -43,6 +43,8 @@ def test_folds_keep_every_row_and_balance_each_class(spark, request, folder):
         sizes = Counter(fold for _, is_fraud, fold in dealt if is_fraud == label)
         assert sizes.keys() == set(range(5))
         assert max(sizes.values()) - min(sizes.values()) <= 1
+        folds_per_id = Counter(id_ for id_, is_fraud, _ in set(dealt) if is_fraud == label)
+        assert sum(folds > 1 for folds in folds_per_id.values()) <= 4
 
 
 def test_folds_depend_on_the_seed_and_not_on_the_layout(spark, strained, awkward_dir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.ratios import ratio
 from txnrisk.functions.times import moment
-from txnrisk.operators.ordering import running_totals, with_position
+from txnrisk.operators.ordering import running_totals, tile_of, with_position
 from txnrisk.operators.timeline import TIME
 
 TRAIN, TEST = "train", "test"
@@ -65,10 +65,13 @@ def class_balance(frame: DataFrame, *by: str) -> DataFrame:
 
 
 def stratified_folds(frame: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add a `fold` from 0. Each class is shuffled by a seeded hash of the id and dealt out in turn."""
+    """Add a `fold` from 0. Each class is shuffled by a seeded hash of the id and cut into near-equal parts.
+
+    The copies of a row lie side by side, so they share a fold unless one of the few cuts falls among them.
+    """
     shuffle = [F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id"]
     dealt = with_position(frame, ["is_fraud"], shuffle)
-    return dealt.select(*frame.columns, (F.col("position") % folds).cast("int").alias("fold"))
+    return dealt.select(*frame.columns, (tile_of(F.col("position"), F.col("group_size"), folds) - 1).alias("fold"))
 
 
 def _row_at_cut(frame: DataFrame, train_share: Fraction) -> Row | None:
