@@ -9,10 +9,12 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import Lookup, find_hot_keys, salted_join
+from txnrisk.functions.frames import stacked
+from txnrisk.operators.skew import Lookup, broadcast_if_small, find_hot_keys, hot_rows_limit, salted_join
 from txnrisk.sources.storage import checkpoint, checkpoint_as_table
 
 _MAX_BROADCAST_FRONTIER = 200_000
+_MAX_ROUTE_TABLES = 8
 _PASSES_BEFORE_SHORTCUTS = 24
 
 
@@ -46,22 +48,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that reaches a source, with its `distance` and the least `source` at that distance.
 
-    Routes spread from all sources at once, a link per pass, until none improves. If that takes long there must be a
-    long chain, so from then on each pass also lays shortcuts along the chains, and the search speeds up exponentially.
+    Routes spread from all sources at once, a link per pass, until none improves; a pass stores only those that did. If
+    that takes long there must be a long chain, so from then on each pass also lays shortcuts along the chains, and the
+    search speeds up exponentially.
     """
     links = unshortened = checkpoint(_both_ways(edges.select("node", "neighbour", F.lit(1).alias("length"))))
     shortcuts = links.limit(0)
     hot = find_hot_keys(links, "node")
     offers = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-    routes = offers.limit(0)
+    found = [(offers.limit(0), 0)]
     for pass_no in itertools.count():
-        candidates = routes.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
-        best = candidates.groupBy("node").agg(F.min(F.struct("distance", "source", "is_new")).alias("best"))
-        routes = checkpoint(best.select("node", "best.*"))
-        improved = routes.where("is_new")
+        routes = stacked(rows for rows, _ in found).withColumn("is_new", F.lit(False))
+        rivals = routes
+        if sum(size for _, size in found) > hot_rows_limit(edges.sparkSession):
+            offered = broadcast_if_small(offers.select("node"), _MAX_BROADCAST_FRONTIER)
+            rivals = routes.join(offered, "node", "left_semi")
+        best = _best_routes(rivals.union(offers.withColumn("is_new", F.lit(True))))
+        improved = checkpoint(best.where("is_new").drop("is_new"))
         size = improved.count()
         if size == 0:
-            return routes.drop("is_new")
+            return _best_routes(routes).drop("is_new")
+        found = _with_newest_merged([*found, (improved, size)])
 
         if pass_no >= _PASSES_BEFORE_SHORTCUTS and not unshortened.isEmpty():
             unshortened, bypasses = _shorten_chains(unshortened, pass_no)
@@ -70,7 +77,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             outward = links.union(shortcuts).join(F.broadcast(improved), "node")
         else:
             outward = salted_join(links.union(shortcuts), improved, hot, spread_by="neighbour")
-        offers = outward.select("neighbour", F.col("distance") + F.col("length"), "source")
+        offers = outward.select("neighbour", F.col("distance") + F.col("length"), "source").toDF(*improved.columns)
+
+
+def _best_routes(routes: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "source", "is_new")).alias("best")
+    return routes.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _with_newest_merged(found: list[tuple[DataFrame, int]]) -> list[tuple[DataFrame, int]]:
+    """Keep the passes' tables few. The oldest is rewritten only once the others together have outgrown it."""
+    if len(found) < _MAX_ROUTE_TABLES:
+        return found
+    kept = 1 if found[0][1] > sum(size for _, size in found[1:]) else 0
+    tables, sizes = zip(*found[kept:])
+    return [*found[:kept], (checkpoint(stacked(tables).hint("rebalance")), sum(sizes))]
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

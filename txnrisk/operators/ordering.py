@@ -23,41 +23,30 @@ def running_totals(
 
     Rows that tie in `order` share a range, so reduce large ties to one row first.
     """
-    # Range bounds come from a sample. The checkpoint pins them, so that both readers below see the same ranges.
-    ranges = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-
-    of_group = Window.partitionBy(*by).orderBy("_range")
-    earlier = of_group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranges.groupBy(*by, "_range")
-        .agg(*(F.sum(name).alias(name) for name in columns))
-        .select(
-            F.struct(*by, "_range").alias("_part"),
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in columns),
-            *(F.sum(name).over(whole).alias(f"total_{name}") for name in columns),
-        )
-    )
-
+    ranges = _in_ranges(rows.repartitionByRange(*by, *order))
+    # A window needs its rows dealt by range. Dealing by the range's number, not its hash, gives each a task of its own.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_range = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranges.withColumn("_part", F.struct(*by, "_range"))
-        .join(broadcast_if_small(offsets, _MAX_BROADCAST_RANGES), "_part")
+        _with_totals_of_earlier_ranges(ranges, by, columns)
+        .repartitionById(tasks, "_range")
         .withColumns({f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(in_range) for name in columns})
-        .drop("_range", "_part")
+        .drop("_range")
     )
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `position` in its group, from 0, and the `group_size`.
+    """Add each row's `position` in its group, from 0, and the `group_size`, in one shuffle.
 
     Ties are ordered by the partition that they come from, so that a great many of them still span several ranges.
     """
-    single = rows.withColumns({"rows": F.lit(1), "_origin": F.spark_partition_id()})
-    counted = running_totals(single, by, [*order, "_origin"], ["rows"])
-    return counted.select(
-        *rows.columns, (F.col("running_rows") - 1).alias("position"), F.col("total_rows").alias("group_size")
-    )
+    keys = [*by, *order, "_origin"]
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Within a partition these numbers are consecutive.
+    ranges = _in_ranges(ordered.withColumns({"_number": F.monotonically_increasing_id(), "_one": F.lit(1)}))
+    counted = _with_totals_of_earlier_ranges(ranges, by, ["_one"], F.min("_number").alias("_first"))
+    position = F.col("running__one") + F.col("_number") - F.col("_first")
+    return counted.select(*rows.columns, position.alias("position"), F.col("total__one").alias("group_size"))
 
 
 def tile_of(position: Column, size: Column, tiles: int) -> Column:
@@ -81,3 +70,26 @@ def quantile(step: int, steps: int, value: str = "value") -> Column:
     low = F.min(F.when(F.col("running_rows") > below, F.col(value)))
     high = F.coalesce(F.min(F.when(F.col("running_rows") > below + 1, F.col(value))), low)
     return low + (high - low) * F.max(scaled_position % steps) / steps
+
+
+def _in_ranges(partitioned: DataFrame) -> DataFrame:
+    """Range bounds come from a sample. The checkpoint pins them, so that every reader sees the same `_range`."""
+    return checkpoint(partitioned.withColumn("_range", F.spark_partition_id()))
+
+
+def _with_totals_of_earlier_ranges(
+    ranges: DataFrame, by: Sequence[str], columns: Sequence[str], *per_range: Column
+) -> DataFrame:
+    """Add `running_<column>` as it stands before the row's range, `total_<column>`, and any aggregates per range."""
+    of_group = Window.partitionBy(*by).orderBy("_range")
+    earlier = of_group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = ranges.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in columns), *per_range)
+    offsets = sums.select(
+        F.struct(*by, "_range").alias("_part"),
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in columns),
+        *(F.sum(name).over(whole).alias(f"total_{name}") for name in columns),
+        *sums.drop(*by, "_range", *columns).columns,
+    )
+    parts = ranges.withColumn("_part", F.struct(*by, "_range"))
+    return parts.join(broadcast_if_small(offsets, _MAX_BROADCAST_RANGES), "_part").drop("_part")
