@@ -35,6 +35,12 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0])) + 1) / 2
 
 
+def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The mean, over the frauds, of the precision among the rows that score at least as high."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -36,14 +36,26 @@ def strained(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
+def small_sample_dir(samples: str) -> str:
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: str) -> str:
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples: str) -> str:
     """Tables with enough frauds to judge a model month by month."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

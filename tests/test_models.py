@@ -2,6 +2,8 @@
 
 import itertools
 import math
+import multiprocessing
+from concurrent.futures import ProcessPoolExecutor
 from dataclasses import asdict
 
 import numpy as np
@@ -14,6 +16,7 @@ from txnrisk.ml import explain, tuning
 from txnrisk.ml.model import FraudModel
 from txnrisk.ml.training import TrainingSet, TreeSettings, logistic_coefficients, train_boosted_trees, train_logistic
 from txnrisk.operators.model_features import FEATURE_NAMES
+from txnrisk.session import build_session
 from txnrisk.sources.warehouse import Warehouse
 
 
@@ -77,6 +80,20 @@ def test_a_seeded_fit_on_awkward_rows_does_not_depend_on_their_layout(spark, str
     assert_same_rows(probabilities(shuffled), probabilities(Warehouse(spark, awkward_dir).modelling_frame))
 
 
+def _probabilities_on(master: str, data_dir: str) -> dict[str, float]:
+    spark = build_session(settings={"spark.master": master, "spark.sql.shuffle.partitions": "2"})
+    frame = Warehouse(spark, data_dir).modelling_frame
+    model = train_boosted_trees(TrainingSet.of(frame), TreeSettings(n_trees=2, max_depth=3))
+    return dict(values(model.score(frame), "transaction_id", "probability"))
+
+
+def test_a_seeded_fit_does_not_depend_on_the_number_of_cores(large_sample_dir):
+    with ProcessPoolExecutor(2, multiprocessing.get_context("spawn")) as pool:
+        on_two, on_eight = pool.map(_probabilities_on, ["local[2]", "local[8]"], [large_sample_dir] * 2)
+
+    assert on_two == pytest.approx(on_eight, abs=1e-9)
+
+
 def test_cross_validation_scores_each_fold_on_rows_that_it_did_not_learn_from(training):
     folds = tuning.cross_validate(training, TreeSettings(n_trees=3)).toArrow().to_pandas()
 

@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import date
 
 import pytest
 
+from txnrisk.operators.warehouse_features import feature_table
 from txnrisk.queries import evaluation, false_positives, features, governance, monitoring, preparation, quality, rules
+from txnrisk.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -35,8 +38,23 @@ def test_a_rule_reads_only_its_hour_and_its_columns(plan_of):
     assert "merchant_country" not in scan[2]
 
 
-def test_scores_and_labels_join_with_one_shuffle_per_table(plan_of):
-    assert plan_of(monitoring.confusion_by_band).count("Exchange hashpartitioning(transaction_id") == 3
+@pytest.mark.parametrize("query", [monitoring.confusion_by_band, monitoring.monthly_trend], ids=["one", "all versions"])
+def test_scores_and_labels_join_with_one_shuffle_per_table(plan_of, query):
+    plan = plan_of(query)
+
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 3
+    assert re.search(r"model_scores.*PushedFilters: .*GreaterThanOrEqual\(transaction_id", plan)
+
+
+def test_a_one_day_extraction_narrows_each_feed_before_shuffling_it_by_session_or_account(plan_of):
+    day = date(2024, 12, 20)
+
+    plan = plan_of(lambda spark, data_dir: feature_table(Warehouse(spark, data_dir), day, day, day))
+
+    for feed in ("session_txn_mapping", "session_features", "device_profiling", "risk_scores"):
+        assert re.search(rf"{feed}.*PushedFilters: .*GreaterThanOrEqual\((transaction|session)_id", plan)
+    for key in ("session_id", "account_id"):
+        assert re.search(rf"Exchange hashpartitioning\({key}.*\n.*Join \[transaction_id.*LeftSemi", plan)
 
 
 @pytest.mark.parametrize(
@@ -48,6 +66,13 @@ def test_a_global_order_never_goes_through_one_task(plan_of, query):
     assert "SinglePartition" not in plan_of(query)
 
 
+@pytest.mark.parametrize(("query", "shuffles"), [(monitoring.scored_transactions, 0), (evaluation.roc_points, 1)])
+def test_ordered_ranges_are_not_hashed_again(plan_of, query, shuffles):
+    exchanges = re.findall(r" Exchange (\w+)", plan_of(query))
+
+    assert (len(exchanges), "hashpartitioning" in exchanges) == (shuffles, False)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,4 +1,6 @@
+from contextlib import suppress
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import as_frame, txn, values
 from txnrisk.sources import sinks, storage
+from txnrisk.sources.batch_folders import BatchFolders
 from txnrisk.sources.merge_table import REMOVED, MergeTable
 from txnrisk.sources.schemas import TRANSACTIONS, SchemaError
 from txnrisk.sources.warehouse import Warehouse
@@ -37,12 +40,11 @@ def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
         storage.shared_folder(session("yarn", {}))
 
 
-def test_replacing_dates_keeps_the_others_and_withdraws_those_left_without_rows(spark, tmp_path):
+def test_replacing_dates_keeps_the_others_and_empties_those_left_without_rows(spark, tmp_path):
     def write(run: str, days: list[int], first: int, last: int) -> list[tuple[int, str]]:
         rows = spark.range(1).select(F.lit(run), F.explode(F.lit([date(2024, 1, day) for day in days])))
         sinks.replace_dates(rows.toDF("run", "day"), str(tmp_path), "day", date(2024, 1, first), date(2024, 1, last))
-        january = sinks.read_dates(spark, str(tmp_path), "day", date(2024, 1, 1), date(2024, 1, 31))
-        return sorted(values(january, F.day("day"), "run"))
+        return sorted(values(spark.read.parquet(str(tmp_path)), F.day("day"), "run"))
 
     write("old", [1, 2, 3, 4], 1, 4)
 
@@ -81,6 +83,28 @@ def test_a_batch_that_fails_half_way_is_invisible_and_can_be_merged_again(spark,
     with pytest.raises(PySparkException):
         table.merge(failing, 1)
 
-    assert (table.last_batch(), values(table.read())) == (0, [(1, "a")])
+    assert (table.batches.has(1), values(table.read())) == (False, [(1, "a")])
     table.merge(changes(spark, "(1, 'b', false)"), 1)
     assert values(table.read()) == [(1, "b")]
+
+
+def test_every_batch_is_held_once_whatever_the_order_of_ids_and_wherever_a_fold_stops(spark, tmp_path):
+    folders, ids = BatchFolders(spark, str(tmp_path), fold_every=3), [7 * number % 29 for number in range(29)]
+
+    def write(rows: list[int], folder: str) -> None:
+        Path(folder).mkdir(parents=True)
+        Path(folder, "_SUCCESS").write_text(" ".join(map(str, rows)))
+
+    def read(parts: list[str]) -> list[int]:
+        return [int(row) for part in parts for row in Path(part.removeprefix("file:"), "_SUCCESS").read_text().split()]
+
+    def stop(_: list[str]) -> list[int]:
+        raise InterruptedError
+
+    for count, batch_id in enumerate(ids, start=1):
+        with suppress(InterruptedError):
+            folders.add(batch_id, [batch_id], write, stop if 6 <= count <= 13 else read)
+        assert read(folders.current()) == ids[:count]
+
+    assert [read([folders.add(batch_id, [-1], write, read)]) for batch_id in ids] == [[batch_id] for batch_id in ids]
+    assert [len(read([folder])) for folder in folders.current()] == [27, 1, 1]

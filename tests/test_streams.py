@@ -1,6 +1,6 @@
 """Streams fed shuffled rows over several batches and restarts must end where one batch run over all rows would."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,15 +8,15 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import by_key, txn, values, write_tables
-from txnrisk.functions.times import DAY
+from txnrisk.functions.times import DAY, HOUR, MINUTE
 from txnrisk.operators import policy
 from txnrisk.operators.rules import RULE_SUBJECTS
 from txnrisk.queries import streams
 from txnrisk.queries.rules import RULE_FLAGS_SQL
 from txnrisk.sources.merge_table import MergeTable
-from txnrisk.sources.schemas import DEVICES, MODELLING_FRAME, SESSION_LINKS, SESSIONS, TRANSACTIONS
+from txnrisk.sources.schemas import DEVICES, LABELS, MODELLING_FRAME, RISK_SCORES, SESSION_LINKS, SESSIONS, TRANSACTIONS
 from txnrisk.sources.warehouse import Warehouse
-from txnrisk.streaming import decisions, feeds, rules, watermarked
+from txnrisk.streaming import chargebacks, decisions, feeds, rules, watermarked
 from txnrisk.streaming.runner import Pace
 
 TABLES = awkward_tables()
@@ -47,11 +47,10 @@ def deliver(spark, tmp_path):
 )
 def test_late_and_repeated_transactions_give_the_exact_alerts(deliver, strained, awkward_dir, rule, sql):
     rows = TABLES[TRANSACTIONS]
-    options = {"baseline_folder": awkward_dir} if rule is rules.spend_spike else {}
-    deliver(rule, {TRANSACTIONS: rows[:500], DEVICES: TABLES[DEVICES]}, **options)
-    deliver(rule, {TRANSACTIONS: rows[500:-30]}, strained, **options)
+    deliver(rule, {TRANSACTIONS: rows[:500], DEVICES: TABLES[DEVICES]})
+    deliver(rule, {TRANSACTIONS: rows[500:-30]}, strained)
 
-    alerts = deliver(rule, {TRANSACTIONS: rows[-30:]}, **options)
+    alerts = deliver(rule, {TRANSACTIONS: rows[-30:]})
 
     assert_same_rows(alerts, run_sql(sql, awkward_dir))
 
@@ -87,6 +86,58 @@ def test_a_running_stream_publishes_alerts_as_files_arrive(spark, tmp_path):
         running.query.stop()
 
 
+def test_a_running_stream_sees_devices_stored_after_its_start_and_keeps_no_state(spark, deliver, tmp_path):
+    purchase = txn("large", "2024-06-01 10:30", 2000)
+    warehouse = Warehouse(spark, write_tables(tmp_path / "data", {TRANSACTIONS: [], DEVICES: []}))
+    running = rules.new_device_high_value(warehouse, str(tmp_path / "output"), Pace("200 milliseconds"))
+    try:
+        running.query.processAllAvailable()
+        write_tables(tmp_path / "data", {DEVICES: [{"transaction_id": "large", "device_age_days": 0}]})
+        write_tables(tmp_path / "data", {TRANSACTIONS: [purchase]})
+        while not any(progress["numInputRows"] for progress in running.query.recentProgress):
+            running.query.processAllAvailable()
+        assert values(running.read(), "transaction_id") == [("large",)]
+        assert not running.query.lastProgress["stateOperators"]
+    finally:
+        running.query.stop()
+
+    assert values(deliver(rules.new_device_high_value, {TRANSACTIONS: [purchase]}), "transaction_id") == [("large",)]
+
+
+def test_late_baseline_rows_raise_one_spike_and_withdraw_another(deliver):
+    def alerts(*rows: dict) -> set[tuple]:
+        table = deliver(rules.spend_spike, {TRANSACTIONS: rows})
+        return set(values(table, "account_id", "spend_24h", "avg_daily_spend_30d"))
+
+    usual = [txn("a1", "2024-06-01 12:00", 10, "A"), txn("b1", "2024-06-01 12:00", 50, "B")]
+    judged = [txn("a2", "2024-06-20 12:00", 100, "A"), txn("b2", "2024-06-20 12:00", 100, "B")]
+    booked_months_later = txn("b3", "2024-01-05 12:00", 2, "B", transaction_date=date(2024, 6, 2))
+
+    assert alerts(*usual, *judged) == {("A", 100, 10)}
+    assert alerts(txn("a3", "2024-05-31 12:00", 90, "A", transaction_date=date(2024, 6, 1)), booked_months_later) == {
+        ("B", 100, 26)
+    }
+    assert alerts() == {("B", 100, 26)}
+
+
+def test_late_labels_restate_earlier_months_and_count_once_across_a_crash(deliver, awkward_dir, monkeypatch):
+    labels, merge = TABLES[LABELS], MergeTable.merge
+
+    def die_between_the_two_tables(table: MergeTable, *batch) -> None:
+        if table.path.endswith("counted"):
+            raise OSError("power lost")
+        merge(table, *batch)
+
+    deliver(chargebacks.chargeback_losses, TABLES | {LABELS: labels[:150]}, version="v2.3")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power lost"):
+        patch.setattr(MergeTable, "merge", die_between_the_two_tables)
+        deliver(chargebacks.chargeback_losses, {LABELS: labels[100:250]}, version="v2.3")
+
+    losses = deliver(chargebacks.chargeback_losses, {LABELS: labels[200:]}, version="v2.3")
+
+    assert_same_rows(losses, run_sql(streams.CHARGEBACK_LOSSES_SQL, awkward_dir))
+
+
 def test_feed_rows_complete_a_transaction_whether_they_come_before_or_after_it(deliver, awkward_dir):
     for part in range(3):
         tables = {table: TABLES[table][part::3] for table in (TRANSACTIONS, DEVICES, SESSION_LINKS)}
@@ -122,6 +173,44 @@ def test_each_transaction_gets_one_action_from_what_was_known_when_it_came(deliv
         assert (action.action in ("review", "auto_decline")) == (action.rules_fired != "" or action.model_score >= 500)
 
 
+def test_a_later_batch_uses_late_bookings_but_no_future_bureau_score(deliver, trees_path):
+    booked_eleven_days_late = txn("usual", "2024-05-01 12:00", 10, transaction_date=date(2024, 5, 12))
+    first = dict.fromkeys(TABLES, ()) | {TRANSACTIONS: [booked_eleven_days_late]}
+    deliver(decisions.rules_then_model, first, model_path=trees_path)
+    purchases = [txn(name, "2024-06-10 12:00", 100, name) for name in ("A", "unscored", "that day", "next day")]
+    bureau = [
+        {"transaction_id": name, "score_date": date(2024, 6, day), "composite_risk_score": 1000}
+        for name, day in (("that day", 10), ("next day", 11))
+    ]
+
+    second = {TRANSACTIONS: purchases, RISK_SCORES: bureau}
+    actions = by_key(deliver(decisions.rules_then_model, second, model_path=trees_path))
+
+    assert actions["A"].rules_fired == "V-04"
+    assert actions["unscored"].probability == actions["next day"].probability != actions["that day"].probability
+
+
+def test_the_backfill_recovers_every_burst_that_the_watermark_shuts_out(deliver, strained, awkward_dir):
+    for part in range(3):
+        arrived = {TRANSACTIONS: TABLES[TRANSACTIONS][part::3]}
+        alerts = deliver(watermarked.high_frequency_with_backfill, arrived, strained, lateness=HOUR)
+
+    assert_same_rows(alerts, run_sql(streams.BURSTS_BY_TIMELINESS_SQL, awkward_dir))
+
+
+def test_only_late_rows_are_set_aside_and_one_of_them_completes_a_burst(spark, deliver, tmp_path):
+    noon = datetime(2024, 6, 1, 12)
+    on_time = [txn(f"t{number}", noon, posted_at=noon + HOUR) for number in range(5)]
+    assert deliver(watermarked.high_frequency_with_backfill, {TRANSACTIONS: on_time * 2}, lateness=HOUR).isEmpty()
+    late = txn("late", noon, posted_at=noon + 61 * MINUTE)
+
+    alerts = deliver(watermarked.high_frequency_with_backfill, {TRANSACTIONS: [late]}, lateness=HOUR)
+
+    assert values(alerts, "txn_count_1h", "on_time_count", "raised_by") == [(6, 5, "backfill")] * 4
+    set_aside = spark.read.parquet(f"{tmp_path}/output/late", recursiveFileLookup=True)
+    assert values(set_aside, "transaction_id") == [("late",)]
+
+
 @pytest.mark.parametrize(
     ("rule", "sql"),
     [
@@ -140,7 +229,9 @@ def test_watermarked_rules_are_exact_within_their_lateness(deliver, strained, aw
     assert_same_rows(alerts, run_sql(sql, awkward_dir))
 
 
-@pytest.mark.parametrize("rule", [watermarked.high_frequency, watermarked.probe_then_large])
+@pytest.mark.parametrize(
+    "rule", [watermarked.high_frequency, watermarked.high_frequency_with_backfill, watermarked.probe_then_large]
+)
 def test_the_watermark_clears_old_state(strained, tmp_path, rule):
     recent = [txn("tiny", datetime(2030, 1, 1), 1), txn("large", datetime(2030, 1, 1), 900)]
     data = write_tables(tmp_path / "data", {TRANSACTIONS: TABLES[TRANSACTIONS] + recent})

@@ -3,21 +3,24 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.functions.times import MINUTE
 from txnrisk.ml.training import TreeSettings
 from txnrisk.ml.tuning import Search
 from txnrisk.operators import quality
 from txnrisk.operators.evaluation import THRESHOLD
-from txnrisk.plans import alerts, features, modelling, preparation, reports, study
+from txnrisk.plans import alerts, features, model_review, modelling, preparation, reports, study
+from txnrisk.plans.decisions import run_decisions
 from txnrisk.session import build_session
 from txnrisk.sources import schemas
 from txnrisk.sources.csv import read_frame_csv
 from txnrisk.sources.sinks import write_table, write_tables
 from txnrisk.sources.warehouse import Warehouse, read_parquet
-from txnrisk.streaming import decisions, feeds, rules, watermarked
+from txnrisk.streaming import chargebacks, decisions, feeds, rules, watermarked
 from txnrisk.streaming.runner import Pace
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
@@ -36,24 +39,27 @@ OPTION_HELP = {
     "as_of": "the moment at which to judge, as YYYY-MM-DD HH:MM:SS",
     "baseline_month": "the model's development month, as YYYY-MM",
     "batch": "Parquet path of the newly arrived rows",
-    "batch_id": "the batch's number, rising from one batch to the next",
+    "batch_id": "the batch's number, in any order; one that has been merged before is skipped",
     "cutoff": "the last day of the training period",
     "data": "folder that holds each input table as <name>.parquet",
     "end": "the last booking date",
     "files": "path or pattern of the raw CSV files",
+    "folds": "Parquet path of the version's cross-validation table, to check the stability of its folds",
     "frame": "the modelling frame: CSV with a header if the path ends in .csv, otherwise Parquet",
     "interval": "keep running with this trigger interval, such as '30 seconds', instead of stopping when caught up",
+    "lateness_minutes": "how long after a purchase its row may be posted and still be on time",
     "model": "folder of a saved model",
     "month": "the month to report on, as YYYY-MM",
     "old_version": "the model version to compare with",
     "output": "folder for the results",
     "predictions": "Parquet path of the predictions to evaluate",
-    "run_date": "the last day of the twelve-month trend",
+    "run_date": "the day on which the job is taken to run",
     "score_date": "the date of the bureau's latest batch",
+    "settings": "JSON with the trees' settings, such as the best_settings.json that `train` writes",
     "start": "the first booking date",
     "stream": "which stream to run",
     "threshold": "the probability from which a transaction is flagged",
-    "trees": "how many trees to boost",
+    "trees": "how many trees to boost, if not as many as the settings say",
     "trees_from": "the fewest trees that a trial may have",
     "trees_to": "the most trees that a trial may have",
     "trials": "how many settings to try",
@@ -89,7 +95,14 @@ def extract_features(
 @job
 def backfill_rule_flags(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Write every transaction's rule flags to the feature store."""
-    return features.backfill_rule_flags(Warehouse(spark, data), output)
+    return refresh_rule_flags(spark, data, output, date.min, date.max)
+
+
+@job
+def refresh_rule_flags(spark: SparkSession, data: str, output: str, start: date, end: date) -> DataFrame:
+    """Replace the feature store's rule flags for a range of dates."""
+    warehouse = Warehouse(spark, data)
+    return features.refresh_rule_flags(warehouse.transactions, warehouse.devices, output, start, end)
 
 
 @job
@@ -116,6 +129,20 @@ def trace_devices(spark: SparkSession, data: str, output: str) -> DataFrame:
     return alerts.trace_devices(Warehouse(spark, data), output)
 
 
+@job
+def decide(
+    spark: SparkSession, data: str, output: str, version: str, start: date = date.min, end: date = date.max
+) -> DataFrame:
+    """Route a model version's scored transactions, and write the review queue and the daily workload."""
+    return run_decisions(Warehouse(spark, data), output, version, start, end)
+
+
+@job
+def monitor(spark: SparkSession, data: str, output: str, baseline_month: str) -> DataFrame:
+    """Write every model version's monthly health, and the log of degradation and drift alerts."""
+    return reports.model_monitoring(Warehouse(spark, data), output, baseline_month)
+
+
 @job
 def monthly_report(
     spark: SparkSession, data: str, output: str, month: str, version: str, run_date: date, baseline_month: str
@@ -142,9 +169,11 @@ def validate_model(
     baseline_month: str,
     old_version: str,
     cutoff: date,
+    folds: str = "",
 ) -> DataFrame:
     """Check a deployed model against its KPI targets, and write the tables for sign-off."""
-    return reports.model_validation(Warehouse(spark, data), output, version, month, baseline_month, old_version, cutoff)
+    warehouse, fold_table = Warehouse(spark, data), spark.read.parquet(folds) if folds else None
+    return reports.model_validation(warehouse, output, version, month, baseline_month, old_version, cutoff, fold_table)
 
 
 @job
@@ -187,18 +216,57 @@ def train(
 
 
 @job
-def run_study(spark: SparkSession, frame: str, output: str, trees: int = TreeSettings.n_trees) -> DataFrame:
+def run_study(spark: SparkSession, frame: str, output: str, settings: str = "", trees: int = 0) -> DataFrame:
     """Profile a frame, train both models, and write their KPIs, explanations and financial impact."""
-    return study.run_study(_frame(spark, frame), output, TreeSettings(n_trees=trees))
+    return study.run_study(_frame(spark, frame), output, _tree_settings(spark, settings, trees))
 
 
 @job
 def retrain(
-    spark: SparkSession, data: str, output: str, start: date, cutoff: date, end: date, trees: int = TreeSettings.n_trees
+    spark: SparkSession,
+    data: str,
+    output: str,
+    start: date,
+    cutoff: date,
+    end: date,
+    settings: str = "",
+    trees: int = 0,
 ) -> DataFrame:
     """Train on the warehouse up to a cutoff, and validate on each month after it."""
-    settings = TreeSettings(n_trees=trees)
-    return modelling.retrain_out_of_time(Warehouse(spark, data), output, start, cutoff, end, settings)
+    chosen = _tree_settings(spark, settings, trees)
+    return modelling.retrain_out_of_time(Warehouse(spark, data), output, start, cutoff, end, chosen)
+
+
+@job
+def challenge(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    settings: str,
+    version: str,
+    start: date,
+    cutoff: date,
+    run_date: date,
+    end: date,
+) -> DataFrame:
+    """Retrain with saved settings and the labels known on the run date, and compare with the deployed version."""
+    return model_review.challenge(Warehouse(spark, data), output, settings, version, start, cutoff, run_date, end)
+
+
+@job
+def sign_off(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    start: date,
+    cutoff: date,
+    end: date,
+    settings: str = "",
+    trees: int = 0,
+) -> DataFrame:
+    """Retrain up to a cutoff, and write the validation checklist for the new model."""
+    chosen = _tree_settings(spark, settings, trees)
+    return model_review.sign_off(Warehouse(spark, data), output, start, cutoff, end, chosen)
 
 
 @job
@@ -209,6 +277,14 @@ def score(
     return modelling.score_warehouse(Warehouse(spark, data), model, output, version, start, end, score_date)
 
 
+@job
+def explain(
+    spark: SparkSession, data: str, model: str, output: str, start: date, end: date, score_date: date = date.max
+) -> DataFrame:
+    """Write why a saved model flags or passes each settled transaction."""
+    return modelling.explain_warehouse(Warehouse(spark, data), model, output, start, end, score_date)
+
+
 @job
 def evaluate(spark: SparkSession, predictions: str, output: str, threshold: float = THRESHOLD) -> DataFrame:
     """Write the metrics and chart tables of each model's predictions."""
@@ -221,6 +297,19 @@ def run_stream(spark: SparkSession, stream: str, data: str, output: str, interva
     return STREAMS[stream](Warehouse(spark, data), output, Pace(interval)).result()
 
 
+@job
+def stream_bursts(spark: SparkSession, data: str, output: str, lateness_minutes: int, interval: str = "") -> DataFrame:
+    """Flag bursts of purchases with bounded state, and recover those that late rows complete."""
+    warehouse, lateness = Warehouse(spark, data), lateness_minutes * MINUTE
+    return watermarked.high_frequency_with_backfill(warehouse, output, Pace(interval), lateness=lateness).result()
+
+
+@job
+def stream_losses(spark: SparkSession, data: str, output: str, version: str, interval: str = "") -> DataFrame:
+    """Keep each month's frauds and chargebacks current as dispute outcomes arrive."""
+    return chargebacks.chargeback_losses(Warehouse(spark, data), output, version, Pace(interval)).result()
+
+
 @job
 def stream_decisions(spark: SparkSession, data: str, model: str, output: str, interval: str = "") -> DataFrame:
     """Decide on arriving modelling-frame rows with a saved model."""
@@ -248,6 +337,11 @@ def _frame(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.MODELLING_FRAME)
 
 
+def _tree_settings(spark: SparkSession, path: str, trees: int) -> TreeSettings:
+    settings = TreeSettings.read(spark, path) if path else TreeSettings()
+    return replace(settings, n_trees=trees or settings.n_trees)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description="Card-fraud jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")

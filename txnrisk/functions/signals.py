@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import as_column, flag, graded, measured
+from txnrisk.functions.times import dated_between
 
 SETTLED = "SETTLED"
 LIVE_STATUSES = ("SETTLED", "PENDING")
@@ -26,8 +27,7 @@ def is_live() -> Column:
 
 
 def booked_between(first: date, last: date) -> Column:
-    """A plain range on the booking date, which prunes partitions and row groups."""
-    return F.col("transaction_date").between(first, last)
+    return dated_between("transaction_date", first, last)
 
 
 def is_night(hour: Column | str) -> Column:

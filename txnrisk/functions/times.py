@@ -18,6 +18,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def dated_between(column: str, first: date, last: date) -> Column:
+    """A plain range, which prunes partitions and row groups. `lit` would fail on an open end such as `date.min`."""
+    return F.col(column).between(*(F.lit(day.isoformat()).cast("date") for day in (first, last)))
+
+
 def duration_text(span: timedelta) -> str:
     """The span as `window` and `withWatermark` take it."""
     return f"{span // MICROSECOND} microseconds"

@@ -1,21 +1,23 @@
 """Fitting the logistic baseline and the boosted trees."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.ml.encoder import FEATURES, FeatureEncoder, FeatureModel
 from txnrisk.ml.model import BOOSTED_TREES, LOGISTIC, FraudModel
 from txnrisk.operators.splitting import SEED, class_balance
 from txnrisk.session import small_table
+from txnrisk.sources.sinks import read_json
 from txnrisk.sources.storage import checkpoint
 
 LABEL = "is_fraud"
 # Learners pass over their rows thousands of times, so a task should be worth starting yet fit in memory.
 _ROWS_PER_TASK = (10_000, 1_000_000)
+_MAX_SMALL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,12 @@ class TreeSettings:
     min_leaf_weight: int = 8
     seed: int = SEED
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "TreeSettings":
+        """The settings that a search, or a saved model, has stored as JSON."""
+        stored = read_json(spark, path)
+        return cls(**{field.name: stored[field.name] for field in fields(cls)})
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -47,6 +55,11 @@ class Examples:
     rows: int
     frauds: int
 
+    @property
+    def class_weight(self) -> float:
+        """What a fraud must weigh for the frauds to count as much as all the legitimate rows."""
+        return max(self.rows - self.frauds, 1) / max(self.frauds, 1)
+
     def weighted(self, legitimate: float, fraud: float) -> DataFrame:
         return self.vectors.withColumn("weight", F.when(F.col(LABEL) == 1, fraud).otherwise(legitimate))
 
@@ -69,10 +82,9 @@ class TrainingSet:
 
 
 def laid_out(vectors: DataFrame, rows: int) -> DataFrame:
-    """Checkpoint the rows in an order that depends only on their ids, so that a seeded fit can be repeated."""
+    """Checkpoint the rows in a layout that depends only on their ids, so that a seeded fit repeats on any cluster."""
     least, most = _ROWS_PER_TASK
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / most), min(math.ceil(rows / least), cores))
+    tasks = max(math.ceil(rows / most), min(math.ceil(rows / least), _MAX_SMALL_TASKS))
     order = [name for name in vectors.columns if name != FEATURES]
     return checkpoint(vectors.repartition(tasks, "transaction_id").sortWithinPartitions(order))
 
@@ -94,11 +106,12 @@ def train_logistic(training: TrainingSet, settings: LogisticSettings = LogisticS
 
 def train_boosted_trees(training: TrainingSet, settings: TreeSettings = TreeSettings()) -> FraudModel:
     """The main model."""
-    return FraudModel(BOOSTED_TREES, asdict(settings), training.encoder, fit_trees(training.examples, settings))
+    used = asdict(settings) | {"class_weight": training.examples.class_weight}
+    return FraudModel(BOOSTED_TREES, used, training.encoder, fit_trees(training.examples, settings))
 
 
 def fit_trees(examples: Examples, settings: TreeSettings) -> GBTClassificationModel:
-    """Boost with the frauds weighted up until they count as much as all the legitimate rows."""
+    """Boost with the frauds weighted up by their class weight."""
     legitimate = max(examples.rows - examples.frauds, 1)
     learner = GBTClassifier(
         labelCol=LABEL,
@@ -111,7 +124,7 @@ def fit_trees(examples: Examples, settings: TreeSettings) -> GBTClassificationMo
         minWeightFractionPerNode=min(settings.min_leaf_weight / (2 * legitimate), 0.49),
         seed=settings.seed,
     )
-    return learner.fit(examples.weighted(1.0, legitimate / max(examples.frauds, 1)))
+    return learner.fit(examples.weighted(1.0, examples.class_weight))
 
 
 def logistic_coefficients(model: FraudModel, top: int = 15) -> DataFrame:

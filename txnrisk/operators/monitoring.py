@@ -104,10 +104,15 @@ def monthly_trend(outcomes: DataFrame, threshold: int = ALERT_SCORE) -> DataFram
     )
 
 
-def degradation_alerts(
+def degradation_alerts(outcomes: DataFrame, threshold: int = ALERT_SCORE, **limits: float) -> DataFrame:
+    """The `monthly_changes` in which a version did clearly worse."""
+    return monthly_changes(outcomes, threshold, **limits).where(F.greatest("detection_drop", "fpr_rise") == 1)
+
+
+def monthly_changes(
     outcomes: DataFrame, threshold: int = ALERT_SCORE, max_detection_drop: float = 3, max_fpr_rise: float = 0.5
 ) -> DataFrame:
-    """The months in which a version did clearly worse than in the calendar month before. Limits are in points."""
+    """Each version's rates beside those of the calendar month before, and whether they worsened by too many points."""
     counts = F.struct("month", "tp", "frauds", "fp", "legitimate")
     earlier = F.lag(counts).over(Window.partitionBy("model_version").orderBy("month"))
     months = _by_month_and_version(outcomes, threshold).withColumn(
@@ -124,7 +129,24 @@ def degradation_alerts(
         percent("before.fp", "before.legitimate").alias("previous_fpr_pct"),
         flag(detection_drop > max_detection_drop).alias("detection_drop"),
         flag(fpr_rise > max_fpr_rise).alias("fpr_rise"),
-    ).where(F.greatest("detection_drop", "fpr_rise") == 1)
+    )
+
+
+def alert_log(health: DataFrame) -> DataFrame:
+    """A row per alert, from `monthly_changes` with each month's `psi` and its `status`."""
+    alerts = {
+        "detection_drop": (F.col("detection_drop") == 1, "detection_rate_pct", F.col("previous_detection_rate_pct")),
+        "fpr_rise": (F.col("fpr_rise") == 1, "fpr_pct", F.col("previous_fpr_pct")),
+        "psi_monitor": (F.col("status") == "Monitor", "psi", F.lit(None)),
+        "psi_retrain": (F.col("status") == "Retrain", "psi", F.lit(None)),
+    }
+
+    def entry(name: str, metric: str, previous: Column) -> Column:
+        values = F.col(metric).alias("metric_value"), previous.alias("previous_value")
+        return F.struct(F.lit(name).alias("alert"), *values)
+
+    raised = [F.when(holds, entry(name, *values)) for name, (holds, *values) in alerts.items()]
+    return health.select("model_version", "month", F.inline(F.array_compact(F.array(raised))))
 
 
 def kpi_by_label_maturity(

@@ -24,7 +24,8 @@ def scores_of(scores: DataFrame, version: str) -> DataFrame:
 def scored(transactions: DataFrame, scores: DataFrame, version: str | None = None) -> DataFrame:
     """Each transaction with its score from one version, or once for every version that scored it."""
     if version is None:
-        unique_scores = scores.dropDuplicates(["transaction_id", "model_version"])
+        # Partitioned by transaction alone, the scores need no second shuffle for the join.
+        unique_scores = scores.repartition("transaction_id").dropDuplicates(["transaction_id", "model_version"])
     else:
         unique_scores = scores_of(scores, version)
     return once_per_transaction(transactions).join(unique_scores, "transaction_id").withColumn("rows", F.lit(1))

@@ -79,16 +79,20 @@ def live_purchases(transactions: DataFrame, *details: str) -> DataFrame:
     return transactions.where(is_live()).select("transaction_id", "account_id", TIME, "amount", *details).distinct()
 
 
-def bursts(purchases: DataFrame, per: Sequence[str] = (), settings: RuleSettings = STANDARD) -> DataFrame:
-    """Accounts with too many purchases, in all or within each `per` group.
+def bursts(
+    purchases: DataFrame, per: Sequence[str] = (), settings: RuleSettings = STANDARD, summed: Sequence[str] = ()
+) -> DataFrame:
+    """Accounts with too many purchases, in all or within each `per` group, with the totals of any `summed` columns.
 
     Summing per merchant first counts them exactly, without a set per account, and works on a stream too.
     """
+    totals = [F.sum(name).alias(name) for name in summed]
     per_merchant = purchases.groupBy("account_id", *per, "merchant_id").agg(
         F.count("*").alias("count"),
         F.sum(to_cents("amount")).alias("cents"),
         F.min("amount").alias("min"),
         F.max("amount").alias("max"),
+        *totals,
     )
     counted = per_merchant.groupBy("account_id", *per).agg(
         F.sum("count").alias("txn_count_1h"),
@@ -96,6 +100,7 @@ def bursts(purchases: DataFrame, per: Sequence[str] = (), settings: RuleSettings
         F.min("min").cast("double").alias("min_txn_amount"),
         F.max("max").cast("double").alias("max_txn_amount"),
         F.count("merchant_id").alias("distinct_merchants_1h"),
+        *totals,
     )
     return counted.where(F.col("txn_count_1h") > settings.max_transactions).select("*", *high_risk("V-01"))
 
@@ -104,11 +109,12 @@ def probe_pairs(transactions: DataFrame, settings: RuleSettings = STANDARD) -> D
     """Each large charge with every tiny one that its account made shortly before.
 
     Time is cut into slots as long as the allowed gap and a probe is offered to its own slot and the next, so the
-    join compares only charges that lie close together.
+    join compares only charges that lie close together. Only a slot with very many large charges is split further.
     """
-    probes, large = (side.distinct() for side in probes_and_large_charges(transactions, settings))
-    nearby = salted_join(large, probes, find_hot_keys(transactions, "account_id"), also_on=["slot"])
-    return escalations(nearby, settings)
+    sides = probes_and_large_charges(transactions, settings)
+    probes, large = (side.withColumn("account_slot", F.struct("account_id", "slot")) for side in sides)
+    hot = find_hot_keys(large, "account_slot")
+    return escalations(salted_join(large.distinct(), probes.drop("account_id", "slot").distinct(), hot), settings)
 
 
 def probes_and_large_charges(transactions: DataFrame, settings: RuleSettings) -> tuple[DataFrame, DataFrame]:
@@ -189,8 +195,8 @@ def spend_baselines_on(transactions: DataFrame, day: date, settings: RuleSetting
     return _daily_spend(booked, ["account_id"])
 
 
-def spend_baselines_for(transactions: DataFrame, wanted: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
-    """`spend_baselines_on` for each wanted pair of `account_id` and `baseline_date`."""
+def spend_baselines_for(booked: DataFrame, wanted: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
+    """`spend_baselines_on` for each wanted pair of `account_id` and `baseline_date`, from `booked_spend`."""
     days = settings.baseline_days
     keys = ["account_id", "baseline_date"]
     first, last = F.date_sub("baseline_date", days), F.date_sub("baseline_date", 1)
@@ -199,7 +205,7 @@ def spend_baselines_for(transactions: DataFrame, wanted: DataFrame, settings: Ru
         return F.floor(F.unix_date(day) / days)
 
     dates = wanted.select(keys).distinct().withColumn("block", F.explode(F.sequence(block(first), block(last))))
-    booked = booked_spend(transactions).withColumn("block", block("transaction_date"))
+    booked = booked.withColumn("block", block("transaction_date"))
     in_range = dates.join(booked, ["account_id", "block"]).where(F.col("transaction_date").between(first, last))
     return _daily_spend(in_range, keys)
 
@@ -233,7 +239,7 @@ def spend_spikes(spend: DataFrame, per: Sequence[str] = (), settings: RuleSettin
 
 
 def new_device_purchases(transactions: DataFrame, devices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
-    """Large live purchases from a device first seen days ago, graded by IP risk. `transactions` may be a stream."""
+    """Large live purchases from a device first seen days ago, graded by IP risk."""
     large = transactions.where(is_live() & (F.col("amount") > settings.high_value_above))
     new = devices.where(F.col("device_age_days") <= settings.new_device_days).drop("account_id")
     levels = [(F.col("ip_risk_score") > risk, level) for level, risk in IP_RISK_LEVELS.items()]
@@ -265,13 +271,7 @@ def shared_devices(uses: DataFrame, per: Sequence[str] = (), settings: RuleSetti
 
     The alert names every account, so one id per account, and nothing per transaction, reaches the device's task.
     """
-    per_account = uses.groupBy(DEVICE, *per, "account_id").agg(
-        F.count("*").alias("txn_count"),
-        F.min(TIME).alias("first_seen"),
-        F.max(TIME).alias("last_seen"),
-        F.sum(to_cents("amount")).alias("cents"),
-    )
-    per_device = per_account.groupBy(DEVICE, *per).agg(
+    per_device = _activity_per_account(uses, per).groupBy(DEVICE, *per).agg(
         F.count("*").alias("distinct_accounts"),
         F.sum("txn_count").alias("txn_count"),
         F.min("first_seen").alias("first_seen"),
@@ -282,6 +282,25 @@ def shared_devices(uses: DataFrame, per: Sequence[str] = (), settings: RuleSetti
     return per_device.where(F.col("distinct_accounts") >= settings.shared_by_accounts).select("*", *high_risk("V-06"))
 
 
+def accounts_on_shared_devices(uses: DataFrame, hot: HotKeys, settings: RuleSettings = STANDARD) -> DataFrame:
+    """`shared_devices` as a row per account, with its own activity there. No task gathers a device's accounts."""
+    accounts = _activity_per_account(uses)
+    reach = accounts.groupBy(DEVICE).agg(F.count("*").alias("distinct_accounts"))
+    shared = reach.where(F.col("distinct_accounts") >= settings.shared_by_accounts)
+    return salted_join(accounts, shared, hot, spread_by="account_id").select(
+        *accounts.drop("cents").columns, to_dollars("cents").alias("total_amount"), "distinct_accounts"
+    )
+
+
+def _activity_per_account(uses: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return uses.groupBy(DEVICE, *per, "account_id").agg(
+        F.count("*").alias("txn_count"),
+        F.min(TIME).alias("first_seen"),
+        F.max(TIME).alias("last_seen"),
+        F.sum(to_cents("amount")).alias("cents"),
+    )
+
+
 def _daily_spend(booked: DataFrame, keys: Sequence[str]) -> DataFrame:
     daily = booked.groupBy(*keys, "day").agg(F.sum("cents").alias("cents"))
     return daily.groupBy(*keys).agg(*DAILY_SPEND.aggregate("cents"))

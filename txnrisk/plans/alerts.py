@@ -16,10 +16,14 @@ def run_velocity_rules(
 ) -> DataFrame:
     """Write each rule's alerts for one moment, and return what each rule fired on.
 
-    Every moment has a partition of its own in each alert table, so running it again repeats no alert.
+    Every moment has a partition of its own in each alert table, so running it again repeats no alert. Shared devices
+    are written twice: as alerts that name all their accounts in one cell, and as a row per account, from which the
+    subjects are taken.
     """
-    alerts = rules.all_rules(warehouse.transactions, warehouse.devices, as_of, settings)
-    return rules.alert_subjects(write_tables(warehouse.spark, alerts, output, as_of=as_of))
+    inputs = warehouse.transactions, warehouse.devices, as_of, settings
+    tables = rules.all_rules(*inputs) | {"shared_device_accounts": partial(rules.shared_device_accounts, *inputs)}
+    written = write_tables(warehouse.spark, tables, output, as_of=as_of)
+    return rules.alert_subjects(written | {"shared_device": written["shared_device_accounts"]})
 
 
 def trace_devices(warehouse: Warehouse, output: str) -> DataFrame:

@@ -6,38 +6,51 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.signals import is_settled
+from txnrisk.functions.signals import booked_between, is_settled
 from txnrisk.functions.times import DAY, moment
 from txnrisk.operators import feeds, rule_history, velocity, warehouse_features
 from txnrisk.operators.skew import find_hot_keys
 from txnrisk.operators.timeline import TIME
 from txnrisk.sources.csv import write_frame_csv
 from txnrisk.sources.merge_table import MergeTable
-from txnrisk.sources.sinks import read_dates, replace_dates, write_table
+from txnrisk.sources.sinks import replace_dates
+from txnrisk.sources.skipping import in_range_of
 from txnrisk.sources.storage import checkpoint
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming.incremental import MaintainedView, View
 
 
 def extract_features(warehouse: Warehouse, output: str, start: date, end: date, score_date: date) -> DataFrame:
-    """Build the feature table for a range of booking dates and put it in the store, replacing only those dates.
-
-    A date becomes one file, or several of a sensible size, each in time order.
-    """
-    order = ["transaction_date", TIME, "transaction_id"]
+    """Build the feature table for a range of booking dates and store it in time order, replacing only those dates."""
     features = warehouse_features.feature_table(warehouse, start, end, score_date)
-    in_time_order = features.hint("rebalance", "transaction_date").sortWithinPartitions(order)
-    return replace_dates(in_time_order, f"{output}/features", "transaction_date", start, end).drop("transaction_date")
+    stored = replace_dates(features, f"{output}/features", "transaction_date", start, end, [TIME, "transaction_id"])
+    return stored.drop("transaction_date")
 
 
 def read_features(spark: SparkSession, output: str, start: date, end: date) -> DataFrame:
     """The stored features of a range of booking dates, in time order."""
-    return read_dates(spark, f"{output}/features", "transaction_date", start, end).orderBy(TIME, "transaction_id")
+    return spark.read.parquet(f"{output}/features").where(booked_between(start, end)).orderBy(TIME, "transaction_id")
+
+
+def refresh_rule_flags(
+    transactions: DataFrame, devices: DataFrame, output: str, start: date = date.min, end: date = date.max
+) -> DataFrame:
+    """Replace the stored rule flags of a range of booking dates, by default of all, and return them.
+
+    Only the history that can bear on those dates is read, and they come out as in a run over everything.
+    """
+    if (start, end) != (date.min, date.max):
+        transactions = transactions.where(rule_history.within_reach_of(transactions.where(booked_between(start, end))))
+        devices = devices.where(in_range_of(transactions))
+    flags = rule_history.rule_flags(transactions, devices).where(booked_between(start, end))
+    return replace_dates(flags, f"{output}/rule_flags", "transaction_date", start, end)
 
 
-def backfill_rule_flags(warehouse: Warehouse, output: str) -> DataFrame:
-    """Put every transaction's six rule flags in the store."""
-    return write_table(rule_history.rule_flags(warehouse.transactions, warehouse.devices), f"{output}/rule_flags")
+def read_rule_flags(spark: SparkSession, output: str) -> DataFrame:
+    """All stored rule flags. A condition on `transaction_date` reads only its dates."""
+    flags = ", ".join(f"{name} int" for name in rule_history.RULE_NAMES)
+    stored = spark.read.schema(f"transaction_id string, transaction_date date, {flags}").parquet(f"{output}/rule_flags")
+    return stored.select("transaction_id", "transaction_date", *rule_history.RULE_NAMES)
 
 
 def export_modelling_frame(warehouse: Warehouse, output: str, start: date, end: date, score_date: date) -> DataFrame:
@@ -58,7 +71,7 @@ def velocity_store(spark: SparkSession, output: str) -> MaintainedView:
 
 
 def merge_velocity(spark: SparkSession, output: str, batches: Iterable[DataFrame], first_batch: int = 0) -> DataFrame:
-    """Apply numbered batches of transactions to the velocity store. Those that it already has are skipped."""
+    """Apply numbered batches of transactions to the velocity store. Ids that it has already seen are skipped."""
     store = velocity_store(spark, output)
     for batch_id, batch in enumerate(batches, first_batch):
         needed = batch.where(is_settled()).select(*velocity.IDENTITY, "amount", "merchant_id", "transaction_status")

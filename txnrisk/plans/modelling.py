@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.frames import stacked
 from txnrisk.functions.times import DAY, month_of
+from txnrisk.ml import explain
 from txnrisk.ml.model import FraudModel
 from txnrisk.ml.training import TrainingSet, TreeSettings, train_boosted_trees, train_logistic
 from txnrisk.ml.tuning import Search, tune_boosted_trees
@@ -17,8 +18,8 @@ from txnrisk.operators.splitting import train_and_test
 from txnrisk.session import run_together
 from txnrisk.sources.csv import write_csv
 from txnrisk.sources.schemas import MODEL_SCORES
-from txnrisk.sources.sinks import append_new, write_json, write_table
-from txnrisk.sources.storage import checkpoint
+from txnrisk.sources.sinks import append_new, write_json, write_table, write_tables
+from txnrisk.sources.storage import checkpoint, checkpoint_as_table
 from txnrisk.sources.warehouse import Warehouse
 
 
@@ -112,3 +113,17 @@ def score_warehouse(
     scores = checkpoint(versioned.select("transaction_id", "model_version", "probability", "prediction", "model_score"))
     append_new(scores.select(MODEL_SCORES.schema.names), f"{output}/{MODEL_SCORES.name}.parquet", MODEL_SCORES.key)
     return scores
+
+
+def explain_warehouse(
+    warehouse: Warehouse, model_folder: str, output: str, start: date, end: date, score_date: date
+) -> DataFrame:
+    """Write why a saved model scores a date range's settled transactions as it does, and return the main reasons."""
+    frame = checkpoint(warehouse_features.scoring_frame(warehouse, start, end, score_date))
+    explained = checkpoint_as_table(explain.explain(model_folder, frame))
+    tables = {
+        "reasons": explain.main_reasons(explained),
+        "attributions": explain.shapley_values(explained),
+        "feature_importance": explain.feature_importance(explained),
+    }
+    return write_tables(warehouse.spark, tables, output, from_date=start, to_date=end)["reasons"]

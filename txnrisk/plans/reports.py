@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.signals import booked_between
-from txnrisk.functions.times import month_bounds
+from txnrisk.functions.times import month_bounds, month_of
 from txnrisk.operators import evaluation, false_positives, governance, monitoring, stability
 from txnrisk.operators.confusion import confusion, summarise
 from txnrisk.operators.outcomes import REVIEW_SCORE, alerted, scored_outcomes, with_holder
 from txnrisk.operators.skew import find_hot_keys
 from txnrisk.sources.sinks import write_tables
+from txnrisk.sources.skipping import in_range_of
 from txnrisk.sources.storage import checkpoint
 from txnrisk.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def monthly_kpi_report(
     in_month = booked_between(*month_bounds(month))
     in_trend = monitoring.in_year_up_to(run_date)
     needed = warehouse.transactions.where(in_month | in_trend | booked_between(*month_bounds(baseline_month)))
-    outcomes = scored_outcomes(needed, warehouse.model_scores, warehouse.labels)
+    outcomes = scored_outcomes(needed, warehouse.model_scores.where(in_range_of(needed)), warehouse.labels)
     summary = checkpoint(summarise(outcomes, "transaction_date", "model_version", "model_score"))
     of_version = summary.where(F.col("model_version") == version)
     tables = {
@@ -38,6 +39,21 @@ def monthly_kpi_report(
     return write_tables(warehouse.spark, tables, output, for_month=month, for_version=version)["summary"]
 
 
+def model_monitoring(warehouse: Warehouse, output: str, baseline_month: str) -> DataFrame:
+    """Write every version's monthly rates and drift, and the log of the alerts that they raise; return the log.
+
+    Late labels can change any month, so each run replaces both tables, which withdraws alerts that no longer hold.
+    """
+    outcomes = scored_outcomes(warehouse.transactions, warehouse.model_scores, warehouse.labels)
+    month = month_of("transaction_date").alias("transaction_date")
+    summary = checkpoint(summarise(outcomes, month, "model_version", "model_score"))
+    drift = stability.psi_history(summary, baseline_month, "model_version").drop("txn_count")
+    later_drift = drift.where(F.col("month") > month_bounds(baseline_month)[0])
+    health = checkpoint(monitoring.monthly_changes(summary).join(later_drift, ["model_version", "month"], "left"))
+    tables = {"monthly_health": health, "alert_log": monitoring.alert_log(health)}
+    return write_tables(warehouse.spark, tables, output)["alert_log"]
+
+
 def false_positive_report(
     warehouse: Warehouse, output: str, start: date, end: date, version: str | None = None
 ) -> DataFrame:
@@ -46,7 +62,8 @@ def false_positive_report(
     Without a version, a transaction counts once for every version that scored it.
     """
     in_period = warehouse.transactions.where(booked_between(start, end))
-    outcomes = scored_outcomes(in_period, warehouse.model_scores, warehouse.labels, version)
+    scores = warehouse.model_scores.where(in_range_of(in_period))
+    outcomes = scored_outcomes(in_period, scores, warehouse.labels, version)
     held = with_holder(outcomes, warehouse.accounts, find_hot_keys(in_period, "account_id"))
     groups = ["merchant_category_code", "is_known", false_positives.age_floor(), "customer_segment", "model_score"]
     summary = checkpoint(summarise(held, *groups))
@@ -61,9 +78,19 @@ def false_positive_report(
 
 
 def model_validation(
-    warehouse: Warehouse, output: str, version: str, month: str, baseline_month: str, old_version: str, cutoff: date
+    warehouse: Warehouse,
+    output: str,
+    version: str,
+    month: str,
+    baseline_month: str,
+    old_version: str,
+    cutoff: date,
+    folds: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the tables that signing off a version needs, and return its KPIs with a pass or fail for each."""
+    """Write the tables that signing off a version needs, and return its KPIs with a pass or fail for each.
+
+    Given the version's cross-validation table, the stability of its `folds` is one more KPI.
+    """
     transactions, scores, labels = warehouse.transactions, warehouse.model_scores, warehouse.labels
     held = with_holder(
         scored_outcomes(transactions, scores, labels), warehouse.accounts, find_hot_keys(transactions, "account_id")
@@ -74,8 +101,16 @@ def model_validation(
 
     drift = stability.psi_history(of_version, baseline_month)
     psi = drift.where(F.col("month") == month_bounds(month)[0]).agg(F.max("psi"))
+
+    def gates() -> DataFrame:
+        deployed = governance.kpi_gates(governance.validation_kpis(of_version, psi.first()[0]))
+        if folds is None:
+            return deployed
+        spread = folds.agg(F.stddev_pop("average_precision").alias("cv_stddev"))
+        return deployed.union(governance.kpi_gates(spread, governance.FOLD_STABILITY_TARGET))
+
     tables = {
-        "kpi_gates": lambda: governance.kpi_gates(governance.validation_kpis(of_version, psi.first()[0])),
+        "kpi_gates": gates,
         "tier_performance": governance.tier_performance(of_version),
         "segment_fairness": governance.segment_fairness(of_version),
         "financial_impact": confusion(of_version, alerted(REVIEW_SCORE)).select(evaluation.financial_impact()),

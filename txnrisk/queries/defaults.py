@@ -1,6 +1,6 @@
-"""The dates, model versions and training budgets that the ready-made queries use."""
+"""The dates, model versions and search budget that the ready-made queries use."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from txnrisk.ml.training import TreeSettings
 from txnrisk.ml.tuning import Search
@@ -10,14 +10,16 @@ LAST_DAY = date(2024, 12, 31)
 SCORE_DATE = date(2024, 12, 31)
 AS_OF = datetime(2024, 12, 20, 18)
 BATCH_CUTS = (datetime(2024, 4, 1), datetime(2024, 8, 1), datetime(2024, 12, 1))
+STREAM_LATENESS = timedelta(hours=1)
 
 REPORT_MONTH = "2024-11"
 BASELINE_MONTH = "2024-01"
 TRAINING_CUTOFF = date(2024, 6, 30)
+RETRAINING_DAY = date(2024, 10, 1)
 VERSION = "v2.3"
 OLD_VERSION = "v2.1"
 CANDIDATE_VERSION = "candidate"
 
-# Budgets for an answer within seconds. The jobs default to the production ones: 450 trees, and 50 trials of 200-800.
-QUICK_TREES = TreeSettings(n_trees=30)
-QUICK_SEARCH = Search(trials=3, n_trees=(8, 16))
+TREES = TreeSettings()
+# The search's default of 50 trials boosts about 125,000 trees, which takes hours; the `train` job runs that one.
+SEARCH = Search(trials=2, n_trees=(200, 220))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators import governance, policy
 from txnrisk.operators.outcomes import scored, scored_outcomes, with_holder
 from txnrisk.operators.skew import find_hot_keys
+from txnrisk.plans.decisions import run_decisions
 from txnrisk.plans.reports import model_validation
 from txnrisk.queries.defaults import BASELINE_MONTH, OLD_VERSION, REPORT_MONTH, TRAINING_CUTOFF, VERSION
 from txnrisk.queries.monitoring import PSI_HISTORY_SQL
@@ -41,6 +42,20 @@ SELECT transaction_id, account_id, model_score, tenure AS account_age_days,
 FROM deployed"""
 
 
+def batch_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily workload and outcomes per decision, after all decisions and the review queue have been written."""
+    return run_decisions(Warehouse(spark, data_dir), new_shared_folder(spark, "decisions"), VERSION)
+
+
+DAILY_WORKLOAD_SQL = f"""
+WITH {_DEPLOYED}
+SELECT transaction_date, decision, count(*) AS txn_count, sum(new_account_override)::BIGINT AS new_account_overrides,
+    sum(amount)::DOUBLE AS amount_usd, {rows_where("fraud")} AS fraud_count,
+    {amount_where("fraud")}::DOUBLE AS fraud_usd,
+    10 * {rows_where("decision = 'review' AND NOT fraud")} AS review_cost_usd
+FROM deployed JOIN ({DECISION_POLICY_SQL}) USING (transaction_id) GROUP BY ALL"""
+
+
 def threshold_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stricter thresholds for two merchant categories, and trusting old accounts, would save and lose."""
     warehouse = Warehouse(spark, data_dir)

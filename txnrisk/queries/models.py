@@ -1,24 +1,30 @@
 """Training, tuning, applying and explaining models. They learn from the earlier 80% of the modelling frame."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.ml import explain, training, tuning
-from txnrisk.ml.model import BOOSTED_TREES
-from txnrisk.ml.training import TrainingSet
+from txnrisk.ml.model import BOOSTED_TREES, FraudModel
+from txnrisk.ml.training import TrainingSet, TreeSettings
+from txnrisk.ml.tuning import Search
 from txnrisk.operators.splitting import train_and_test
-from txnrisk.plans import modelling
+from txnrisk.plans import model_review, modelling
 from txnrisk.plans.study import run_study
 from txnrisk.queries.defaults import (
     CANDIDATE_VERSION,
     FIRST_DAY,
     LAST_DAY,
-    QUICK_SEARCH,
-    QUICK_TREES,
+    RETRAINING_DAY,
     SCORE_DATE,
+    SEARCH,
     TRAINING_CUTOFF,
+    TREES,
+    VERSION,
 )
-from txnrisk.sources.storage import new_shared_folder
+from txnrisk.sources.sinks import write_json
+from txnrisk.sources.storage import checkpoint, new_shared_folder
 from txnrisk.sources.warehouse import Warehouse
 
 _PREDICTION = ("transaction_id", "is_fraud", "probability", "prediction")
@@ -29,11 +35,11 @@ def _training_and_test(spark: SparkSession, data_dir: str) -> tuple[TrainingSet,
     return TrainingSet.of(train), test
 
 
-def saved_trees(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def saved_trees(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> tuple[str, DataFrame]:
     """The path of a newly fitted boosted model, and the later rows that it has not seen."""
     examples, test = _training_and_test(spark, data_dir)
     path = modelling.model_path(new_shared_folder(spark, "training"), BOOSTED_TREES)
-    training.train_boosted_trees(examples, QUICK_TREES).save(path)
+    training.train_boosted_trees(examples, trees).save(path)
     return path, test
 
 
@@ -50,60 +56,83 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.logistic_coefficients(training.train_logistic(examples))
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """The later rows as scored by the boosted trees."""
     examples, test = _training_and_test(spark, data_dir)
-    model = modelling.saved(training.train_boosted_trees(examples, QUICK_TREES), new_shared_folder(spark, "training"))
+    model = modelling.saved(training.train_boosted_trees(examples, trees), new_shared_folder(spark, "training"))
     return model.score(test).select(*_PREDICTION, F.lit(model.classifier.getNumTrees).alias("n_trees"))
 
 
-def cross_validate_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_boosted_trees(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """The trees' average precision on five stratified folds, and how stable it is."""
     examples, _ = _training_and_test(spark, data_dir)
-    return tuning.cross_validate(examples, QUICK_TREES)
+    return tuning.cross_validate(examples, trees)
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, search: Search = SEARCH) -> DataFrame:
     """The trials of a search for the trees' settings, after the winner has been refitted and saved."""
     examples, _ = _training_and_test(spark, data_dir)
-    return modelling.tune_and_save(examples, new_shared_folder(spark, "tuning"), QUICK_SEARCH)[1]
+    return modelling.tune_and_save(examples, new_shared_folder(spark, "tuning"), search)[1]
 
 
-def train_and_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_compare_job(spark: SparkSession, data_dir: str, search: Search = SEARCH) -> DataFrame:
     """The baseline against the tuned trees on the later rows, after both have been saved."""
     frame = Warehouse(spark, data_dir).modelling_frame
-    return modelling.train_and_compare(frame, new_shared_folder(spark, "training"), QUICK_SEARCH)
+    return modelling.train_and_compare(frame, new_shared_folder(spark, "training"), search)
 
 
-def end_to_end_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_analysis_job(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """Both models' KPIs and financial impact, after every table of the full study has been written."""
-    return run_study(Warehouse(spark, data_dir).modelling_frame, new_shared_folder(spark, "study"), QUICK_TREES)
+    return run_study(Warehouse(spark, data_dir).modelling_frame, new_shared_folder(spark, "study"), trees)
 
 
-def score_warehouse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_warehouse_transactions(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """The year's settled transactions as scored by a saved model."""
-    path, _ = saved_trees(spark, data_dir)
+    path, _ = saved_trees(spark, data_dir, trees)
     warehouse, output = Warehouse(spark, data_dir), new_shared_folder(spark, "scores")
     return modelling.score_warehouse(warehouse, path, output, CANDIDATE_VERSION, FIRST_DAY, LAST_DAY, SCORE_DATE)
 
 
-def warehouse_retrain_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_retrain_out_of_time(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """Trees trained on the warehouse's first half-year, judged on each month of the second."""
     warehouse, output = Warehouse(spark, data_dir), new_shared_folder(spark, "retraining")
-    return modelling.retrain_out_of_time(warehouse, output, FIRST_DAY, TRAINING_CUTOFF, LAST_DAY, QUICK_TREES)
+    return modelling.retrain_out_of_time(warehouse, output, FIRST_DAY, TRAINING_CUTOFF, LAST_DAY, trees)
 
 
-def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_values(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """Each feature's contribution to the trees' score of every later transaction."""
-    return explain.shapley_values(explain.explain(*saved_trees(spark, data_dir)))
+    return explain.shapley_values(explain.explain(*saved_trees(spark, data_dir, trees)))
 
 
-def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_importance(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """The 20 features that contribute most to the trees' scores of the later transactions."""
-    return explain.feature_importance(explain.explain(*saved_trees(spark, data_dir)))
+    return explain.feature_importance(explain.explain(*saved_trees(spark, data_dir, trees)))
 
 
-def explain_top_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_top_fraud(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
     """Why the trees flagged their most confident true fraud."""
-    path, test = saved_trees(spark, data_dir)
-    return explain.top_fraud_reasons(explain.explain(path, test.where(F.col("is_fraud") == 1)))
+    path, test = saved_trees(spark, data_dir, trees)
+    case = explain.top_fraud(FraudModel.load(spark, path).score(test))
+    return explain.top_fraud_reasons(explain.explain(path, checkpoint(case.select(test.columns))))
+
+
+def explain_saved_model_job(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
+    """The main reasons for a saved model's score of each of the year's settled transactions."""
+    path, _ = saved_trees(spark, data_dir, trees)
+    warehouse, output = Warehouse(spark, data_dir), new_shared_folder(spark, "explanations")
+    return modelling.explain_warehouse(warehouse, path, output, FIRST_DAY, LAST_DAY, SCORE_DATE)
+
+
+def challenger_retrain_job(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
+    """Trees retrained from a settings file with the labels known in October, against the deployed model from then."""
+    output = new_shared_folder(spark, "challenger")
+    settings_file = f"{output}/best_settings.json"
+    write_json(spark, asdict(trees), settings_file)
+    dates = FIRST_DAY, TRAINING_CUTOFF, RETRAINING_DAY, LAST_DAY
+    return model_review.challenge(Warehouse(spark, data_dir), output, settings_file, VERSION, *dates)
+
+
+def signoff_checklist_job(spark: SparkSession, data_dir: str, trees: TreeSettings = TREES) -> DataFrame:
+    """The validation checklist for trees retrained on the warehouse's first half-year."""
+    output = new_shared_folder(spark, "sign-off")
+    return model_review.sign_off(Warehouse(spark, data_dir), output, FIRST_DAY, TRAINING_CUTOFF, LAST_DAY, trees)

@@ -7,9 +7,10 @@ from txnrisk.functions.signals import booked_between
 from txnrisk.functions.times import month_bounds
 from txnrisk.operators import monitoring, stability
 from txnrisk.operators.outcomes import scored, scored_outcomes
-from txnrisk.plans.reports import monthly_kpi_report
+from txnrisk.plans.reports import model_monitoring, monthly_kpi_report
 from txnrisk.queries.defaults import AS_OF, BASELINE_MONTH, REPORT_MONTH, VERSION
 from txnrisk.queries.sql_parts import OUTCOMES, cells, flag, half_up, pct, rounded_pct, rows_where
+from txnrisk.sources.skipping import in_range_of
 from txnrisk.sources.storage import new_shared_folder
 from txnrisk.sources.warehouse import Warehouse
 
@@ -24,7 +25,9 @@ _FRAUD_DOLLARS = """(caught + escaped)::DOUBLE AS total_fraud_exposure_usd,
 
 def _outcomes(spark: SparkSession, data_dir: str, booked: Column, version: str | None = None) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
-    return scored_outcomes(warehouse.transactions.where(booked), warehouse.model_scores, warehouse.labels, version)
+    transactions = warehouse.transactions.where(booked)
+    scores = warehouse.model_scores.where(in_range_of(transactions))
+    return scored_outcomes(transactions, scores, warehouse.labels, version)
 
 
 def _in_month(month: str) -> Column:
@@ -120,18 +123,19 @@ def psi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.psi_history(scored(warehouse.transactions, warehouse.model_scores, VERSION), BASELINE_MONTH)
 
 
-PSI_HISTORY_SQL = f"""
-WITH {OUTCOMES}, scores AS (SELECT month, model_score FROM outcomes WHERE model_version = '{VERSION}'),
-cuts AS (
-    SELECT quantile_cont(model_score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
-    FROM scores WHERE month = '{BASELINE_MONTH}-01'),
+_PSI_BY_VERSION = f"""
+WITH {OUTCOMES}, cuts AS (
+    SELECT model_version, quantile_cont(model_score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
+    FROM outcomes WHERE month = '{BASELINE_MONTH}-01' GROUP BY model_version),
 shares AS (
-    SELECT month, bin, count(*) AS txn_count,
+    SELECT model_version, month, bin, count(*) AS txn_count,
         greatest(avg((len(list_filter(edges, lambda edge: round(edge, 6) < model_score)) = bin)::INT), 1e-6) AS share
-    FROM scores, cuts, range(10) bins(bin) GROUP BY month, bin)
-SELECT c.month, c.txn_count, sum((c.share - b.share) * ln(c.share / b.share)) AS psi,
+    FROM outcomes JOIN cuts USING (model_version), range(10) bins(bin) GROUP BY model_version, month, bin)
+SELECT model_version, c.month, c.txn_count, sum((c.share - b.share) * ln(c.share / b.share)) AS psi,
     CASE WHEN psi < 0.1 THEN 'Stable' WHEN psi <= 0.25 THEN 'Monitor' ELSE 'Retrain' END AS status
-FROM shares c JOIN shares b USING (bin) WHERE b.month = '{BASELINE_MONTH}-01' GROUP BY c.month, c.txn_count"""
+FROM shares c JOIN shares b USING (model_version, bin)
+WHERE b.month = '{BASELINE_MONTH}-01' GROUP BY model_version, c.month, c.txn_count"""
+PSI_HISTORY_SQL = f"SELECT * EXCLUDE (model_version) FROM ({_PSI_BY_VERSION}) WHERE model_version = '{VERSION}'"
 
 
 def degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +154,21 @@ FROM rates c JOIN rates p ON p.model_version = c.model_version AND p.month + INT
 WHERE detection_drop + fpr_rise > 0"""
 
 
+def model_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert log of the monitoring run: falling detection, rising false positives and drift, in every version."""
+    return model_monitoring(Warehouse(spark, data_dir), new_shared_folder(spark, "monitoring"), BASELINE_MONTH)
+
+
+ALERT_LOG_SQL = f"""
+WITH worse AS ({DEGRADATION_ALERTS_SQL})
+SELECT model_version, month, 'detection_drop' AS alert, detection_rate_pct AS metric_value,
+    previous_detection_rate_pct AS previous_value
+FROM worse WHERE detection_drop = 1
+UNION ALL SELECT model_version, month, 'fpr_rise', fpr_pct, previous_fpr_pct FROM worse WHERE fpr_rise = 1
+UNION ALL SELECT model_version, month, 'psi_' || lower(status), psi, NULL
+FROM ({_PSI_BY_VERSION}) WHERE status <> 'Stable' AND month > '{BASELINE_MONTH}-01'"""
+
+
 def kpi_by_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's detection and precision change as its labels arrive over 30, 60 and 90 days."""
     return monitoring.kpi_by_label_maturity(_outcomes(spark, data_dir, F.lit(True), VERSION))

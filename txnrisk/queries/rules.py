@@ -1,16 +1,21 @@
 """The velocity rules, at one moment and over all history."""
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnrisk.functions.times import DAY, moment
 from txnrisk.operators import rule_history, rules
 from txnrisk.plans.alerts import run_velocity_rules
-from txnrisk.plans.features import backfill_rule_flags
+from txnrisk.plans.features import read_rule_flags, refresh_rule_flags
 from txnrisk.queries.defaults import AS_OF, VERSION
 from txnrisk.queries.sql_parts import DEVICE_USES, DEVICES, LIVE, TXNS, cells, flag, half_up, rounded_pct, rows_where
 from txnrisk.sources.storage import new_shared_folder
 from txnrisk.sources.warehouse import Warehouse
 
 _NOW = f"TIMESTAMP '{AS_OF}'"
+_END_OF_DAY = datetime.combine(AS_OF.date() + DAY, time.min)
 
 BURST_COLUMNS = """count(*) AS txn_count_1h, sum(amount)::DOUBLE AS total_amount_1h,
     min(amount)::DOUBLE AS min_txn_amount, max(amount)::DOUBLE AS max_txn_amount,
@@ -143,6 +148,20 @@ SELECT device_fingerprint_id, {SHARING_COLUMNS}
 FROM uses WHERE {_booked_within(30)} GROUP BY device_fingerprint_id HAVING distinct_accounts >= 3"""
 
 
+def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's activity on each device that three or more accounts used in the last 30 days."""
+    warehouse = Warehouse(spark, data_dir)
+    return rules.shared_device_accounts(warehouse.transactions, warehouse.devices, AS_OF)
+
+
+SHARED_DEVICE_ACCOUNTS_SQL = f"""
+WITH {TXNS}, {DEVICES}, {DEVICE_USES}
+SELECT device_fingerprint_id, account_id, count(*) AS txn_count, min(transaction_timestamp) AS first_seen,
+    max(transaction_timestamp) AS last_seen, sum(amount)::DOUBLE AS total_amount,
+    count(*) OVER (PARTITION BY device_fingerprint_id) AS distinct_accounts
+FROM uses WHERE {_booked_within(30)} GROUP BY device_fingerprint_id, account_id QUALIFY distinct_accounts >= 3"""
+
+
 def velocity_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the six rules fired on, after their alert tables have been written."""
     return run_velocity_rules(Warehouse(spark, data_dir), new_shared_folder(spark, "alerts"), AS_OF)
@@ -159,7 +178,8 @@ UNION SELECT 'V-06', device_fingerprint_id FROM ({SHARED_DEVICE_SQL})"""
 
 def rule_flags_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six rules judged at every transaction's own time, as written to the feature store."""
-    return backfill_rule_flags(Warehouse(spark, data_dir), new_shared_folder(spark, "feature-store"))
+    warehouse, store = Warehouse(spark, data_dir), new_shared_folder(spark, "feature-store")
+    return refresh_rule_flags(warehouse.transactions, warehouse.devices, store).drop("transaction_date")
 
 
 def _up_to_now(span: str) -> str:
@@ -201,6 +221,23 @@ SELECT transaction_id,
 FROM txns"""
 
 
+def rule_flags_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flag store after a backfill at the end of one day, and a later refresh of the dates from that day on."""
+    warehouse, store = Warehouse(spark, data_dir), new_shared_folder(spark, "feature-store")
+    posted_by_then = warehouse.transactions.where(F.col("posted_at") < moment(_END_OF_DAY))
+    refresh_rule_flags(posted_by_then, warehouse.devices, store)
+    refresh_rule_flags(warehouse.transactions, warehouse.devices, store, start=AS_OF.date())
+    return read_rule_flags(spark, store)
+
+
+REFRESHED_RULE_FLAGS_SQL = f"""
+WITH posted AS (SELECT * FROM card_transactions WHERE posted_at < '{_END_OF_DAY}'),
+dates AS (SELECT DISTINCT transaction_id, transaction_date FROM card_transactions)
+SELECT * FROM dates JOIN ({RULE_FLAGS_SQL.replace("card_transactions", "posted")}) USING (transaction_id)
+WHERE transaction_date < {_NOW}::DATE
+UNION ALL SELECT * FROM dates JOIN ({RULE_FLAGS_SQL}) USING (transaction_id) WHERE transaction_date >= {_NOW}::DATE"""
+
+
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's record against confirmed fraud, and the frauds that it catches and the model misses."""
     warehouse = Warehouse(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from txnrisk.functions.columns import first_match
 from txnrisk.sources.schemas import DOUBLE, MODELLING_FRAME
+from txnrisk.sources.storage import make_folder, matching_paths
 
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
@@ -14,6 +15,8 @@ FILE_SCHEMA = T.StructType(
     [T.StructField(f.name, DOUBLE if f.name == "credit_limit" else f.dataType) for f in MODELLING_FRAME.schema]
 )
 
+_HAS_LINE_BREAKS = "_line_breaks_in_fields"
+
 # Possessive quantifiers keep the matching linear, and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _HEADER = r'\A(?:transaction_id|"transaction_id")(?:,|\z)'
@@ -35,21 +38,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_frame_csv(frame: DataFrame, path: str) -> None:
-    """Write a modelling frame, with times as `yyyy-MM-dd HH:mm:ss` and a fraction only where there is one."""
+    """Write a modelling frame, with times as `yyyy-MM-dd HH:mm:ss` and a fraction only where there is one.
+
+    If a field holds a line break, the folder is marked so that `read_frame_csv` allows for it.
+    """
     write_csv(frame.withColumn("transaction_timestamp", F.col("transaction_timestamp").cast("string")), path)
+    texts = F.concat_ws("", *(name for name, kind in frame.dtypes if kind == "string"))
+    if not frame.where(texts.contains("\n") | texts.contains("\r")).isEmpty():
+        make_folder(frame.sparkSession, f"{path}/{_HAS_LINE_BREAKS}")
 
 
 def read_frame_csv(spark: SparkSession, path: str, line_breaks_in_fields: bool = False) -> DataFrame:
     """Read well-formed files, and fail on a wrong header or an unreadable line.
 
-    Allowing line breaks inside quoted fields costs the ability to split a large file between tasks.
+    Allowing line breaks inside quoted fields costs the ability to split a large file between tasks, so it is done only
+    on request or where the export has noted one.
     """
     return spark.read.options(
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
         escape='"',
-        multiLine=line_breaks_in_fields,
+        multiLine=line_breaks_in_fields or bool(matching_paths(spark, f"{path}/{_HAS_LINE_BREAKS}")),
         nullValue="\0",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     ).csv(path, schema=FILE_SCHEMA)

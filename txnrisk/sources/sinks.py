@@ -8,13 +8,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from txnrisk.functions.times import dated_between
 from txnrisk.session import run_together
 from txnrisk.sources.storage import matching_paths
 
-_WITHDRAWN = "_withdrawn"
-
 
 def partition_path(**values: object) -> str:
     """`name=value/...`, escaped so that a value can never point outside its table."""
@@ -42,29 +40,24 @@ def write_tables(
     return dict(zip(tables, run_together(spark, [partial(write, name) for name in tables])))
 
 
-def replace_dates(rows: DataFrame, path: str, column: str, first: date, last: date) -> DataFrame:
+def replace_dates(
+    rows: DataFrame, path: str, column: str, first: date, last: date, order: Sequence[str] = ()
+) -> DataFrame:
     """Make `rows` the content of a date-partitioned table from `first` to `last`, and return that stored range.
 
-    Other dates stay as they are. Spark would also leave a date that an earlier run filled and that has no rows now,
-    so such a date is marked as withdrawn, and `read_dates` passes over it until it is written again.
+    A date becomes one file, or several of a sensible size, each in `order`. Other dates stay as they are. Spark would
+    also leave a date that an earlier run filled and that has no rows now, so that one is overwritten with no rows.
     """
     spark = rows.sparkSession
     files = f"{path}/{column}=*/part-*"
     earlier = {file for file in matching_paths(spark, files) if first <= _partition_date(file) <= last}
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
+    writer = rows.hint("rebalance", column).sortWithinPartitions(column, *order).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
     if earlier:
-        for day in set(map(_partition_date, earlier.intersection(matching_paths(spark, files)))):
-            write_json(spark, {"reason": "no rows in the latest run"}, f"{path}/{column}={day}/{_WITHDRAWN}")
-    return read_dates(spark, path, column, first, last, rows.schema)
-
-
-def read_dates(
-    spark: SparkSession, path: str, column: str, first: date, last: date, schema: StructType | None = None
-) -> DataFrame:
-    """A range of a table that `replace_dates` maintains."""
-    withdrawn = [_partition_date(mark) for mark in matching_paths(spark, f"{path}/{column}=*/{_WITHDRAWN}")]
-    stored = spark.read.load(path, "parquet", schema)
-    return stored.where(F.col(column).between(first, last) & ~F.col(column).isin(withdrawn))
+        emptied = set(map(_partition_date, earlier.intersection(matching_paths(spark, files))))
+        nothing = rows.drop(column).limit(0)
+        run_together(spark, [partial(write_table, nothing, f"{path}/{column}={day}") for day in emptied])
+    return spark.read.schema(rows.schema).parquet(path).where(dated_between(column, first, last)).select(rows.columns)
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
@@ -82,7 +75,7 @@ def write_json(spark: SparkSession, settings: Mapping[str, object], path: str) -
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, object]:
-    return json.loads(spark.read.text(path).first()[0])
+    return json.loads(spark.read.text(path, wholetext=True).first()[0])
 
 
 def _partition_date(file: str) -> date:

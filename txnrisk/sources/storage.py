@@ -41,6 +41,17 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
+    files, path = _located(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(path) or []]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """An empty folder, as a mark that takes no job to write."""
+    files, path = _located(spark, folder)
+    files.mkdirs(path)
+
+
+def _located(spark: SparkSession, name: str) -> tuple:
+    """The Hadoop file system and path for a name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

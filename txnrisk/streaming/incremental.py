@@ -9,33 +9,66 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.functions.times import clock_ticks, month_of
 from txnrisk.operators.skew import find_hot_keys, salted_join
-from txnrisk.operators.timeline import TIME, around, time_range
+from txnrisk.operators.timeline import TIME, around
+from txnrisk.session import small_table
+from txnrisk.sources.batch_folders import BatchFolders
 from txnrisk.sources.merge_table import REMOVED, MergeTable
+from txnrisk.sources.skipping import among_values_of, any_of, write_sorted
 from txnrisk.sources.storage import checkpoint, matching_paths
 
 
 @dataclass(frozen=True)
+class Footprint:
+    """Whose events a batch has and when, as conditions that reach a scan. A late row adds only its own day."""
+
+    entities: Column
+    spans: Sequence[tuple[datetime, datetime]]
+
+    @classmethod
+    def of(cls, events: DataFrame, entity: str) -> "Footprint":
+        days = events.groupBy(F.col(TIME).cast("date")).agg(F.min(TIME), F.max(TIME)).collect()  # One row per day.
+        return cls(among_values_of(events, entity), [day[1:] for day in days])
+
+    def near(self, before: timedelta, after: timedelta, time: str = TIME) -> Column:
+        return self.entities & any_of([around(span, before, after, time) for span in self.spans])
+
+    def reaches(self, month: date, reach: timedelta) -> bool:
+        reached = (((first - reach).date(), (last + reach).date()) for first, last in self.spans)
+        return any(first.replace(day=1) <= month <= last for first, last in reached)
+
+
 class History:
-    """Every event received, by month and in time order within each file. A replayed batch merely adds copies."""
+    """Every event received: in a folder per month, and by day and `entity` within each file."""
+
+    def __init__(self, spark: SparkSession, path: str, entity: str):
+        self.batches = BatchFolders(spark, path)
+        self.order = [F.col(TIME).cast("date"), entity]
+
+    def append(self, events: DataFrame, batch_id: int) -> None:
+        def write(rows: DataFrame, folder: str) -> None:
+            write_sorted(rows.withColumn("month", month_of(TIME)), folder, self.order, ["month"])
+
+        def fold(folders: Sequence[str]) -> DataFrame:
+            return self._read(folders, events.schema, lambda month: True).repartitionByRange(*self.order)
 
-    spark: SparkSession
-    path: str
+        self.batches.add(batch_id, events, write, fold)
 
-    def append(self, events: DataFrame) -> None:
-        by_month = events.withColumn("month", month_of(TIME)).sortWithinPartitions("month", TIME)
-        by_month.write.parquet(self.path, mode="append", partitionBy="month")
+    def near(self, footprint: Footprint, reach: timedelta, schema: StructType) -> DataFrame:
+        """The events within reach of a batch. Other months are not opened, and other days' pages are skipped."""
+        months = self._read(self.batches.current(), schema, lambda month: footprint.reaches(month, reach))
+        return months.where(footprint.near(reach, reach))
 
-    def near(self, times: tuple[datetime, datetime], reach: timedelta) -> DataFrame:
-        """The events within reach of a time range. Other months are not even listed."""
-        first, last = (times[0] - reach).date().replace(day=1), (times[1] + reach).date()
-        months = matching_paths(self.spark, f"{self.path}/month=*")
-        needed = [month for month in months if first <= date.fromisoformat(month.rpartition("=")[2]) <= last]
-        return self.spark.read.parquet(*needed).where(around(times, reach, reach))
+    def _read(self, folders: Sequence[str], schema: StructType, is_needed: Callable[[date], bool]) -> DataFrame:
+        spark = self.batches.spark
+        months = (month for folder in folders for month in matching_paths(spark, f"{folder}/month=*"))
+        needed = [month for month in months if is_needed(date.fromisoformat(month.rpartition("=")[2]))]
+        return spark.read.schema(schema).parquet(*needed) if needed else small_table(spark, [], schema.toDDL())
 
 
 @dataclass(frozen=True)
@@ -62,14 +95,14 @@ class MaintainedView:
 
     def __init__(self, spark: SparkSession, folder: str, view: View):
         self.view = view
-        self.history = History(spark, f"{folder}/history")
+        self.history = History(spark, f"{folder}/history", view.entity)
         self.table = MergeTable(spark, f"{folder}/table", view.key)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
+        if self.table.batches.has(batch_id):
             return
-        self.history.append(events)
-        is_first = self.table.last_batch() is None
+        self.history.append(events, batch_id)
+        is_first = self.table.batches.count() == 0
         self.table.merge(self.view.compute(events) if is_first else self._changes(events), batch_id)
 
     def read(self) -> DataFrame:
@@ -77,16 +110,16 @@ class MaintainedView:
 
     def _changes(self, events: DataFrame) -> DataFrame:
         view = self.view
-        times = time_range(events)
-        affected = around(times, timedelta(0), view.reach, view.anchor)
+        footprint = Footprint.of(events, view.entity)
+        affected = footprint.near(timedelta(0), view.reach, view.anchor)
         stored = self.table.read(affected)
-        if times is None:
+        if not footprint.spans:
             return stored
 
         # With slots as long as the reach, an event affects rows in its own slot and the next, and those in turn
         # depend on the slot before.
         slots = checkpoint(events.select(view.entity, clock_ticks(TIME, view.reach).alias("_slot")).distinct())
-        recent = self.history.near(times, view.reach)
+        recent = self.history.near(footprint, view.reach, events.schema)
         hot = find_hot_keys(recent, view.entity)
 
         def in_slots(rows: DataFrame, time: str, first_offset: int) -> DataFrame:
@@ -95,10 +128,10 @@ class MaintainedView:
             return salted_join(slotted, wanted, hot, "left_semi", ["_slot"], spread_by=time).select(rows.columns)
 
         fresh = view.compute(checkpoint(in_slots(recent, TIME, -1))).where(affected)
-        return _differences(in_slots(stored, view.anchor, 0), in_slots(fresh, view.anchor, 0), view.key)
+        return differences(in_slots(stored, view.anchor, 0), in_slots(fresh, view.anchor, 0), view.key)
 
 
-def _differences(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
+def differences(stored: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
     """The fresh rows that are new or changed, and the stored ones that no longer hold, marked as removed."""
     old, new = F.col("_old"), F.col("_new")
     before = stored.select(*key, F.struct(fresh.columns).alias("_old"))

@@ -4,24 +4,27 @@ Each keeps an alert table under its output folder. An alert appears in the batch
 withdrawn if a later batch changes the picture.
 """
 
+import math
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.signals import booked_between, is_live
-from txnrisk.functions.times import DAY, HOUR, MINUTE, clock_ticks, duration_text
+from txnrisk.functions.money import to_cents
+from txnrisk.functions.signals import booked_between, is_live, is_settled
+from txnrisk.functions.times import DAY, HOUR, MICROSECOND, MINUTE, clock_ticks, duration_text
 from txnrisk.operators import patterns
 from txnrisk.operators.patterns import DEVICE, STANDARD, RuleSettings
 from txnrisk.operators.skew import find_hot_keys, salted_join
-from txnrisk.operators.timeline import TIME, time_range
+from txnrisk.operators.timeline import TIME, around
+from txnrisk.sources.merge_table import MergeTable
 from txnrisk.sources.schemas import TRANSACTIONS
+from txnrisk.sources.skipping import among_values_of
 from txnrisk.sources.storage import checkpoint
 from txnrisk.sources.warehouse import Warehouse
-from txnrisk.streaming.feeds import in_range_of
-from txnrisk.streaming.incremental import MaintainedView, View
-from txnrisk.streaming.runner import CATCH_UP, Pace, RunningStream, append_to_table, for_each_batch, read_stream
+from txnrisk.streaming.incremental import MaintainedView, View, differences
+from txnrisk.streaming.runner import CATCH_UP, Pace, RunningStream, for_each_batch, read_stream
 
 WINDOW = ("window_start", "window_end")
 # How often a new window starts for the frequency, spend and device-sharing rules.
@@ -37,7 +40,7 @@ def high_frequency(
 
     def bursts(events: DataFrame) -> DataFrame:
         purchases = patterns.live_purchases(_near_busy_slots(events, settings), "merchant_id")
-        return patterns.bursts(_in_windows(purchases, settings.frequency_span, FREQUENCY_SLIDE), WINDOW, settings)
+        return patterns.bursts(in_windows(purchases, settings.frequency_span, FREQUENCY_SLIDE), WINDOW, settings)
 
     view = View(bursts, "account_id", "window_end", settings.frequency_span)
     return _maintain(_events(warehouse, pace, "merchant_id").where(is_live()), view, output, pace)
@@ -63,39 +66,41 @@ def impossible_travel(
 
 
 def spend_spike(
-    warehouse: Warehouse,
-    output: str,
-    pace: Pace = CATCH_UP,
-    settings: RuleSettings = STANDARD,
-    baseline_folder: str | None = None,
+    warehouse: Warehouse, output: str, pace: Pace = CATCH_UP, settings: RuleSettings = STANDARD
 ) -> RunningStream:
     """Accounts whose spend in a sliding day is far above their usual one.
 
-    The usual spend comes from the stored transactions, those in `baseline_folder` if it is given, as they stand when
-    the window last changes.
+    A settled purchase feeds the baselines of the month after its booking, so a late one reopens all those windows. They
+    are judged from a table of each account's totals, which has a few rows a day however busy the account is.
     """
+    step = math.gcd(settings.spend_span // MICROSECOND, SPEND_SLIDE // MICROSECOND) * MICROSECOND
+    view = View(partial(_spend_per_step, step=step), "account_id", "window_end", step, ["transaction_date"])
+    totals = MaintainedView(warehouse.spark, f"{output}/spend", view)
+    alerts = MergeTable(warehouse.spark, f"{output}/table", ["account_id", "window_end"])
 
-    def spikes(events: DataFrame) -> DataFrame:
-        stored = Warehouse(warehouse.spark, baseline_folder or warehouse.folder).transactions
-        if times := time_range(events):
-            first, last = times[0] - settings.baseline_days * DAY, times[1] + settings.spend_span
-            stored = stored.where(booked_between(first.date(), last.date()))
-        purchases = _in_windows(patterns.live_purchases(events), settings.spend_span, SPEND_SLIDE)
-        dated = purchases.withColumn("baseline_date", F.col("window_end").cast("date"))
-        spend = dated.groupBy("account_id", "baseline_date", *WINDOW).agg(*patterns.spend_totals())
-        baselines = patterns.spend_baselines_for(stored, dated, settings)
-        return patterns.spend_spikes(spend.join(baselines, ["account_id", "baseline_date"]), WINDOW, settings)
+    def handle(events: DataFrame, batch_id: int) -> None:
+        totals.apply(events, batch_id)
+        if alerts.batches.count() == 0:
+            alerts.merge(_spikes(totals.read(), settings), batch_id)
+        else:
+            alerts.merge(_spike_changes(events, totals.table, alerts, settings), batch_id)
 
-    view = View(spikes, "account_id", "window_end", settings.spend_span)
-    return _maintain(_events(warehouse, pace).where(is_live()), view, output, pace)
+    events = _events(warehouse, pace, "transaction_date").where(is_live())
+    return for_each_batch(events, handle, alerts.read, output, pace)
 
 
 def new_device_high_value(
     warehouse: Warehouse, output: str, pace: Pace = CATCH_UP, settings: RuleSettings = STANDARD
 ) -> RunningStream:
-    """Large purchases from newly seen devices. The only state is the ids already alerted on."""
-    alerts = patterns.new_device_purchases(read_stream(warehouse, TRANSACTIONS, pace), warehouse.devices, settings)
-    return append_to_table(alerts, output, pace)
+    """Large purchases from newly seen devices. The stream keeps no state: the alert table's key absorbs any copy."""
+    alerts = MergeTable(warehouse.spark, f"{output}/table", ["transaction_id"])
+
+    def handle(large: DataFrame, batch_id: int) -> None:
+        devices = warehouse.reopened().devices.where(among_values_of(large))
+        alerts.merge(patterns.new_device_purchases(large, devices, settings), batch_id)
+
+    events = _events(warehouse, pace, "channel").where(F.col("amount") > settings.high_value_above)
+    return for_each_batch(events, handle, alerts.read, output, pace)
 
 
 def shared_device(
@@ -108,17 +113,23 @@ def shared_device(
         reach = uses.groupBy(DEVICE).agg(F.count_distinct("account_id").alias("accounts"))
         candidates = reach.where(F.col("accounts") >= settings.shared_by_accounts)
         suspect = salted_join(uses, candidates, find_hot_keys(uses, DEVICE), "left_semi").distinct()
-        return patterns.shared_devices(_in_windows(suspect, settings.sharing_span, SHARING_SLIDE), WINDOW, settings)
+        return patterns.shared_devices(in_windows(suspect, settings.sharing_span, SHARING_SLIDE), WINDOW, settings)
 
     alerts = MaintainedView(warehouse.spark, output, View(shared, DEVICE, "window_end", settings.sharing_span))
 
     def handle(transactions: DataFrame, batch_id: int) -> None:
-        devices = in_range_of(warehouse.reopened().devices, transactions, "transaction_id")
+        devices = warehouse.reopened().devices.where(among_values_of(transactions))
         alerts.apply(checkpoint(patterns.device_uses(transactions, devices)), batch_id)
 
     return for_each_batch(_events(warehouse, pace), handle, alerts.read, output, pace)
 
 
+def in_windows(events: DataFrame, span: timedelta, slide: timedelta) -> DataFrame:
+    """Each event once for every `WINDOW` that holds it."""
+    windowed = events.withColumn("window", F.window(TIME, duration_text(span), duration_text(slide)))
+    return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+
+
 def _events(warehouse: Warehouse, pace: Pace, *details: str) -> DataFrame:
     stream = read_stream(warehouse, TRANSACTIONS, pace)
     return stream.select("transaction_id", "account_id", TIME, "amount", "transaction_status", *details)
@@ -132,9 +143,43 @@ def _near_busy_slots(events: DataFrame, settings: RuleSettings) -> DataFrame:
     return slotted.join(near, ["account_id", "slot"], "left_semi")
 
 
-def _in_windows(events: DataFrame, span: timedelta, slide: timedelta) -> DataFrame:
-    windowed = events.withColumn("window", F.window(TIME, duration_text(span), duration_text(slide)))
-    return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+def _spend_per_step(events: DataFrame, step: timedelta) -> DataFrame:
+    """Live and settled spend per account and booking date, in steps of which every sliding window is made up."""
+    purchases = in_windows(patterns.live_purchases(events, "transaction_date", "transaction_status"), step, step)
+    settled_cents = F.sum(F.when(is_settled(), to_cents("amount"))).alias("cents")
+    return purchases.groupBy("account_id", *WINDOW, "transaction_date").agg(*patterns.spend_totals(), settled_cents)
+
+
+def _spikes(totals: DataFrame, settings: RuleSettings) -> DataFrame:
+    steps = totals.withColumn(TIME, F.col("window_start"))
+    windows = in_windows(steps, settings.spend_span, SPEND_SLIDE)
+    dated = windows.withColumn("baseline_date", F.col("window_end").cast("date"))
+    sums = (F.sum(name).alias(name) for name in ("spend_cents", "txn_count_24h"))
+    spend = dated.groupBy("account_id", "baseline_date", *WINDOW).agg(*sums)
+    booked = steps.dropna(subset="cents").withColumn("day", F.col(TIME).cast("date"))
+    baselines = patterns.spend_baselines_for(booked, dated, settings)
+    return patterns.spend_spikes(spend.join(baselines, ["account_id", "baseline_date"]), WINDOW, settings)
+
+
+def _spike_changes(events: DataFrame, totals: MergeTable, alerts: MergeTable, settings: RuleSettings) -> DataFrame:
+    """Judge again, for each account of a batch, the windows that hold its events or whose baselines they feed."""
+    booked, baseline = F.col("transaction_date").cast("timestamp_ntz"), settings.baseline_days * DAY
+    last_fed = F.greatest(F.col(TIME) + F.lit(settings.spend_span), booked + F.lit(baseline + DAY))
+    stretches = F.min(F.least(TIME, booked)).alias("first"), F.max(last_fed).alias("last")
+    reopened = checkpoint(events.groupBy("account_id").agg(*stretches))
+    span = reopened.agg(F.min("first"), F.max("last")).first()
+    if span[0] is None:
+        return alerts.read(F.lit(False))
+
+    def within_reopened(windows: DataFrame) -> DataFrame:
+        is_reopened = F.col("window_end").between(F.col("first"), F.col("last"))
+        return windows.join(reopened, "account_id").where(is_reopened).select(windows.columns)
+
+    accounts = among_values_of(reopened, "account_id")
+    in_span = around(span, settings.spend_span, timedelta(0), "window_end")
+    needed = totals.read(accounts & (in_span | booked_between(span[0].date() - baseline, span[1].date())))
+    fresh = _spikes(checkpoint(needed.join(reopened, "account_id", "left_semi")), settings)
+    return differences(within_reopened(alerts.read(accounts & in_span)), within_reopened(fresh), list(alerts.key))
 
 
 def _maintain(events: DataFrame, view: View, output: str, pace: Pace) -> RunningStream:

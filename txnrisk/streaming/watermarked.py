@@ -1,8 +1,8 @@
 """The two card-testing rules for when seconds count.
 
 These keep their working set in Spark's state store, so a micro-batch costs only as much as its own rows, and a
-watermark keeps that state small. The price is that a transaction later than `lateness` may be missed; the streams in
-`rules`, which miss nothing, are the record.
+watermark keeps that state small. The price is that a transaction later than `lateness` may be missed, unless a
+backfill recovers it; the streams in `rules`, which miss nothing, are the record.
 """
 
 from datetime import datetime, timedelta
@@ -10,18 +10,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import flag
+from txnrisk.functions.frames import stacked
 from txnrisk.functions.signals import is_live
 from txnrisk.functions.times import MICROSECOND, MINUTE, boundaries_between, duration_text, moment
 from txnrisk.operators import patterns
 from txnrisk.operators.patterns import STANDARD, RuleSettings
 from txnrisk.operators.timeline import TIME
+from txnrisk.sources.merge_table import MergeTable
 from txnrisk.sources.schemas import TRANSACTIONS
+from txnrisk.sources.storage import checkpoint
 from txnrisk.sources.warehouse import Warehouse
-from txnrisk.streaming.rules import FREQUENCY_SLIDE
-from txnrisk.streaming.runner import CATCH_UP, Pace, RunningStream, append_to_table, read_stream
+from txnrisk.streaming.incremental import Footprint, History
+from txnrisk.streaming.rules import FREQUENCY_SLIDE, WINDOW, in_windows
+from txnrisk.streaming.runner import CATCH_UP, Pace, RunningStream, append_to_table, for_each_batch, read_stream
 
 LATENESS = 10 * MINUTE
 _EPOCH = datetime(1970, 1, 1)
+_ON_TIME = "on_time_count"
 
 
 def high_frequency(
@@ -40,6 +46,49 @@ def high_frequency(
     return append_to_table(alerts.select("account_id", *bounds, *alerts.columns[2:]), output, pace)
 
 
+def high_frequency_with_backfill(
+    warehouse: Warehouse,
+    output: str,
+    pace: Pace = CATCH_UP,
+    settings: RuleSettings = STANDARD,
+    lateness: timedelta = LATENESS,
+) -> RunningStream:
+    """Bursts in a sliding hour with state bounded by `lateness`, yet with none lost.
+
+    The state store holds one count of on-time purchases per open window. A purchase that was posted too late, or whose
+    window has closed, is set aside in a table. A window whose count is too high, or which has a purchase set aside, is
+    then summed exactly from the stored transactions; `raised_by` says whether the on-time ones sufficed.
+    """
+    window_key, span = ["account_id", "window_start"], settings.frequency_span
+    on_time = F.col("posted_at") <= F.col(TIME) + F.lit(lateness)
+    set_aside = History(warehouse.spark, f"{output}/late", "account_id")
+    alerts = MergeTable(warehouse.spark, f"{output}/table", window_key)
+
+    live = read_stream(warehouse, TRANSACTIONS, pace).where(is_live())
+    window = F.window("instant", duration_text(span), duration_text(FREQUENCY_SLIDE))
+    counts = _watermarked(live.where(on_time), TIME, "instant", lateness).groupBy("account_id", window).count()
+    counts = counts.select("account_id", _clock_time("window.start").alias("window_start"), "count")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
+        counted, arrived = batch.dropna(subset="count"), batch.where(F.col("count").isNull()).select(live.columns)
+        missed = in_windows(arrived.where(on_time), span, FREQUENCY_SLIDE).join(counted, window_key, "left_anti")
+        set_aside.append(arrived.where(~on_time).union(missed.select(live.columns)).distinct(), batch_id)
+
+        footprint = Footprint.of(arrived, "account_id")
+        late = in_windows(set_aside.near(footprint, span, live.schema), span, FREQUENCY_SLIDE)
+        reopened = late.where(footprint.near(timedelta(0), span, "window_end")).select(window_key)
+        suspects = counted.where(F.col("count") > settings.max_transactions).select(window_key).union(reopened)
+        stored = warehouse.reopened().transactions.where(footprint.near(span, span))
+        purchases = patterns.live_purchases(stored.withColumn(_ON_TIME, flag(on_time)), "merchant_id", _ON_TIME)
+        recounted = in_windows(purchases, span, FREQUENCY_SLIDE).join(suspects, window_key, "left_semi")
+        found = patterns.bursts(recounted, WINDOW, settings, [_ON_TIME])
+        raised_by = F.when(F.col(_ON_TIME) > settings.max_transactions, "stream").otherwise("backfill")
+        alerts.merge(found.select(*found.columns[:-2], raised_by.alias("raised_by"), *found.columns[-2:]), batch_id)
+
+    return for_each_batch(stacked([counts, live]), handle, alerts.read, output, pace, output_mode="update")
+
+
 def probe_then_large(
     warehouse: Warehouse,
     output: str,
