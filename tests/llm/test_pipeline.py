@@ -1,5 +1,3 @@
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,7 +57,7 @@ def test_a_repeated_row_of_nulls_has_a_defined_fate(spark, corpus_dir, stage, st
     assert stage(spark, with_clashing_columns(nulls), corpus_dir).count() == staying
 
 
-def test_the_whole_run_keeps_a_sample_of_distinct_documents(spark):
-    sample = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+def test_the_whole_run_keeps_a_sample_of_distinct_documents(spark, small_sample_dir):
+    sample = corpus_pipeline.run(spark, small_sample_dir).collect()
 
     assert 40 < len({row.text for row in sample}) == len(sample) < 140

@@ -157,9 +157,9 @@ def _scan(shipped: pa.Table, order: int) -> Column:
 def _with_escapes(grams: DataFrame, order: int) -> DataFrame:
     """Add the `score` of each context and byte, seen or not, by descending the trie a level at a time.
 
-    A row's `escaped` is the log probability of its byte once its context has been escaped from. A longer context's bytes
-    are all among a shorter one's, so only those of the context just left need excluding. Every window and every join
-    key here has at most 256 rows.
+    A row's `escaped` is the log probability of its byte once its context has been escaped from. A longer context's
+    bytes are all among a shorter one's, so only those of the context just left need excluding. Every window and every
+    join key here has at most 256 rows.
     """
     level = None
     for depth in range(order + 1):

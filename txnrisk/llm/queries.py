@@ -105,7 +105,6 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LOWER = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_SPACE_WORD = r"'[^\x20\x09-\x0D]+'"
 _PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
 URL_VERDICTS_SQL = f"""
