@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.llm.corpus import odd_documents, table, unordered, with_clashing_columns
-from txnrisk.llm.pseudonyms import FORMATS, pseudonymise
+from txnrisk.llm.pseudonyms import ANY_LONG_NUMBER, FORMATS, pseudonymise
 
 # The key and all personal data here are made up for the tests.
 KEY = "test key"
@@ -16,17 +16,19 @@ VALUES = {
     "DE89370400440532013000": "iban",
     "4111 1111 1111 1111": "card",
     "4111111111111111": "card",
-    "4111111111111112": "account",
     "219-09-9999": "ssn",
     "+1 (017) 555-0142": "phone",
     "017-555-0142": "phone",
+    "(017) 555 0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+49 (30) 2312-5000": "phone",
     "192.0.2.45": "ip",
     "1984-02-29": "date",
     "02/29/1984": "date",
     "29.02.1984": "date",
 }
-INVALID = "2023-02-29 1850-01-01 300.1.1.1 01.2.3.4 1.2.3.4.5 666-12-3456 DE00370400440532013000 3.14159265358979 a@b"
+INVALID = """4111111111111112 2023-02-29 1850-01-01 300.1.1.1 01.2.3.4 1.2.3.4.5 666-12-3456 DE00370400440532013000
+    3.14159265358979 a@b"""
 TEXT = "É " + "; ".join(VALUES) + ". " + INVALID
 
 
@@ -51,7 +53,7 @@ def test_pseudonyms_are_valid_and_link_across_layouts(result):
     new = {TEXT[found.start : found.end]: found.replacement for found in result.pseudonyms}
     iban, day = new["DE89370400440532013000"], datetime.fromisoformat(new["1984-02-29"])
 
-    assert _passes_luhn(new["4111111111111111"]) and not _passes_luhn(new["4111111111111112"])
+    assert _passes_luhn(new["4111111111111111"])
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.ip_address(new["192.0.2.45"])
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
@@ -66,18 +68,23 @@ def test_the_key_restores_every_text_so_no_two_values_share_a_pseudonym(spark):
         (doc, f"{day} 10.{doc % 256}.{doc // 2}.7 {doc * 2 + 1:03}-01-0001 {doc * 977:016} u{doc}@a.bc")
         for doc, day in enumerate(days)
     ]
-    hidden = pseudonymise(table(spark, docs), KEY).collect()
+    formats = [*FORMATS, ANY_LONG_NUMBER]
+    hidden = pseudonymise(table(spark, docs), KEY, formats).collect()
 
-    restored = pseudonymise(table(spark, hidden), KEY, reverse=True)
+    restored = pseudonymise(table(spark, hidden), KEY, formats, reverse=True)
 
-    assert {row.n_pseudonyms for row in hidden} == {5, len(VALUES)}
+    assert {row.n_pseudonyms for row in hidden} == {5, len(VALUES) + 1}
     assert unordered(restored.select("doc_id", "text").collect()) == unordered(docs)
 
 
 def test_another_key_gives_other_pseudonyms_and_no_python_runs(spark, result):
-    other = pseudonymise(table(spark, [(1, TEXT)]), "another", [form for form in FORMATS if form.kind == "card"])
+    cards = [form for form in FORMATS if form.kind == "card"]
 
-    assert [found.replacement in result.text for found in other.first().pseudonyms] == [False, False]
+    other = pseudonymise(table(spark, [(1, TEXT)]), "another", [*cards, ANY_LONG_NUMBER])
+
+    numbers = [found.replacement.replace(" ", "") for found in other.first().pseudonyms]
+    assert [_passes_luhn(number) for number in numbers] == [True, True, False]
+    assert not any(number in result.text for number in numbers)
     assert not re.search("Python|Arrow|Exchange", other._jdf.queryExecution().executedPlan().toString())
 
 

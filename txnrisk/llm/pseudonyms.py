@@ -64,10 +64,10 @@ def _email(value: Column, permute: Permute) -> Column:
 
 
 def _card(value: Column, permute: Permute) -> Column:
-    return F.when(_luhn_remainder(_digits(value)) == 0, _account(value, permute))
+    return F.when(_luhn_remainder(_digits(value)) == 0, _long_number(value, permute))
 
 
-def _account(value: Column, permute: Permute) -> Column:
+def _long_number(value: Column, permute: Permute) -> Column:
     """The last digit keeps the Luhn remainder, so card numbers map to card numbers and other numbers never do."""
 
     def checked(body: Column) -> Column:
@@ -136,6 +136,8 @@ def _date(layout: str, value: Column, permute: Permute) -> Column:
 
 
 _LONG_NUMBER = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
+_INTERNATIONAL_PHONE = r"\+\d{1,3} ?\(\d{1,4}\)(?:[ -]?\d){6,10}|\+\d(?:[ -]?\d){7,14}"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 
 # Where several formats fit a value, the first for which it is valid applies.
@@ -143,22 +145,23 @@ FORMATS = (
     Format("email", _MAILBOX + r"{1,64}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}", _email, f"(?<!{_MAILBOX})", ""),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
     Format("card", _LONG_NUMBER, _card),
-    Format("account", _LONG_NUMBER, _account),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
+    Format("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _phone),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd"), after=r"(?!\d)"),
     Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "MM/dd/yyyy")),
     Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dd.MM.yyyy")),
 )
+# Add this after the others to cover mistyped card numbers too, at the price of order numbers and timestamps.
+ANY_LONG_NUMBER = Format("number", _LONG_NUMBER, _long_number)
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, reverse: bool = False) -> DataFrame:
     """Replace the personal data in `text`, or with `reverse` restore it, and add `n_pseudonyms` and `pseudonyms`.
 
-    Each pseudonym has its `start` and `end` in characters from 0, its `replacement` and its `kind`. A value that fails
-    validation stays as it is, except that a card-like number with a wrong check digit is still somebody's `account`.
-    Null and empty texts stay as they are, repeated rows each get the same result, and other columns are carried along.
+    Each pseudonym has its `start` and `end` in characters from 0, its `replacement` and its `kind`. Values that fail
+    validation, and null and empty texts, stay as they are. Repeated rows each get the same result, and other columns
+    are carried along.
     """
     if not key:
         raise ValueError("Pseudonyms need a secret key")
