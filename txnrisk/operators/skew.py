@@ -44,21 +44,8 @@ def hot_rows_limit(spark: SparkSession) -> int:
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Count the rows of each key, in one job that reads one column. Pass rows straight from a scan where possible."""
-    return hot_keys_among(rows.groupBy(column).count(), column, "count")
-
-
-def hot_keys_among(counts: DataFrame, column: str, count: str) -> HotKeys:
-    """The hot keys, from a table that already holds each key's number of rows."""
-    spark = counts.sparkSession
-    limit = hot_rows_limit(spark)
-    largest = (
-        counts.where(F.col(column).isNotNull() & (F.col(count) > limit))
-        .orderBy(F.desc(count))
-        .limit(MAX_HOT_KEYS)
-        .select(column, F.least(F.ceil(F.col(count) / limit), F.lit(MAX_SALTS)).alias("_salts"))
-        .toArrow()
-    )
-    return HotKeys(column, spark.createDataFrame(largest) if largest.num_rows else None)
+    largest = _salts(rows.groupBy(column).count(), column, "count").toArrow()
+    return HotKeys(column, rows.sparkSession.createDataFrame(largest) if largest.num_rows else None)
 
 
 def salted_join(
@@ -101,7 +88,7 @@ class Lookup:
         rows = checkpoint_as_table(rows)
         size, most_uses = rows.agg(F.count("*"), F.max(uses or F.lit(1))).first()
         needs_salt = min(size, most_uses or 0) > hot_rows_limit(rows.sparkSession)
-        return cls(rows, size, hot_keys_among(rows, key, uses) if needs_salt else HotKeys(key, None))
+        return cls(rows, size, HotKeys(key, checkpoint_as_table(_salts(rows, key, uses)) if needs_salt else None))
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """The facts with their key's row: by broadcast if the table is small, and otherwise by a salted shuffle."""
@@ -116,3 +103,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     if head.num_rows > max_rows:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def _salts(counts: DataFrame, column: str, count: str) -> DataFrame:
+    """The `salts` of `HotKeys`, from a table with each key's number of rows."""
+    limit = hot_rows_limit(counts.sparkSession)
+    return (
+        counts.where(F.col(column).isNotNull() & (F.col(count) > limit))
+        .orderBy(F.desc(count))
+        .limit(MAX_HOT_KEYS)
+        .select(column, F.least(F.ceil(F.col(count) / limit), F.lit(MAX_SALTS)).alias("_salts"))
+    )

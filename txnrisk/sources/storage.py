@@ -1,5 +1,7 @@
 """The cluster's shared folder, and look-ups on any Hadoop file system."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -9,13 +11,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. A local session that names none gets one until the process ends."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on storage that all executors share")
         folder = tempfile.mkdtemp(prefix="txnrisk-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
