@@ -26,10 +26,11 @@ def once_per_transaction(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["transaction_id"])
 
 
-def biometric_features(session_links: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The measures of each transaction's session, and two signs of an account takeover."""
+def biometric_features(session_links: DataFrame, sessions: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The session measures of each transaction, or of `only` some, and two signs of an account takeover."""
     hot = find_hot_keys(session_links, "session_id")
-    linked = once_per_transaction(salted_join(session_links, sessions.dropDuplicates(["session_id"]), hot))
+    links = _limited_to(session_links, only)
+    linked = once_per_transaction(salted_join(links, sessions.dropDuplicates(["session_id"]), hot))
     pasted_in_haste = (F.col("copy_paste_event_count") > 0) & (
         F.col("session_duration_seconds") < STUFFING_SESSION_SECONDS
     )
@@ -41,12 +42,12 @@ def biometric_features(session_links: DataFrame, sessions: DataFrame) -> DataFra
     )
 
 
-def device_features(devices: DataFrame, account_countries: DataFrame) -> DataFrame:
-    """Device attributes, for accounts with a billing country.
+def device_features(devices: DataFrame, account_countries: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The device attributes of each transaction, or of `only` some, for accounts with a billing country.
 
     The feed's own country mismatch is wrong at times, so it is worked out anew against the billing country.
     """
-    located = salted_join(devices, account_countries, find_hot_keys(devices, "account_id"))
+    located = salted_join(_limited_to(devices, only), account_countries, find_hot_keys(devices, "account_id"))
     return once_per_transaction(located).select(
         "transaction_id",
         "device_fingerprint_id",
@@ -111,6 +112,10 @@ def enriched_transactions(
     )
 
 
+def _limited_to(feed: DataFrame, transactions: DataFrame | None) -> DataFrame:
+    return feed if transactions is None else feed.join(transactions, "transaction_id", "left_semi")
+
+
 def _as_risk_features(scores: DataFrame) -> DataFrame:
     renamed = scores.withColumnsRenamed(EXTERNAL_RISK_NAMES)
     return renamed.withColumn("ext_risk_band", external_risk_band("ext_composite_score"))
