@@ -16,6 +16,11 @@ from txnrisk.sources.storage import checkpoint
 _MAX_BROADCAST_RANGES = 500_000
 
 
+def in_ranges(partitioned: DataFrame) -> DataFrame:
+    """Add the `_range` of rows partitioned by range. Its bounds come from a sample, so a checkpoint pins them."""
+    return checkpoint(partitioned.withColumn("_range", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
@@ -23,7 +28,7 @@ def running_totals(
 
     Rows that tie in `order` share a range, so reduce large ties to one row first.
     """
-    ranges = _in_ranges(rows.repartitionByRange(*by, *order))
+    ranges = in_ranges(rows.repartitionByRange(*by, *order))
     # A window needs its rows dealt by range. Dealing by the range's number, not its hash, gives each a task of its own.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_range = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -43,7 +48,7 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     keys = [*by, *order, "_origin"]
     ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Within a partition these numbers are consecutive.
-    ranges = _in_ranges(ordered.withColumns({"_number": F.monotonically_increasing_id(), "_one": F.lit(1)}))
+    ranges = in_ranges(ordered.withColumns({"_number": F.monotonically_increasing_id(), "_one": F.lit(1)}))
     counted = _with_totals_of_earlier_ranges(ranges, by, ["_one"], F.min("_number").alias("_first"))
     position = F.col("running__one") + F.col("_number") - F.col("_first")
     return counted.select(*rows.columns, position.alias("position"), F.col("total__one").alias("group_size"))
@@ -72,11 +77,6 @@ def quantile(step: int, steps: int, value: str = "value") -> Column:
     return low + (high - low) * F.max(scaled_position % steps) / steps
 
 
-def _in_ranges(partitioned: DataFrame) -> DataFrame:
-    """Range bounds come from a sample. The checkpoint pins them, so that every reader sees the same `_range`."""
-    return checkpoint(partitioned.withColumn("_range", F.spark_partition_id()))
-
-
 def _with_totals_of_earlier_ranges(
     ranges: DataFrame, by: Sequence[str], columns: Sequence[str], *per_range: Column
 ) -> DataFrame:

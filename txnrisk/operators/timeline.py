@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import flag
 from txnrisk.functions.frames import stacked
-from txnrisk.functions.times import HOUR, MICROSECOND, clock_ticks, moment
+from txnrisk.functions.times import MICROSECOND, clock_ticks, moment
+from txnrisk.operators.ordering import in_ranges
 from txnrisk.operators.skew import HotKeys
 from txnrisk.sources.storage import checkpoint
 
@@ -77,10 +78,11 @@ def consecutive_pairs(rows: DataFrame, hot: HotKeys, tie_break: str = "transacti
 
     pairs = neighbours(hot.ordinary_rows(rows).repartition(key).distinct(), key)
     if hot:
-        in_cells = _with_cells(_timed(checkpoint(hot.hot_rows(rows).distinct())), key, HOUR // MICROSECOND)
-        ends = in_cells.groupBy(key, "_cell").agg(F.min(event).alias("head"), F.max(event).alias("first"))
-        across_cells = ends.select(key, "first", F.lead("head").over(Window.partitionBy(key).orderBy("_cell")))
-        pairs = pairs.union(neighbours(in_cells, key, "_cell")).union(across_cells)
+        # Ranges of time and tie-break split a hot key even where all its rows share one instant.
+        ranges = in_ranges(hot.hot_rows(rows).distinct().repartitionByRange(key, TIME, tie_break))
+        ends = ranges.groupBy(key, "_range").agg(F.min(event).alias("head"), F.max(event).alias("first"))
+        across_ranges = ends.select(key, "first", F.lead("head").over(Window.partitionBy(key).orderBy("_range")))
+        pairs = pairs.union(neighbours(ranges, key, "_range")).union(across_ranges)
     return pairs.where(F.col("second").isNotNull())
 
 
