@@ -1,13 +1,11 @@
 """The command line: `python -m txnrisk <job> --option value ...`. Each job's parameters are its options."""
 
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.command_line import CommandLine
 from txnrisk.functions.times import MINUTE
 from txnrisk.ml.training import TreeSettings
 from txnrisk.ml.tuning import Search
@@ -15,7 +13,6 @@ from txnrisk.operators import quality
 from txnrisk.operators.evaluation import THRESHOLD
 from txnrisk.plans import alerts, features, model_review, modelling, preparation, reports, study
 from txnrisk.plans.decisions import run_decisions
-from txnrisk.session import build_session
 from txnrisk.sources import schemas
 from txnrisk.sources.csv import read_frame_csv
 from txnrisk.sources.sinks import write_table, write_tables
@@ -23,7 +20,6 @@ from txnrisk.sources.warehouse import Warehouse, read_parquet
 from txnrisk.streaming import chargebacks, decisions, feeds, rules, watermarked
 from txnrisk.streaming.runner import Pace
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
 STREAMS = {
     "high-frequency": rules.high_frequency,
     "probe-then-large": rules.probe_then_large,
@@ -65,12 +61,8 @@ OPTION_HELP = {
     "trials": "how many settings to try",
     "version": "the model version",
 }
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
-
-
-def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    JOBS[function.__name__.replace("_", "-")] = function
-    return function
+_COMMAND_LINE = CommandLine("txnrisk", "Card-fraud jobs on Apache Spark.", OPTION_HELP, {"stream": STREAMS})
+job, main = _COMMAND_LINE.job, _COMMAND_LINE.main
 
 
 @job
@@ -322,15 +314,6 @@ def stream_actions(spark: SparkSession, data: str, model: str, output: str, inte
     return decisions.rules_then_model(Warehouse(spark, data), model, output, Pace(interval)).result()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    name = options.pop("job")
-    try:
-        JOBS[name](build_session(f"txnrisk {name}"), **options).show(truncate=40)
-    except schemas.SchemaError as error:
-        raise SystemExit(f"txnrisk {name}: {error}") from error
-
-
 def _frame(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".csv"):
         return read_frame_csv(spark, path)
@@ -340,20 +323,3 @@ def _frame(spark: SparkSession, path: str) -> DataFrame:
 def _tree_settings(spark: SparkSession, path: str, trees: int) -> TreeSettings:
     settings = TreeSettings.read(spark, path) if path else TreeSettings()
     return replace(settings, n_trees=trees or settings.n_trees)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="txnrisk", description="Card-fraud jobs on Apache Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in JOBS.items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for option in list(inspect.signature(function).parameters.values())[1:]:
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_PARSERS.get(option.annotation, option.annotation),
-                choices=STREAMS if option.name == "stream" else None,
-                required=option.default is option.empty,
-                default=option.default,
-                help=OPTION_HELP[option.name],
-            )
-    return parser
