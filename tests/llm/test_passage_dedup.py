@@ -46,6 +46,15 @@ def test_a_text_that_repeats_one_word_keeps_its_first_stretch(spark):
     assert found.text.split() == ["spam"] * 40
 
 
+def test_a_very_long_text_loses_tens_of_thousands_of_separate_lines(spark):
+    footer, lines = prose(1, 25) + "\n", [f"{number} {prose(number + 2, 20)}\n" for number in range(30_000)]
+    docs = table(spark, [(1, footer), (2, footer.join(lines))])
+
+    found = remove_repeated_passages(docs, LINES_ONLY).where("doc_id = 2").first()
+
+    assert (len(found.removed), found.text) == (len(lines) - 1, "".join(lines))
+
+
 def test_odd_rows_come_back_unchanged_with_their_other_columns(spark):
     found = remove_repeated_passages(with_clashing_columns(table(spark, odd_documents()))).collect()
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import let
 
+_BLOCK_CHARS = 512
+
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value combined with all before it. Doubling the reach at each step avoids copying the array per element."""
@@ -45,8 +47,21 @@ def covered(spans: Column) -> Column:
 
 
 def without(text: Column, spans: Column) -> Column:
-    """The text less the characters of spans that are in order and do not overlap."""
+    """The text less the characters of spans that are in order and do not overlap.
+
+    Spark finds a character by walking from the start of its string. The text is therefore cut into blocks once, and
+    each piece is taken from its own blocks, so that the cost follows the text's length and not length times spans.
+    """
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text)))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
+
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = ((offset / _BLOCK_CHARS).cast("int") for offset in (start, end))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(around, start % _BLOCK_CHARS + 1, end - start)
+
+    def joined(blocks: Column) -> Column:
+        return F.array_join(F.zip_with(starts, ends, lambda start, end: piece(blocks, start, end)), "")
+
+    cut_up = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    return F.when(F.size(spans) > 0, let(cut_up, joined)).otherwise(text)
