@@ -15,12 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import shuffles_released
 from txnrisk.llm.text import Words, chunks, lists, offsets, per_text
 from txnrisk.operators.skew import Lookup
+from txnrisk.sources.sinks import read_json, write_json
 from txnrisk.sources.storage import checkpoint_as_table
 
 ORDER = 4
@@ -40,6 +41,15 @@ class LanguageModel:
     counts: DataFrame
     order: int
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder. Its order is written last, so an interrupted save cannot be loaded."""
+        self.counts.write.parquet(f"{path}/counts")
+        write_json(self.counts.sparkSession, {"order": self.order}, f"{path}/settings.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        return cls(spark.read.parquet(f"{path}/counts"), read_json(spark, f"{path}/settings.json")["order"])
+
 
 def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     """Count every `text`, with A-Z lower-cased. Null is an empty text, and a repeated row counts each time."""

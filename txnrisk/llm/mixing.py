@@ -44,11 +44,12 @@ class Mixture:
     max_local_cells: int = 200_000
 
 
-def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
+def with_tokens_and_topic(docs: DataFrame, topics: int = 8, keep_given: bool = False) -> DataFrame:
     """Add `n_tokens`, the white-space words, and a rough `topic` for a corpus that has no topic labels.
 
     The vocabulary is hashed into `topics` parts, and a text's topic is the part with most of its longer words, the
-    lowest in a tie. A null or empty text has no tokens, and one without a longer word has a null topic.
+    lowest in a tie. A null or empty text has no tokens, and one without a longer word has a null topic. With
+    `keep_given`, a column of either name that the documents have already stays as it is.
     """
 
     def describe(texts: list[bytes]) -> dict[str, object]:
@@ -59,7 +60,8 @@ def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
         return {"n_tokens": words.counts, "topic": pa.array(votes.argmax(axis=1), mask=~votes.any(axis=1))}
 
     described = per_text("n_tokens long, topic long", describe)("text")
-    return with_fields(docs, described, lambda own: {"n_tokens": own["n_tokens"], "topic": own["topic"]})
+    names = [name for name in ("n_tokens", "topic") if not (keep_given and name in docs.columns)]
+    return with_fields(docs, described, lambda own: {name: own[name] for name in names})
 
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

@@ -18,8 +18,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.documents import document_key
+from txnrisk.llm.documents import document_key, with_match
 from txnrisk.llm.text import per_text
+from txnrisk.sources.storage import checkpoint_as_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SEGMENT_CHARS = 256
@@ -119,6 +120,22 @@ def token_trees(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return built.select("document", _total(F.col("tree")).alias("n_tokens"), "tree")
 
 
+def with_edit_log(docs: DataFrame, log: DataFrame) -> DataFrame:
+    """Add each row's `edits` from a log that has a `doc_id`, `start`, `end` and `replacement` per edit.
+
+    A repeated entry counts once, and insertions at one place are ordered by their text. Entries with a null or unknown
+    id are ignored, and a document without entries gets null.
+    """
+    edit = F.struct("start", "end", "replacement")
+    by_document = log.dropna(subset="doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+    return with_match(docs, F.col("doc_id"), by_document, lambda own: {"edits": own["edits"]})
+
+
+def count_before_and_after(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`apply_edits` for documents that have no stored trees yet: these are built first, in the shared folder."""
+    return apply_edits(docs, checkpoint_as_table(token_trees(docs, tokenizer)), tokenizer)
+
+
 def apply_edits(docs: DataFrame, trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Apply each row's `edits`, an array of `start`, `end` and `replacement`, and update its count from its tree.
 
