@@ -21,7 +21,6 @@ def test_a_query_matches_its_sql(spark, sample_dir, query, sql):
     [
         (queries.substring_dedup, "n_removed_chars"),
         (queries.pii_pseudonyms, "n_pseudonyms"),
-        (queries.token_counts_after_edits, "n_edits"),
         (queries.source_mixing, "selected"),
         (queries.line_dedup, "removed_lines"),
         (queries.quality_rules, "failed_rules"),

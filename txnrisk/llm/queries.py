@@ -1,20 +1,19 @@
-"""Each corpus operator with its production settings, over the tables of one folder."""
+"""The corpus operators with their production settings, over the tables of one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import language_model, mixing, quality, token_counts
+from txnrisk.llm import language_model, mixing, quality
 from txnrisk.llm.decontamination import benchmark_overlap
 from txnrisk.llm.documents import read_table
 from txnrisk.llm.line_dedup import remove_similar_lines
 from txnrisk.llm.near_dedup import near_duplicate_groups
 from txnrisk.llm.passage_dedup import remove_repeated_passages
-from txnrisk.llm.pseudonyms import pseudonymise
+from txnrisk.llm.pseudonyms import KEY_SETTING, pseudonymise
 from txnrisk.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
 from txnrisk.session import small_table
 from txnrisk.sources.storage import checkpoint_as_table
 
-KEY_SETTING = "spark.txnrisk.pseudonymSecret"
 # Anyone can reverse pseudonyms made with this key. Set your own before the texts leave your hands.
 PUBLIC_TRIAL_KEY = "public trial key"
 
@@ -48,15 +47,6 @@ def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymise(_texts(spark, data_dir), spark.conf.get(KEY_SETTING, PUBLIC_TRIAL_KEY))
 
 
-def token_counts_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's tokens as it stands and once it is pseudonymised, and how little had to be encoded again."""
-    docs, tokenizer = _texts(spark, data_dir), token_counts.Tokenizer()
-    trees = checkpoint_as_table(token_counts.token_trees(docs, tokenizer))
-    found = pseudonymise(docs.withColumn("original", F.col("text")), spark.conf.get(KEY_SETTING, PUBLIC_TRIAL_KEY))
-    edits = found.select("doc_id", F.col("original").alias("text"), F.col("pseudonyms").alias("edits"))
-    return token_counts.apply_edits(edits, trees, tokenizer).drop("tree", "edited_text")
-
-
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance and draw for half the tokens, with flatter source, language and topic shares."""
     described = mixing.with_tokens_and_topic(read_table(spark, data_dir, "documents"))
