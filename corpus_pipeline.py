@@ -5,6 +5,8 @@ tables. It reads and returns the five columns of a document, so any other column
 empty table passes through every stage as an empty table, and no text is too long for any of them.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from txnrisk.llm.decontamination import drop_contaminated
 from txnrisk.llm.documents import COLUMNS, read_table, shuffles_released
 from txnrisk.llm.line_dedup import remove_similar_lines
 from txnrisk.llm.near_dedup import drop_near_duplicates
-from txnrisk.sources.storage import checkpoint_as_table
+from txnrisk.sources.storage import matching_paths, new_shared_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +60,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each one's result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, storing each one's result as Parquet for the next.
+
+    Results go to `work_dir`, by default a new folder in the shared one. Given the folder of a run that was stopped,
+    this takes up the stages that it finished, so use another folder for other input. Nothing there is ever replaced.
+    """
+    docs, work_dir = read_table(spark, sf_dir, "documents"), work_dir or new_shared_folder(spark, "corpus")
     with shuffles_released(spark):
-        for _, stage in STAGES:
-            docs = checkpoint_as_table(stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            finished = matching_paths(spark, f"{work_dir}/{name}/*/_SUCCESS")
+            path = min(finished).removesuffix("/_SUCCESS") if finished else f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            if not finished:
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
