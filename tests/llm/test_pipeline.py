@@ -57,6 +57,24 @@ def test_a_repeated_row_of_nulls_has_a_defined_fate(spark, corpus_dir, stage, st
     assert stage(spark, with_clashing_columns(nulls), corpus_dir).count() == staying
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str, condition: str) -> tuple:
+        return name, lambda _, docs, __: started.append(name) or docs.where(condition)
+
+    first, failing = stage("first", "doc_id < 3"), stage("second", "assert_true(doc_id < 0, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id > 0")])
+
+    resumed = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+
+    assert started == ["first", "second", "second"]
+    assert sorted(row.doc_id for row in resumed.collect()) == [1, 2]
+
+
 def test_the_whole_run_keeps_a_sample_of_distinct_documents(spark, small_sample_dir):
     sample = corpus_pipeline.run(spark, small_sample_dir).collect()
 
