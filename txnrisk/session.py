@@ -1,7 +1,8 @@
-"""Session defaults, and two helpers that work on a session."""
+"""Session defaults, and helpers that work on a session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -31,6 +32,19 @@ def build_session(name: str = "txnrisk", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while. Other threads of the session see them too, so pass only those that tune a plan."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A few records, such as a model's coefficients, as a DataFrame. Going through Arrow starts no Python worker."""
     schema = StructType.fromDDL(columns)

@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.times import dated_between
-from txnrisk.session import run_together
+from txnrisk.session import configured, run_together
 from txnrisk.sources.storage import matching_paths
 
+# Writing costs time per file as well as per byte, so many small dates should still be spread over all cores.
+_SPREAD_SMALL_DATES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# By default Spark starts a task for every folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def partition_path(**values: object) -> str:
     """`name=value/...`, escaped so that a value can never point outside its table."""
@@ -52,12 +57,15 @@ def replace_dates(
     files = f"{path}/{column}=*/part-*"
     earlier = {file for file in matching_paths(spark, files) if first <= _partition_date(file) <= last}
     writer = rows.hint("rebalance", column).sortWithinPartitions(column, *order).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
+    with configured(spark, _SPREAD_SMALL_DATES):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
     if earlier:
         emptied = set(map(_partition_date, earlier.intersection(matching_paths(spark, files))))
         nothing = rows.drop(column).limit(0)
         run_together(spark, [partial(write_table, nothing, f"{path}/{column}={day}") for day in emptied])
-    return spark.read.schema(rows.schema).parquet(path).where(dated_between(column, first, last)).select(rows.columns)
+    with configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where(dated_between(column, first, last)).select(rows.columns)
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
