@@ -4,6 +4,7 @@ import random
 import pytest
 
 from tests.llm.corpus import lowered, odd_documents, prose, space_words, table, unordered, with_clashing_columns
+from txnrisk.llm import near_dedup
 from txnrisk.llm.documents import read_table
 from txnrisk.llm.near_dedup import MinHashSettings, drop_near_duplicates, near_duplicate_groups
 from txnrisk.llm.queries import minhash_dedup
@@ -45,6 +46,25 @@ def test_groups_match_comparing_all_pairs(request, session, block):
     assert unordered(found.drop("document").collect()) == unordered(_by_comparing_all_pairs(docs))
 
 
+@pytest.mark.parametrize("bare_template", [False, True])
+def test_pages_of_one_template_keep_their_few_links_without_meeting_each_other(spark, monkeypatch, bare_template):
+    template = prose(1, 100)
+    texts = [f"{template} {prose(10 + page, 20 if page % 9 == 0 else 40)}" for page in range(300)]
+    texts += [f"{text} and more" for text in texts[:8]] + [template] * bare_template
+    docs, connect_tiles, texts_sent = list(enumerate(texts)), near_dedup._connect_tiles, []
+
+    def counted(members, settings):
+        texts_sent.append(members.count())
+        return connect_tiles(members, settings)
+
+    monkeypatch.setattr(near_dedup, "_connect_tiles", counted)
+    found = near_duplicate_groups(table(spark, docs), MinHashSettings(block_documents=20))
+
+    assert unordered(found.drop("document").collect()) == unordered(_by_comparing_all_pairs(docs))
+    _, sent_to_other_blocks = texts_sent
+    assert sent_to_other_blocks < 2 * len(docs)
+
+
 def test_the_query_matches_comparing_all_pairs_on_the_sample(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
 

@@ -1,12 +1,14 @@
 """What the corpus operators share: a document's identity, and adding results to a table of any shape."""
 
 import string
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.session import configured
+
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -57,12 +59,6 @@ def with_match(rows: DataFrame, key: Column, table: DataFrame, fields: Fields) -
     return joined.withColumns(dict(fields(F.col(name)))).drop(name)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop a step's shuffle files once its table is stored, so that disks hold one step's at a time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return configured(spark, {_SHUFFLE_CLEANUP: "true"})

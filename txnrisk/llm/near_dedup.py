@@ -9,9 +9,12 @@
    sets. It skips pairs that are connected already, and reports one root per node, never the pairs.
 5. A large neighbourhood is dealt into blocks that each hold the hub. Whatever connects to the hub there is settled.
    Only the remaining strays go on to meet the other blocks, so no link is lost and no task grows with a group.
+6. Where strays are many, as among pages of one template, the shingles that only one member has are counted first. They
+   bound every overlap exactly, which rules out most members without comparing them.
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +29,9 @@ from txnrisk.operators.graph import connected_components
 from txnrisk.operators.skew import Lookup
 from txnrisk.sources.storage import checkpoint_as_table
 
+# Up to this many blocks of strays, meeting the whole neighbourhood costs less than counting its private shingles.
+_FEW_BLOCKS = 2
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -144,40 +150,98 @@ def _in_shared_lists(postings: DataFrame, *aggregates: Column) -> DataFrame:
 
 def _links(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Edges that connect exactly the nodes that confirmed pairs connect."""
+    members = candidates.withColumns({"hub": F.explode("hubs"), "root": F.col("node")})
+    sizes = _per_hub(members, _blocks(F.lit(True), settings).alias("blocks"))
+    everywhere = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile = F.explode(everywhere.otherwise(F.array(_block_among("blocks"))))
+    roots = checkpoint_as_table(_connect_tiles(sizes.join(members, "node").withColumn("tile", tile), settings))
+
+    split = roots.where(F.col("blocks") > 1).distinct().withColumn("seeking", F.col("root") != F.col("hub"))
+    unsettled = _unsettled(split, settings)
+    crowded = unsettled.rows.where(F.col("seeking_blocks") > _FEW_BLOCKS).select("hub", "members")
+    if unsettled.size and not crowded.isEmpty():
+        split = _with_fewer_seekers(split, Lookup.of(crowded, "hub", uses="members"), candidates, settings)
+        unsettled = _unsettled(split, settings)
+    if unsettled.size:
+        members = unsettled.join(split, "node").join(candidates.select("node", "text", "signature"), "node")
+        roots = roots.union(_connect_tiles(_in_block_pairs(members), settings))
+    return roots.select("node", F.col("root").alias("neighbour")).distinct()
 
-    def blocks(chosen: Column) -> Column:
-        by_count = F.count_if(chosen) / settings.block_documents
-        by_size = F.sum(F.when(chosen, F.col("n_shingles"))) / settings.block_shingles
-        return F.least(F.ceil(F.greatest(by_count, by_size)), F.count_if(chosen))
 
-    def block_among(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count))
+def _per_hub(members: DataFrame, *aggregates: Column, having: Column | str = "true") -> Lookup:
+    totals = members.groupBy("hub").agg(F.count("*").alias("members"), *aggregates)
+    return Lookup.of(totals.where(having), "hub", uses="members")
+
+
+def _blocks(chosen: Column, settings: MinHashSettings) -> Column:
+    """An aggregate: how many blocks the chosen members fill."""
+    by_count = F.count_if(chosen) / settings.block_documents
+    by_size = F.sum(F.when(chosen, F.col("n_shingles"))) / settings.block_shingles
+    return F.least(F.ceil(F.greatest(by_count, by_size)), F.count_if(chosen))
+
+
+def _block_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
 
-    members = candidates.withColumns({"hub": F.explode("hubs"), "root": F.col("node")})
-    sizes = members.groupBy("hub").agg(blocks(F.lit(True)).alias("blocks"), F.count("*").alias("members"))
-    everywhere = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = Lookup.of(sizes, "hub", uses="members").join(members, "node")
-    dealt = dealt.withColumn("tile", F.explode(everywhere.otherwise(F.array(block_among("blocks")))))
-    roots = checkpoint_as_table(_connect_tiles(dealt, settings))
 
-    split, strays = roots.where(F.col("blocks") > 1).distinct(), F.col("root") != F.col("hub")
-    sizes = split.groupBy("hub").agg(
-        blocks(strays).alias("stray_blocks"), blocks(~strays).alias("settled_blocks"), F.count("*").alias("members")
+def _unsettled(members: DataFrame, settings: MinHashSettings) -> Lookup:
+    """The hubs with members that are `seeking` links in other blocks, and how many blocks those and the rest fill."""
+    seeking = _blocks(F.col("seeking"), settings).alias("seeking_blocks")
+    waiting = F.greatest(_blocks(~F.col("seeking"), settings), F.lit(1)).alias("waiting_blocks")
+    return _per_hub(members, seeking, waiting, having=F.col("seeking_blocks") > 0)
+
+
+def _in_block_pairs(members: DataFrame) -> DataFrame:
+    """Each member once per `tile`: a block of seekers meets every other block, and no two waiting blocks meet."""
+    seeking, seeking_blocks = F.col("seeking"), F.col("seeking_blocks")
+    own = F.when(seeking, _block_among("seeking_blocks")).otherwise(seeking_blocks + _block_among("waiting_blocks"))
+    met = seeking_blocks + F.when(seeking, F.col("waiting_blocks")).otherwise(0)
+    return (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .where(F.col("other") != own)
+        .withColumn("tile", F.sort_array(F.array(own, "other")))
     )
-    unsettled = Lookup.of(sizes.where(F.col("stray_blocks") > 0), "hub", uses="members")
-    if unsettled.size:
-        after_strays = F.col("stray_blocks") + block_among("settled_blocks")
-        own = F.when(strays, block_among("stray_blocks")).otherwise(after_strays)
-        met = F.col("stray_blocks") + F.when(strays, F.col("settled_blocks")).otherwise(0)
-        paired = (
-            unsettled.join(split, "node")
-            .join(candidates.select("node", "text", "signature"), "node")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
-            .where(F.col("other") != own)
-            .withColumn("tile", F.sort_array(F.array(own, "other")))
-        )
-        roots = roots.union(_connect_tiles(paired, settings))
-    return roots.select("node", F.col("root").alias("neighbour")).distinct()
+
+
+def _with_fewer_seekers(
+    members: DataFrame, crowded: Lookup, candidates: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """The members that can still link, with `seeking` set for at least one end of every link that may be missing.
+
+    A pair's overlap lacks the private shingles of both. So the smaller set of a linked pair is open: it would have
+    enough left to link with a set of its own size. Whatever could not link even with the smallest open set is dropped.
+    Every missing link has both a stray end and an open end, so it is enough for the fewer of the two kinds to seek.
+    """
+
+    def could_link_with(size: str) -> Column:
+        overlap = F.col("n_shingles") - F.coalesce("private", F.lit(0))
+        return 100 * overlap >= settings.min_percent * (F.col("n_shingles") + F.col(size) - overlap)
+
+    texts = candidates.select("node", "text").join(crowded.join(members, "node"), "node", "left_semi")
+    bounded = members.join(_private_shingles(texts, settings.shingle_words), "node", "left")
+    bounded = checkpoint_as_table(bounded.withColumn("open", could_link_with("n_shingles")))
+    smallest = _per_hub(bounded, F.min(F.when(F.col("open"), F.col("n_shingles"))).alias("smallest_open"))
+    hopeful = smallest.join(bounded, "node").where(could_link_with("smallest_open")).drop("members")
+    choice = _per_hub(hopeful, (F.count_if("open") < F.count_if("seeking")).alias("fewer_open"))
+    seeking = F.when(F.col("fewer_open"), F.col("open")).otherwise(F.col("seeking"))
+    return choice.join(hopeful, "node").withColumn("seeking", seeking).select(members.columns)
+
+
+def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """How many `private` shingles, which no other of the texts holds, each `node` has; no row if it has none."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch["node"].to_numpy()
+            for chunk in chunks(batch["text"]):
+                sets, (own, nodes) = _shingle_sets(chunk, width), np.split(nodes, [len(chunk)])
+                shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                holder = np.repeat(own, list(map(len, sets)))[first]
+                yield pa.record_batch({"shingle": shingles.view(np.int64), "node": holder, "holders": holders})
+
+    tallies = texts.mapInArrow(tally, "shingle long, node long, holders long")
+    held = tallies.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+    return held.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
 
 
 def _connect_tiles(members: DataFrame, settings: MinHashSettings) -> DataFrame:
