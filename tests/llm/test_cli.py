@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, table, unordered
+from txnrisk import command_line
 from txnrisk.llm import cli, language_model
 from txnrisk.llm.pseudonyms import KEY_SETTING, pseudonymise
 from txnrisk.llm.token_counts import Tokenizer
@@ -38,7 +39,9 @@ def documents(stored) -> str:
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+
     def run_job(job: str, **options: object) -> str:
         output = str(tmp_path / job)
         arguments = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
