@@ -65,6 +65,21 @@ def test_pages_of_one_template_keep_their_few_links_without_meeting_each_other(s
     assert sent_to_other_blocks < 2 * len(docs)
 
 
+def test_a_text_among_templated_pages_keeps_its_only_link_in_another_large_group(spark):
+    template = prose(1, 130)
+    texts = [f"{template} {prose(10 + page, 30)}" for page in range(50)]
+    for seed in range(100, 104):
+        words = prose(seed, 400).split()
+        texts += [" ".join([*words[:at], "changed", *words[at + 1 :]]) for at in range(20, 380, 6)]
+        # The text with the template added is close enough to the original, but to no variant and no page.
+        texts += [" ".join(words), " ".join([*words, template])]
+    docs = list(enumerate(texts))
+
+    found = near_duplicate_groups(table(spark, docs), MinHashSettings(block_documents=12))
+
+    assert unordered(found.drop("document").collect()) == unordered(_by_comparing_all_pairs(docs))
+
+
 def test_the_query_matches_comparing_all_pairs_on_the_sample(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
 

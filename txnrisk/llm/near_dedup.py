@@ -160,7 +160,10 @@ def _links(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
     unsettled = _unsettled(split, settings)
     crowded = unsettled.rows.where(F.col("seeking_blocks") > _FEW_BLOCKS).select("hub", "members")
     if unsettled.size and not crowded.isEmpty():
-        split = _with_fewer_seekers(split, Lookup.of(crowded, "hub", uses="members"), candidates, settings)
+        marked = Lookup.of(crowded, "hub", uses="members").join(split, "node", "left")
+        in_crowd = F.col("members").isNotNull()
+        crowds, others = (marked.where(side).select(split.columns) for side in (in_crowd, ~in_crowd))
+        split = _with_fewer_seekers(crowds, candidates, settings).union(others)
         unsettled = _unsettled(split, settings)
     if unsettled.size:
         members = unsettled.join(split, "node").join(candidates.select("node", "text", "signature"), "node")
@@ -203,21 +206,21 @@ def _in_block_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_fewer_seekers(
-    members: DataFrame, crowded: Lookup, candidates: DataFrame, settings: MinHashSettings
-) -> DataFrame:
+def _with_fewer_seekers(members: DataFrame, candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The members that can still link, with `seeking` set for at least one end of every link that may be missing.
 
     A pair's overlap lacks the private shingles of both. So the smaller set of a linked pair is open: it would have
     enough left to link with a set of its own size. Whatever could not link even with the smallest open set is dropped.
     Every missing link has both a stray end and an open end, so it is enough for the fewer of the two kinds to seek.
+
+    Shingles are private among these members only, so the bound says nothing about their links under other hubs.
     """
 
     def could_link_with(size: str) -> Column:
         overlap = F.col("n_shingles") - F.coalesce("private", F.lit(0))
         return 100 * overlap >= settings.min_percent * (F.col("n_shingles") + F.col(size) - overlap)
 
-    texts = candidates.select("node", "text").join(crowded.join(members, "node"), "node", "left_semi")
+    texts = candidates.select("node", "text").join(members, "node", "left_semi")
     bounded = members.join(_private_shingles(texts, settings.shingle_words), "node", "left")
     bounded = checkpoint_as_table(bounded.withColumn("open", could_link_with("n_shingles")))
     smallest = _per_hub(bounded, F.min(F.when(F.col("open"), F.col("n_shingles"))).alias("smallest_open"))
