@@ -40,6 +40,19 @@ def test_a_passage_inside_different_lines_goes_from_all_but_its_first_document(s
         assert len(text[start:end].split()) >= max(40, len(passages[doc_id % 20].split()) - 20)
 
 
+def test_a_passage_goes_to_its_very_ends_even_if_its_middle_came_first_elsewhere(strained):
+    docs, expected = [], []
+    for number in range(20):
+        words = prose(500 + number, 62 + 5 * number).split()
+        passage, middle, doc = " ".join(words), " ".join(words[6:-6]), 3 * number
+        docs += [(doc, middle), (doc + 1, f"a{doc} {passage} b{doc}"), (doc + 2, f"c{doc} {passage} d{doc}")]
+        expected += [docs[doc], (doc + 1, docs[doc + 1][1].replace(middle, "")), (doc + 2, f"c{doc}  d{doc}")]
+
+    found = remove_repeated_passages(table(strained, docs)).select("doc_id", "text")
+
+    assert unordered(found.collect()) == unordered(expected)
+
+
 def test_a_text_that_repeats_one_word_keeps_its_first_stretch(spark):
     found = remove_repeated_passages(table(spark, [(1, " ".join(["spam"] * 500))])).first()
 

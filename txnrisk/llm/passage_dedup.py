@@ -2,7 +2,8 @@
 
 A passage pasted into the middle of a line changes that line's digest, so line hashing alone cannot see it. Stretches of
 words are therefore hashed as units too, and go through the same grouping. They are chosen by winnowing (Schleimer,
-Wilkerson and Aiken, 2003), which picks the same stretches from a long enough passage wherever it stands.
+Wilkerson and Aiken, 2003), which picks the same stretches from a long enough passage wherever it stands. These may
+stop short of the passage's ends, so a second grouping compares every stretch around the outermost matches.
 """
 
 import re
@@ -10,26 +11,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import as_column
 from txnrisk.llm.documents import document_key, shuffles_released, with_match
 from txnrisk.llm.spans import covered, merged, without
-from txnrisk.llm.text import ALPHANUMERIC, Words, lists, offsets, per_text
+from txnrisk.llm.text import ALPHANUMERIC, Words, chunks, lists, offsets, per_text
 from txnrisk.operators.skew import Lookup
 from txnrisk.sources.storage import checkpoint_as_table
 
 LINES = rb"\n"
 PARAGRAPHS = rb"\n\s*\n"
 
+# `word` is the number of words before a stretch in its text, and null for a line or paragraph.
+_UNITS = "array<struct<digest long, start int, end int, word int>>"
+
 
 @dataclass(frozen=True)
 class Units:
     """Units end at the `separator` pattern, and those of under `min_words` words, such as headings, always stay.
 
-    Wherever `passage_words` words repeat, stretches of `stretch_words` cover them but for at most the difference at
-    either end. Set `passage_words` to None to hash nothing but whole lines or paragraphs.
+    Wherever `passage_words` words repeat, stretches of `stretch_words` cover them from the first word to the last. A
+    shorter repeat goes too if winnowing picks a stretch of it in both places. Set `passage_words` to None to hash
+    nothing but whole lines or paragraphs.
     """
 
     separator: bytes = LINES
@@ -37,6 +42,11 @@ class Units:
     passage_words: int | None = 50
     stretch_words: int = 40
 
+    @property
+    def reach(self) -> int:
+        """How many words a repeat can run on beyond its outermost winnowed stretch."""
+        return self.passage_words - self.stretch_words
+
 
 def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | str = "doc_id") -> DataFrame:
     """Cut from `text` each unit that occurs earlier: by `rank`, then `doc_id`, null first for both, then by position.
@@ -48,18 +58,16 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Colu
     earlier document that its first unit was `seen_in`. Null and empty texts stay as they are. Repeated rows are one
     document, and each gets its result. Other columns are carried along.
     """
-    split = per_text("units array<struct<digest long, start int, end int>>", lambda texts: _units(texts, units))
+    split = per_text(f"units {_UNITS}", lambda texts: _units(texts, units))
+    ranked = docs.select(as_column(rank).alias("rank"), document_key(), "text")
     with shuffles_released(docs.sparkSession):
-        hashed = docs.select(as_column(rank).alias("rank"), document_key(), split("text")["units"].alias("units"))
-        found = checkpoint_as_table(hashed).select("rank", "document", F.inline("units"))
-        digests = Lookup.of(found.groupBy("digest").count().where(F.col("count") > 1), "digest", uses="count")
-        repeated = checkpoint_as_table(digests.join(found, "document").drop("count"))
-
-        earliest = repeated.groupBy("digest").agg(F.min(F.struct("rank", "document", "start", "end")).alias("first"))
-        ranked = Lookup(checkpoint_as_table(earliest), digests.size, digests.hot).join(repeated, "document")
-        # Within the document that keeps a unit, only what lies beyond that occurrence goes.
-        kept_until = F.when(F.col("document") == F.col("first.document"), F.col("first.end"))
-        later = ranked.withColumn("start", F.greatest("start", kept_until)).where(F.col("start") < F.col("end"))
+        repeated, firsts = _repeats(ranked, split("text")["units"])
+        later = _later(repeated, firsts)
+        if units.passage_words:
+            outermost = Lookup.of(_outermost(later, units), "digest")
+            matches = Lookup(outermost.rows, outermost.size, firsts.hot).join(repeated, "document")
+            anchors = matches.groupBy("document").agg(F.collect_set("word").alias("anchors"))
+            later = later.union(_later(*_repeats(ranked.join(anchors, "document"), _around_anchors(units))))
         span = F.struct("start", "end", F.col("first.document.doc_id").alias("seen_in"))
         removals = checkpoint_as_table(later.groupBy("document").agg(merged(F.collect_set(span)).alias("spans")))
 
@@ -70,13 +78,76 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Colu
     return with_match(docs, document_key(), removals, cut)
 
 
+def _repeats(ranked: DataFrame, units: Column) -> tuple[DataFrame, Lookup]:
+    """Every occurrence of the units that occur several times, and the `first` one by `digest`."""
+    hashed = ranked.select("rank", "document", units.alias("units"))
+    found = checkpoint_as_table(hashed).select("rank", "document", F.inline("units"))
+    digests = Lookup.of(found.groupBy("digest").count().where(F.col("count") > 1), "digest", uses="count")
+    repeated = checkpoint_as_table(digests.join(found, "document").drop("count"))
+    earliest = repeated.groupBy("digest").agg(F.min(F.struct("rank", "document", "start", "end")).alias("first"))
+    return repeated, Lookup(checkpoint_as_table(earliest), digests.size, digests.hot)
+
+
+def _later(repeated: DataFrame, firsts: Lookup) -> DataFrame:
+    """The part to cut of each occurrence after the first, and whether that is the `whole` of it."""
+    # Within the document that keeps a unit, only what lies beyond that occurrence goes.
+    start = F.greatest("start", F.when(F.col("document") == F.col("first.document"), F.col("first.end")))
+    parts = firsts.join(repeated, "document").withColumn("whole", start == F.col("start")).withColumn("start", start)
+    return parts.where(F.col("start") < F.col("end"))
+
+
+def _outermost(later: DataFrame, units: Units) -> DataFrame:
+    """The `digest` of each cut stretch that may have an uncut word within its reach."""
+    word, in_order = F.col("word"), Window.partitionBy("document").orderBy("word")
+    cut = F.when(F.col("whole"), word)
+    before = word - F.min(cut).over(in_order.rangeBetween(-units.stretch_words, 0))
+    after = F.max(cut).over(in_order.rangeBetween(0, units.stretch_words)) - word
+    enclosed = F.coalesce((before >= units.reach) & (after >= units.reach), F.lit(False))
+    stretches = later.where(word.isNotNull()).select("document", "word", "digest", "whole").distinct()
+    return stretches.withColumn("enclosed", enclosed).where(~F.col("enclosed")).select("digest").distinct()
+
+
+def _around_anchors(units: Units) -> Column:
+    """Every stretch of `text` that starts within reach of one of the words in `anchors`."""
+
+    def stretches(texts: list[bytes], anchors: pa.ListArray) -> pa.ListArray:
+        words = Words.of(texts, ALPHANUMERIC)
+        at = np.repeat(words.bounds[:-1], anchors.value_lengths().to_numpy()) + anchors.flatten().to_numpy()
+        near = np.zeros(len(words.starts), bool)
+        for step in range(-units.reach, units.reach + 1):
+            near.put(at + step, True, mode="clip")
+        _, first_word, digests = words.shingles(units.stretch_words)
+        chosen = near[first_word]
+        return _by_text(texts, words, [_placed(words, first_word[chosen], digests[chosen], units)])
+
+    @F.arrow_udf(_UNITS)
+    def apply(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+        parts = []
+        for chunk in chunks(texts):
+            parts.append(stretches(chunk, anchors[: len(chunk)]))
+            anchors = anchors[len(chunk) :]
+        return pa.concat_arrays(parts)
+
+    return apply("text", "anchors")
+
+
 def _units(texts: list[bytes], units: Units) -> dict[str, pa.Array]:
     words = Words.of(texts, ALPHANUMERIC)
-    origins = offsets([len(text) + 1 for text in texts])[:-1] + 1
-    parts = [_separated(texts, origins, words, units)]
+    parts = [_separated(texts, words, units)]
     if units.passage_words:
         parts.append(_stretches(words, units))
-    digests, starts, ends = (np.concatenate(column) for column in zip(*parts))
+    return {"units": _by_text(texts, words, parts)}
+
+
+def _origins(texts: list[bytes]) -> np.ndarray:
+    """The first byte of each text in the `data` of their words."""
+    return offsets([len(text) + 1 for text in texts])[:-1] + 1
+
+
+def _by_text(texts: list[bytes], words: Words, parts: list[tuple[np.ndarray, ...]]) -> pa.ListArray:
+    """The units of each text in order, with their offsets in its characters."""
+    origins = _origins(texts)
+    digests, starts, ends, places = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(starts)
     text = np.searchsorted(origins, starts[order], side="right") - 1
     continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 2)
@@ -89,24 +160,26 @@ def _units(texts: list[bytes], units: Units) -> dict[str, pa.Array]:
         "digest": digests[order].view(np.int64),
         "start": characters(starts[order]) - zero,
         "end": characters(ends[order]) - zero,
+        "word": pa.array(places[order].astype(np.int32), mask=places[order] < 0),
     }
-    return {"units": lists(pa.record_batch(fields).to_struct_array(), np.bincount(text, minlength=len(texts)))}
+    return lists(pa.record_batch(fields).to_struct_array(), np.bincount(text, minlength=len(texts)))
 
 
-def _separated(texts: list[bytes], origins: np.ndarray, words: Words, units: Units) -> tuple[np.ndarray, ...]:
-    """The digest, first byte and end of each line or paragraph with enough words."""
+def _separated(texts: list[bytes], words: Words, units: Units) -> tuple[np.ndarray, ...]:
+    """The digest, first byte and end of each line or paragraph with enough words, and -1 for its `word`."""
     starts, ends = [], []
-    for text, origin in zip(texts, origins.tolist()):
+    for text, origin in zip(texts, _origins(texts).tolist()):
         cuts = [origin + separator.end() for separator in re.finditer(units.separator, text)]
         starts += [origin, *cuts]
         ends += [*cuts, origin + len(text)]
     bounds = np.searchsorted(words.starts, [*starts, len(words.data)])
     long_enough = np.diff(bounds) >= max(units.min_words, 1)
-    return words.digests(bounds)[long_enough], np.array(starts)[long_enough], np.array(ends)[long_enough]
+    columns = words.digests(bounds), np.array(starts), np.array(ends), np.full(len(starts), -1)
+    return tuple(column[long_enough] for column in columns)
 
 
 def _stretches(words: Words, units: Units) -> tuple[np.ndarray, ...]:
-    """The digest, first byte and end of each stretch whose digest is the least within some passage."""
+    """Each stretch whose digest is the least within some passage."""
     text, first_word, digests = words.shingles(units.stretch_words)
     choices = units.passage_words - units.stretch_words + 1
     passages = max(len(digests) - choices + 1, 0)
@@ -115,5 +188,10 @@ def _stretches(words: Words, units: Units) -> tuple[np.ndarray, ...]:
     chosen = np.zeros(len(digests), bool)
     for step in range(choices):
         chosen[step : step + passages] |= within_a_text & (digests[step : step + passages] == least)
-    first_word = first_word[chosen]
-    return digests[chosen], words.starts[first_word], words.ends[first_word + units.stretch_words - 1]
+    return _placed(words, first_word[chosen], digests[chosen], units)
+
+
+def _placed(words: Words, first_word: np.ndarray, digests: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
+    """The digest, first byte, end and `word` of the stretches that start at these words."""
+    places = first_word - words.bounds[np.searchsorted(words.bounds, first_word, side="right") - 1]
+    return digests, words.starts[first_word], words.ends[first_word + units.stretch_words - 1], places
