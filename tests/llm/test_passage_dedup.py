@@ -1,5 +1,6 @@
 from tests.llm.corpus import odd_documents, prose, table, unordered, with_clashing_columns
 from txnrisk.llm.passage_dedup import PARAGRAPHS, Units, remove_repeated_passages
+from txnrisk.llm.queries import substring_dedup
 
 LINES_ONLY = Units(min_words=1, passage_words=None)
 
@@ -16,6 +17,20 @@ def test_line_hashing_matches_a_pass_through_the_corpus_in_order(strained):
     assert unordered(found.collect()) == unordered(expected)
 
 
+def test_the_query_cuts_repeated_lines_of_any_length_like_a_pass_in_order(spark, tmp_path):
+    lines = [prose(length, length) + "\n" for length in range(1, 26)]
+    docs = [(doc, "".join(f"{doc} {at}\n{lines[(doc * 7 + at * at) % 25]}" for at in range(6))) for doc in range(40)]
+    table(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    seen, expected = set(), []
+    for doc_id, text in docs:
+        staying = [line for line in text.splitlines(True) if not (line in seen or seen.add(line))]
+        expected.append((doc_id, "".join(staying)))
+
+    found = substring_dedup(spark, str(tmp_path)).select("doc_id", "text")
+
+    assert unordered(found.collect()) == unordered(expected)
+
+
 def test_the_best_ranked_paragraph_stays_and_offsets_refer_to_the_original(spark):
     rows = [(1, "héad\n\nOne, two\nTHREE!\n\ntail", 9), (2, "one two  three", 5)]
     docs = table(spark, rows, "doc_id long, text string, crawled int")

@@ -78,7 +78,7 @@ def dedup_lines(spark: SparkSession, documents: str, output: str, max_edits: int
 
 @job
 def dedup_passages(spark: SparkSession, documents: str, output: str, units: str = "lines") -> DataFrame:
-    """Cut the long lines or paragraphs, and the passages inside them, that came earlier."""
+    """Cut the lines or paragraphs, and the passages inside them, that came earlier."""
     docs = spark.read.parquet(documents)
     return _cleaned(docs, passage_dedup.remove_repeated_passages(docs, passage_dedup.Units(UNITS[units])), output)
 

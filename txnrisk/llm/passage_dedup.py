@@ -30,7 +30,7 @@ _UNITS = "array<struct<digest long, start int, end int, word int>>"
 
 @dataclass(frozen=True)
 class Units:
-    """Units end at the `separator` pattern, and those of under `min_words` words, such as headings, always stay.
+    """Units end at the `separator` pattern. Those without a word always stay; raise `min_words` to spare headings.
 
     Wherever `passage_words` words repeat, stretches of `stretch_words` cover them from the first word to the last. A
     shorter repeat goes too if winnowing picks a stretch of it in both places. Set `passage_words` to None to hash
@@ -38,7 +38,7 @@ class Units:
     """
 
     separator: bytes = LINES
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
     stretch_words: int = 40
 

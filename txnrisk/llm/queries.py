@@ -32,7 +32,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and passages that came earlier, and where they stood."""
+    """Each document without the lines and passages that came earlier, and where they stood."""
     return remove_repeated_passages(_texts(spark, data_dir))
 
 
