@@ -36,7 +36,12 @@ class Footprint:
         return cls(among_values_of(events, entity), [day[1:] for day in days])
 
     def near(self, before: timedelta, after: timedelta, time: str = TIME) -> Column:
-        return self.entities & any_of([around(span, before, after, time) for span in self.spans])
+        """Spans that meet once widened become one, so a row is tested per gap in the batch and not per day of it."""
+        stretches: list[tuple[datetime, datetime]] = []
+        for first, last in sorted(self.spans):
+            continues = stretches and first - stretches[-1][1] <= before + after
+            stretches.append((stretches.pop()[0] if continues else first, last))
+        return self.entities & any_of([around(stretch, before, after, time) for stretch in stretches])
 
     def reaches(self, month: date, reach: timedelta) -> bool:
         reached = (((first - reach).date(), (last + reach).date()) for first, last in self.spans)
