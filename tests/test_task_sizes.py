@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.tables import as_frame, txn
 from txnrisk.operators.velocity import velocity_features
+from txnrisk.plans import features
 from txnrisk.sources.schemas import TRANSACTIONS
+from txnrisk.sources.sinks import replace_dates
+from txnrisk.sources.warehouse import Warehouse
 
 YEAR = date(2024, 1, 1), date(2024, 12, 31)
 
@@ -29,3 +32,19 @@ def test_velocity_windows_are_dealt_by_the_number_of_rows(spark, narrow):
     per_task = dealt.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts()
     assert per_task.max() < 200
     assert_same_rows(dealt, velocity_features(as_frame(spark, TRANSACTIONS, rows), *YEAR))
+
+
+def test_feature_extraction_widens_its_shuffles_only_while_it_writes(spark, narrow, awkward_dir, tmp_path, monkeypatch):
+    expected = features.extract_features(Warehouse(spark, awkward_dir), f"{tmp_path}/plain", *YEAR, YEAR[1])
+    partitions = []
+
+    def watched(*arguments):
+        partitions.append(int(narrow.conf.get("spark.sql.shuffle.partitions")))
+        return replace_dates(*arguments)
+
+    monkeypatch.setattr(features, "replace_dates", watched)
+    stored = features.extract_features(Warehouse(narrow, awkward_dir), f"{tmp_path}/wide", *YEAR, YEAR[1])
+
+    assert partitions[0] >= expected.count() / 100 > 1
+    assert narrow.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_same_rows(stored, expected)
