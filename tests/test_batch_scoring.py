@@ -3,6 +3,8 @@
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
+from tests.compare import assert_same_rows
+from txnrisk.ml import explain
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming import decisions
 
@@ -21,3 +23,9 @@ def test_every_raw_transaction_of_a_stream_is_scored(warehouse, trees_path, tmp_
     actions = decisions.rules_then_model(warehouse, trees_path, str(tmp_path)).result()
 
     assert actions.where("probability between 0 and 1").count() == warehouse.transactions.distinct().count()
+
+
+def test_explanations_carry_the_probability_that_scoring_gives(warehouse, trees, trees_path):
+    frame, columns = warehouse.modelling_frame, ["transaction_id", "probability"]
+
+    assert_same_rows(explain.explain(trees_path, frame).select(columns), trees.score(frame.distinct()).select(columns))
