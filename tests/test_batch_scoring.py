@@ -29,3 +29,11 @@ def test_explanations_carry_the_probability_that_scoring_gives(warehouse, trees,
     frame, columns = warehouse.modelling_frame, ["transaction_id", "probability"]
 
     assert_same_rows(explain.explain(trees_path, frame).select(columns), trees.score(frame.distinct()).select(columns))
+
+
+def test_streamed_decisions_carry_the_score_that_scoring_gives(warehouse, trees, trees_path, tmp_path):
+    columns = ["transaction_id", "probability", "model_score"]
+
+    decided = decisions.model_decisions(warehouse, trees_path, str(tmp_path)).result()
+
+    assert_same_rows(decided.select(columns), trees.score(warehouse.modelling_frame.distinct()).select(columns))
