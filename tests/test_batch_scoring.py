@@ -5,9 +5,13 @@ from pyspark.ml.classification import GBTClassificationModel
 
 from tests.compare import assert_same_rows
 from txnrisk.ml import explain
+from txnrisk.ml.training import TreeSettings
+from txnrisk.queries import models
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming import decisions
 
+ONE_TREE = TreeSettings(n_trees=1, max_depth=2)
+
 
 @pytest.fixture(autouse=True)
 def without_row_by_row_scoring(monkeypatch):
@@ -37,3 +41,9 @@ def test_streamed_decisions_carry_the_score_that_scoring_gives(warehouse, trees,
     decided = decisions.model_decisions(warehouse, trees_path, str(tmp_path)).result()
 
     assert_same_rows(decided.select(columns), trees.score(warehouse.modelling_frame.distinct()).select(columns))
+
+
+def test_a_retrained_model_is_judged_on_every_later_month(spark, small_sample_dir):
+    months = models.warehouse_retrain_out_of_time(spark, small_sample_dir, ONE_TREE).collect()
+
+    assert sorted(row.month.month for row in months) == [7, 8, 9, 10, 11, 12]
