@@ -47,3 +47,10 @@ def test_a_retrained_model_is_judged_on_every_later_month(spark, small_sample_di
     months = models.warehouse_retrain_out_of_time(spark, small_sample_dir, ONE_TREE).collect()
 
     assert sorted(row.month.month for row in months) == [7, 8, 9, 10, 11, 12]
+
+
+def test_a_challenger_is_judged_on_later_rows(spark, small_sample_dir):
+    (comparison,) = models.challenger_retrain_job(spark, small_sample_dir, ONE_TREE).collect()
+
+    assert comparison.test_rows > 0
+    assert 0 <= comparison.challenger_fpr_pct <= 100
