@@ -54,3 +54,9 @@ def test_a_challenger_is_judged_on_later_rows(spark, small_sample_dir):
 
     assert comparison.test_rows > 0
     assert 0 <= comparison.challenger_fpr_pct <= 100
+
+
+def test_importance_is_taken_over_every_transaction(warehouse, trees_path):
+    importance = explain.feature_importance(explain.explain(trees_path, warehouse.modelling_frame)).collect()
+
+    assert [row.explained_rows for row in importance] == [warehouse.modelling_frame.distinct().count()] * 20
