@@ -60,3 +60,10 @@ def test_importance_is_taken_over_every_transaction(warehouse, trees_path):
     importance = explain.feature_importance(explain.explain(trees_path, warehouse.modelling_frame)).collect()
 
     assert [row.explained_rows for row in importance] == [warehouse.modelling_frame.distinct().count()] * 20
+
+
+def test_the_reasons_for_the_top_fraud_add_up_to_its_log_odds(spark, small_sample_dir):
+    reasons = models.explain_top_fraud(spark, small_sample_dir, ONE_TREE).collect()
+
+    assert len(reasons) == 15
+    assert reasons[0].base_value + sum(row.attribution for row in reasons) == pytest.approx(reasons[0].log_odds)
