@@ -1,7 +1,7 @@
 """Retraining stores only what it goes on to read."""
 
 from txnrisk.ml.training import TreeSettings
-from txnrisk.plans import modelling
+from txnrisk.plans import model_review, modelling
 from txnrisk.queries import models
 from txnrisk.sources.storage import checkpoint
 
@@ -16,3 +16,12 @@ def test_retraining_leaves_out_the_columns_that_no_feature_uses(spark, small_sam
 
     assert not {"device_fingerprint", "transaction_timestamp"} & set(stored[0].columns)
     assert stored[0].count() >= months[0].train_rows + sum(month.txn_count for month in months)
+
+
+def test_a_challenge_stores_no_row_between_its_cutoff_and_its_run_date(spark, small_sample_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(model_review, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+
+    (comparison,) = models.challenger_retrain_job(spark, small_sample_dir, ONE_TREE).collect()
+
+    assert stored[0].where("transaction_date < '2024-10-01'").count() == comparison.train_rows
