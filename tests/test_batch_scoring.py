@@ -67,3 +67,15 @@ def test_the_reasons_for_the_top_fraud_add_up_to_its_log_odds(spark, small_sampl
 
     assert len(reasons) == 15
     assert reasons[0].base_value + sum(row.attribution for row in reasons) == pytest.approx(reasons[0].log_odds)
+
+
+def test_importance_needs_no_row_per_transaction_and_feature(warehouse, trees_path, monkeypatch):
+    explained = explain.explain(trees_path, warehouse.modelling_frame)
+    rows = explain.shapley_values(explained).toArrow().to_pandas()
+    monkeypatch.setattr(explain, "shapley_values", None)
+
+    importance = explain.feature_importance(explained, top=40).collect()
+
+    expected = rows.attribution.abs().groupby(rows.feature).mean().to_dict()
+    assert {row.feature: row.mean_abs_attribution for row in importance} == pytest.approx(expected, rel=1e-12)
+    assert explain.feature_importance(explained.where("transaction_id is null")).isEmpty()
