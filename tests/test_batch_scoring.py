@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from tests.compare import assert_same_rows
-from txnrisk.ml import explain
+from txnrisk.ml import encoder, explain
 from txnrisk.ml.training import TreeSettings
 from txnrisk.queries import models
 from txnrisk.sources.warehouse import Warehouse
@@ -79,3 +79,11 @@ def test_importance_needs_no_row_per_transaction_and_feature(warehouse, trees_pa
     expected = rows.attribution.abs().groupby(rows.feature).mean().to_dict()
     assert {row.feature: row.mean_abs_attribution for row in importance} == pytest.approx(expected, rel=1e-12)
     assert explain.feature_importance(explained.where("transaction_id is null")).isEmpty()
+
+
+def test_trees_are_fitted_and_explained_without_turning_any_row_into_a_vector(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(encoder, "array_to_vector", None)
+
+    reasons = models.explain_top_fraud(spark, awkward_dir, ONE_TREE).collect()
+
+    assert [row.reason_rank for row in reasons] == list(range(1, 16))
