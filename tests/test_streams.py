@@ -211,6 +211,29 @@ def test_only_late_rows_are_set_aside_and_one_of_them_completes_a_burst(spark, d
     assert values(set_aside, "transaction_id") == [("late",)]
 
 
+def test_on_time_rows_are_set_aside_only_if_a_window_has_closed_or_they_lack_an_account(spark, deliver, tmp_path):
+    def set_aside(*rows: dict) -> set[str]:
+        deliver(watermarked.high_frequency_with_backfill, {TRANSACTIONS: rows}, lateness=HOUR)
+        return set(by_key(spark.read.parquet(f"{tmp_path}/output/late", recursiveFileLookup=True)))
+
+    # The first batch moves the watermark to 12:00, which closes the window from 11:00 and all before it.
+    assert set_aside(txn("first", "2024-06-01 13:00"), txn("nobody", "2024-06-01 13:00", account=None)) == {"nobody"}
+    assert set_aside(txn("all closed", "2024-06-01 09:00")) == {"nobody", "all closed"}
+    edges = [txn("one closed", "2024-06-01 11:59:59.999999", account="B"), txn("open", "2024-06-01 12:00", account="C")]
+    assert set_aside(*edges, *edges) == {"nobody", "all closed", "one closed"}
+
+
+def test_a_recount_takes_copies_once_and_copes_with_missing_values(deliver):
+    noon = datetime(2024, 6, 1, 12)
+    rows = [txn(f"t{number}", noon, merchant_id="shop" if number else None) for number in range(6)]
+    ownerless = [txn(f"n{number}", noon, account=None) for number in range(6)]
+    others = [txn("never posted", noon, posted_at=None), txn("next hour", noon + HOUR)]
+
+    alerts = deliver(watermarked.high_frequency_with_backfill, {TRANSACTIONS: rows * 2 + ownerless + others})
+
+    assert values(alerts, "txn_count_1h", "on_time_count", "distinct_merchants_1h") == [(7, 6, 1)] * 4
+
+
 @pytest.mark.parametrize(
     ("rule", "sql"),
     [

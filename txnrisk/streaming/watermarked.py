@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import flag
 from txnrisk.functions.frames import stacked
 from txnrisk.functions.signals import is_live
-from txnrisk.functions.times import MICROSECOND, MINUTE, boundaries_between, duration_text, moment
+from txnrisk.functions.times import MICROSECOND, MINUTE, boundaries_between, clock_ticks, duration_text, moment
 from txnrisk.operators import patterns
 from txnrisk.operators.patterns import STANDARD, RuleSettings
 from txnrisk.operators.timeline import TIME
@@ -72,16 +72,17 @@ def high_frequency_with_backfill(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
         counted, arrived = batch.dropna(subset="count"), batch.where(F.col("count").isNull()).select(live.columns)
-        missed = in_windows(arrived.where(on_time), span, FREQUENCY_SLIDE).join(counted, window_key, "left_anti")
-        set_aside.append(arrived.where(~on_time).union(missed.select(live.columns)).distinct(), batch_id)
+        missed = on_time & _left_out_of(counted, span)
+        set_aside.append(arrived.where(~on_time | missed).distinct(), batch_id)
 
         footprint = Footprint.of(arrived, "account_id")
         late = in_windows(set_aside.near(footprint, span, live.schema), span, FREQUENCY_SLIDE)
         reopened = late.where(footprint.near(timedelta(0), span, "window_end")).select(window_key)
         suspects = counted.where(F.col("count") > settings.max_transactions).select(window_key).union(reopened)
-        stored = warehouse.reopened().transactions.where(footprint.near(span, span))
-        purchases = patterns.live_purchases(stored.withColumn(_ON_TIME, flag(on_time)), "merchant_id", _ON_TIME)
-        recounted = in_windows(purchases, span, FREQUENCY_SLIDE).join(suspects, window_key, "left_semi")
+        stored = warehouse.reopened().transactions.where(footprint.near(span, span)).withColumn(_ON_TIME, flag(on_time))
+        # One shuffle by window serves the removal of copies and both levels of totals.
+        in_suspects = _in_given_windows(stored, suspects, span).repartition(*window_key)
+        recounted = patterns.live_purchases(in_suspects, "merchant_id", _ON_TIME, *WINDOW)
         found = patterns.bursts(recounted, WINDOW, settings, [_ON_TIME])
         raised_by = F.when(F.col(_ON_TIME) > settings.max_transactions, "stream").otherwise("backfill")
         alerts.merge(found.select(*found.columns[:-2], raised_by.alias("raised_by"), *found.columns[-2:]), batch_id)
@@ -106,6 +107,31 @@ def probe_then_large(
     return append_to_table(patterns.escalations(nearby, settings), output, pace)
 
 
+def _left_out_of(counted: DataFrame, span: timedelta) -> Column:
+    """Whether an on-time purchase has a window that is not among those which its batch has counted.
+
+    The watermark closes windows in order and for all accounts at once, so these are the windows that start before the
+    earliest counted one. A purchase without an account belongs to no account's window.
+    """
+    first_open = counted.agg(F.min("window_start")).first()[0]
+    if first_open is None:
+        return F.lit(True)
+    return (F.col(TIME) < moment(first_open - FREQUENCY_SLIDE + span)) | F.col("account_id").isNull()
+
+
+def _in_given_windows(events: DataFrame, windows: DataFrame, span: timedelta) -> DataFrame:
+    """Each event once for every one of its account's `windows` that holds it.
+
+    They meet in slots as long as a window. A window overlaps two at most, and no event is copied before the join.
+    """
+    start, end = map(F.col, WINDOW)
+    bounded = windows.distinct().withColumn("window_end", start + F.lit(span))
+    overlapped = F.sequence(clock_ticks(start, span), clock_ticks(end - F.lit(MICROSECOND), span))
+    offered = bounded.withColumn("slot", F.explode(overlapped))
+    nearby = events.withColumn("slot", clock_ticks(TIME, span)).join(offered, ["account_id", "slot"])
+    return nearby.where((F.col(TIME) >= start) & (F.col(TIME) < end))
+
+
 def _watermarked(stream: DataFrame, time: str, name: str, lateness: timedelta) -> DataFrame:
     """A watermark needs an instant, so the zone-less time is read as UTC, whatever the session's zone."""
     instant = F.timestamp_micros(boundaries_between(moment(_EPOCH), time, MICROSECOND))
