rule_flags_refresh_job: pick out a refresh's history once for all rules

Symptom: The job read 3,100,080 rows for a table of 150,866 transactions and 89,455 device rows.
Evidence: The transactions were scanned 16 times. Each rule of the refresh filtered the whole table again for the same fifth of it, and in both runs the spend baselines scanned it a second time only to list booking dates.
Fix: A refresh keeps the history within its reach in one checkpoint that all rules read. booked_spend now keeps dates without settled spend, with null cents, so the baselines need one scan and one shuffle fewer.
Effect: at 1 GB of input CPU 1855 -> 1972 s, shuffle 5.42 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 3.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7202 -> 7019 s, shuffle 33.31 -> 31.79 GB, spill 0.00 -> 0.00 GB, read 32.12 -> 20.03 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 872 -> 1141 MB; with hot keys, at 1 GB of input CPU 2114 -> 2082 s, shuffle 5.77 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.29 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -181,18 +181,25 @@ def impossible_trips(transactions: DataFrame, settings: RuleSettings = STANDARD)
 
 
 def booked_spend(transactions: DataFrame) -> DataFrame:
-    """Settled `cents` per account, booking date and day of purchase. No account outgrows the calendar here."""
-    settled = transactions.where(is_settled()).select(
-        "transaction_id", "account_id", "transaction_date", F.col(TIME).cast("date").alias("day"), "amount"
+    """Settled `cents` per account, booking date and day of purchase; null where nothing that was booked is settled.
+
+    No account outgrows the calendar here.
+    """
+    booked = transactions.select(
+        "transaction_id",
+        "account_id",
+        "transaction_date",
+        F.col(TIME).cast("date").alias("day"),
+        F.when(is_settled(), F.col("amount")).alias("amount"),
     )
-    per_day = settled.distinct().groupBy("account_id", "transaction_date", "day")
+    per_day = booked.distinct().groupBy("account_id", "transaction_date", "day")
     return per_day.agg(F.sum(to_cents("amount")).alias("cents"))
 
 
 def spend_baselines_on(transactions: DataFrame, day: date, settings: RuleSettings = STANDARD) -> DataFrame:
     """Each account's `DAILY_SPEND` over its active days, from what was booked in the month before `day`."""
-    booked = booked_spend(transactions.where(booked_between(day - settings.baseline_days * DAY, day - DAY)))
-    return _daily_spend(booked, ["account_id"])
+    month_before = booked_between(day - settings.baseline_days * DAY, day - DAY)
+    return _daily_spend(booked_spend(transactions.where(is_settled() & month_before)), ["account_id"])
 
 
 def spend_baselines_for(booked: DataFrame, wanted: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:

@@ -45,10 +45,12 @@ def refresh_rule_flags(
 ) -> DataFrame:
     """Replace the stored rule flags of a range of booking dates, by default of all, and return them.
 
-    Only the history that can bear on those dates is read, and they come out as in a run over everything.
+    The history that can bear on those dates is picked out once for all the rules, and the dates come out as in a run
+    over everything.
     """
     if (start, end) != (date.min, date.max):
-        transactions = transactions.where(rule_history.within_reach_of(transactions.where(booked_between(start, end))))
+        in_reach = rule_history.within_reach_of(transactions.where(booked_between(start, end)))
+        transactions = checkpoint(transactions.where(in_reach).select(*rule_history.RULE_INPUTS))
         devices = devices.where(in_range_of(transactions))
     flags = rule_history.rule_flags(transactions, devices).where(booked_between(start, end))
     return replace_dates(flags, f"{output}/rule_flags", "transaction_date", start, end)
