feature_store_late_merge: take each batch from its source once

Symptom: Merging four batches read 3,339,905 rows for a table of 150,866 transactions.
Evidence: A batch is a lazy filter over its source, and storing it, finding its days, accounts and slots, and computing its features each ran that filter again: 18 scans of the whole table.
Fix: History.append returns the batch as it has just stored it, and the later steps read that narrow copy. Nothing more is written. The rule streams that keep a history share this path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1814 -> 1860 s, shuffle 3.63 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 3.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5926 -> 6155 s, shuffle 21.86 -> 21.93 GB, spill 0.29 -> 0.00 GB, read 35.63 -> 19.67 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1510 -> 1376 MB; with hot keys, at 1 GB of input CPU 1751 -> 1955 s, shuffle 4.11 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 3.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -55,14 +55,20 @@ class History:
         self.batches = BatchFolders(spark, path)
         self.order = [F.col(TIME).cast("date"), entity]
 
-    def append(self, events: DataFrame, batch_id: int) -> None:
+    def append(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, and return its events as stored, so that further steps need not go back to their source."""
+
         def write(rows: DataFrame, folder: str) -> None:
             write_sorted(rows.withColumn("month", month_of(TIME)), folder, self.order, ["month"])
 
         def fold(folders: Sequence[str]) -> DataFrame:
             return self._read(folders, events.schema, lambda month: True).repartitionByRange(*self.order)
 
-        self.batches.add(batch_id, events, write, fold)
+        spark, folder = self.batches.spark, self.batches.add(batch_id, events, write, fold)
+        # When a batch comes again after a stop, its own folder may have been folded and cleared away.
+        if not matching_paths(spark, f"{folder}/_SUCCESS"):
+            return events
+        return spark.read.schema(events.schema).parquet(folder).select(events.columns)
 
     def near(self, footprint: Footprint, reach: timedelta, schema: StructType) -> DataFrame:
         """The events within reach of a batch. Other months are not opened, and other days' pages are skipped."""
@@ -106,7 +112,7 @@ class MaintainedView:
     def apply(self, events: DataFrame, batch_id: int) -> None:
         if self.table.batches.has(batch_id):
             return
-        self.history.append(events, batch_id)
+        events = self.history.append(events, batch_id)
         is_first = self.table.batches.count() == 0
         self.table.merge(self.view.compute(events) if is_first else self._changes(events), batch_id)
 
